@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tickbars.operators.bars import window_bars
 from tickbars.operators.ranking import global_position
 
-_AVG_CHANGE = {"avg_change_pct": F.avg("percent_change")}
+
+
+def _avg_change() -> dict:
+    return {"avg_change_pct": F.avg("percent_change")}
 
 
 def moving_averages(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
@@ -70,7 +73,7 @@ def price_spikes(ticks: DataFrame, threshold: float = 2.0, size: str = "1 minute
 def rolling_metrics(ticks: DataFrame, size: str = "30 seconds", slide: str = "10 seconds",
                     watermark: str | None = "1 minute") -> DataFrame:
     """Short sliding bars that also average the vendor's percent change."""
-    b = window_bars(ticks, size, slide, watermark=watermark, extra=_AVG_CHANGE)
+    b = window_bars(ticks, size, slide, watermark=watermark, extra=_avg_change())
     return b.select(
         F.col("window_start").alias("period_start"),
         F.col("window_end").alias("period_end"),
@@ -89,7 +92,7 @@ def rolling_metrics(ticks: DataFrame, size: str = "30 seconds", slide: str = "10
 
 def mover_bars(ticks: DataFrame, size: str = "5 minutes", watermark: str | None = "2 minutes") -> DataFrame:
     """Five-minute open, close, change and mean vendor change per symbol."""
-    b = window_bars(ticks, size, watermark=watermark, extra=_AVG_CHANGE)
+    b = window_bars(ticks, size, watermark=watermark, extra=_avg_change())
     return b.select(
         "window_start", "symbol",
         F.col("open").alias("start_price"),
@@ -99,7 +102,9 @@ def mover_bars(ticks: DataFrame, size: str = "5 minutes", watermark: str | None
     )
 
 
-MOVER_ORDER = [F.col("change_pct").desc_nulls_last(), F.col("window_start").asc(), F.col("symbol").asc_nulls_last()]
+def mover_order() -> list:
+    """Total order of movers: change desc (NULL last), window start, symbol."""
+    return [F.col("change_pct").desc_nulls_last(), F.col("window_start").asc(), F.col("symbol").asc_nulls_last()]
 
 
 def top_movers(ticks: DataFrame, limit: int | None = None, size: str = "5 minutes") -> DataFrame:
@@ -112,9 +117,9 @@ def top_movers(ticks: DataFrame, limit: int | None = None, size: str = "5 minute
     """
     bars = mover_bars(ticks, size, watermark=None)
     if limit is not None:
-        top = bars.orderBy(*MOVER_ORDER).limit(limit)
-        return top.withColumn("position", F.row_number().over(Window.orderBy(*MOVER_ORDER)).cast("bigint"))
-    return global_position(bars, MOVER_ORDER)
+        top = bars.orderBy(*mover_order()).limit(limit)
+        return top.withColumn("position", F.row_number().over(Window.orderBy(*mover_order())).cast("bigint"))
+    return global_position(bars, mover_order())
 
 
 def gainers_losers(ticks: DataFrame, k: int = 5, size: str = "5 minutes") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.config import fresh_dir
 from tickbars.functions import utc_date
 from tickbars.operators import analytics, decode, serving
-from tickbars.operators.analytics import MOVER_ORDER
+from tickbars.operators.analytics import mover_order
 from tickbars.operators.ranking import global_position
 from tickbars.operators.watchlist import listed_symbols, sized_broadcast
 from tickbars.functions import normalized_symbol
@@ -76,7 +76,7 @@ def start_movers_complete(messages: DataFrame, out: Outputs, available_now: bool
     """Top movers in complete mode, re-ranked over the whole table in every batch."""
     bars = analytics.mover_bars(_stream_ticks(messages), watermark=None)
     return sinks.start_revision_log(bars, out.path, out.checkpoint, "complete",
-                                    lambda b: global_position(b, MOVER_ORDER), "top_movers", available_now)
+                                    lambda b: global_position(b, mover_order()), "top_movers", available_now)
 
 
 def start_spikes_append(messages: DataFrame, out: Outputs, lateness: str = "1 minute",

@@ -17,7 +17,7 @@ from tickbars.operators.ranking import global_position
 
 
 def _avg_change() -> dict:
-    return {"avg_change_pct": F.avg("percent_change")}
+    return {"avg_change_pct": "percent_change"}
 
 
 def moving_averages(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
@@ -73,7 +73,7 @@ def price_spikes(ticks: DataFrame, threshold: float = 2.0, size: str = "1 minute
 def rolling_metrics(ticks: DataFrame, size: str = "30 seconds", slide: str = "10 seconds",
                     watermark: str | None = "1 minute") -> DataFrame:
     """Short sliding bars that also average the vendor's percent change."""
-    b = window_bars(ticks, size, slide, watermark=watermark, extra=_avg_change())
+    b = window_bars(ticks, size, slide, watermark=watermark, extra_means=_avg_change())
     return b.select(
         F.col("window_start").alias("period_start"),
         F.col("window_end").alias("period_end"),
@@ -92,7 +92,7 @@ def rolling_metrics(ticks: DataFrame, size: str = "30 seconds", slide: str = "10
 
 def mover_bars(ticks: DataFrame, size: str = "5 minutes", watermark: str | None = "2 minutes") -> DataFrame:
     """Five-minute open, close, change and mean vendor change per symbol."""
-    b = window_bars(ticks, size, watermark=watermark, extra=_avg_change())
+    b = window_bars(ticks, size, watermark=watermark, extra_means=_avg_change())
     return b.select(
         "window_start", "symbol",
         F.col("open").alias("start_price"),

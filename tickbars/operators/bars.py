@@ -1,15 +1,28 @@
 """One windowed bar operator behind every per-symbol analytic.
 
 Each bar is a group of ``(window(event_time), symbol)``: open, high, low,
-close, mean, sample standard deviation and counts. Spark plans it as a
-partial aggregate before the shuffle and a final one after it, so a hot
-symbol is pre-combined on every map task and only one small buffer per
-(window, symbol) and task crosses the network.
+close, mean, sample standard deviation and counts.
+
+Batch plan (panes). Windows of ``size`` sliding by ``slide`` are unions of
+slide-long panes. Ticks are aggregated once per (symbol, pane) - a hash
+aggregate with a partial step before the shuffle, so a hot symbol is
+pre-combined on every map task - and the few pane rows are then merged into
+each window they belong to. Raw ticks are never copied ``size / slide``
+times, and open/close use a decimal order key (pane-relative microseconds,
+offset, partition) that keeps the aggregate hash-based instead of sorting.
+Standard deviations merge exactly with Chan's formula:
+``M2 = sum(m2_i + n_i * (mean_i - mean)^2)``.
+
+Streaming plan. A stream allows one stateful aggregation per query in update
+mode, so streams aggregate ticks directly per window, bounded by the
+watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import order_key, percent_change
@@ -19,10 +32,14 @@ BAR_COLUMNS = [
     "mean_price", "price_stddev", "tick_count", "priced_count", "change_pct",
 ]
 
+# Panes up to this length keep the decimal order key inside 38 digits:
+# 9 digits of pane-relative microseconds, 19 of offset, 10 of partition.
+_MAX_PANE_US = 10**9 - 1
+
 
 def bar_aggregates(price: str = "price", time: str = "event_time",
                    tiebreak: tuple[str, ...] = ("offset", "partition")) -> list[Column]:
-    """Aggregates of one bar over the rows of a group."""
+    """Aggregates of one bar over the rows of a group (direct plan)."""
     p = F.col(price)
     key = order_key(p, time, tiebreak)
     return [
@@ -37,6 +54,92 @@ def bar_aggregates(price: str = "price", time: str = "event_time",
     ]
 
 
+def _seconds(interval: str) -> int:
+    n, unit = interval.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
+             "day": 86400, "days": 86400}[unit.lower()]
+    return int(float(n) * scale)
+
+
+def _finish(bars: DataFrame, key: str) -> DataFrame:
+    return bars.select(
+        "window_start", "window_end", F.col(key),
+        *[c for c in bars.columns if c not in ("window_start", "window_end", key)],
+    ).withColumn("change_pct", percent_change(F.col("open"), F.col("close")))
+
+
+def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extras) -> DataFrame:
+    if watermark and ticks.isStreaming:
+        ticks = ticks.withWatermark(time, watermark)
+    w = F.window(time, size, slide) if slide and slide != size else F.window(time, size)
+    bars = ticks.groupBy(w.alias("window"), F.col(key)).agg(
+        *bar_aggregates(price, time, tiebreak), *[c.alias(n) for n, c in extras.items()]
+    )
+    bars = bars.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end")).drop("window")
+    return _finish(bars, key)
+
+
+def _pane_bars(ticks, size_s, slide_s, key, time, price, extra_means) -> DataFrame:
+    pane_us = slide_s * 1_000_000
+    us = F.unix_micros(time)
+    start_us = us - F.pmod(us, F.lit(pane_us))
+    p = F.col(price)
+    dec = "decimal(38,0)"
+    rank = ((us - start_us).cast(dec) * F.lit(Decimal(10**29))
+            + F.col("offset").cast(dec) * F.lit(Decimal(10**10)) + F.col("partition").cast(dec))
+    rank = F.when(p.isNotNull(), rank)
+    aggs = [
+        F.count(F.lit(1)).alias("_n"),
+        F.count(p).alias("_np"),
+        F.sum(p).alias("_sum"),
+        F.avg(p).alias("_mean"),
+        (F.var_pop(p) * F.count(p)).alias("_m2"),
+        F.max(p).alias("_hi"),
+        F.min(p).alias("_lo"),
+        F.min_by(p, rank).alias("_open"),
+        F.max_by(p, rank).alias("_close"),
+    ]
+    for name, col in extra_means.items():
+        aggs += [F.sum(col).alias(f"_{name}_s"), F.count(col).alias(f"_{name}_n")]
+    panes = ticks.groupBy(F.col(key), start_us.alias("_pane")).agg(*aggs)
+    span = size_s // slide_s
+    # Each pane belongs to the `span` windows that start 0..span-1 slides before it.
+    panes = panes.withColumn(
+        "_ws", F.explode(F.sequence(F.col("_pane") - F.lit((span - 1) * pane_us), F.col("_pane"), F.lit(pane_us)))
+    ) if span > 1 else panes.withColumn("_ws", F.col("_pane"))
+    win = Window.partitionBy(key, "_ws")
+    n = F.sum("_np").over(win)
+    panes = panes.withColumn("_wmean", F.when(n > 0, F.sum("_sum").over(win) / n)) if span > 1 else \
+        panes.withColumn("_wmean", F.col("_mean"))
+    dev = F.col("_m2") + F.col("_np") * (F.col("_mean") - F.col("_wmean")) * (F.col("_mean") - F.col("_wmean"))
+    when_priced = F.when(F.col("_np") > 0, F.col("_pane"))
+    out = [
+        F.min_by("_open", when_priced).alias("open"),
+        F.max("_hi").alias("high"),
+        F.min("_lo").alias("low"),
+        F.max_by("_close", when_priced).alias("close"),
+        F.first("_wmean").alias("mean_price"),
+        F.sum(F.when(F.col("_np") > 0, dev)).alias("_M2"),
+        F.sum("_n").alias("tick_count"),
+        F.sum("_np").alias("priced_count"),
+    ]
+    for name in extra_means:
+        out.append(F.when(F.sum(f"_{name}_n") > 0, F.sum(f"_{name}_s") / F.sum(f"_{name}_n")).alias(name))
+    bars = panes.groupBy(F.col(key), "_ws").agg(*out)
+    priced = F.col("priced_count")
+    bars = bars.withColumn(
+        "price_stddev", F.when(priced >= 2, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (priced - 1)))
+    ).drop("_M2")
+    bars = bars.select(
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(size_s * 1_000_000)).alias("window_end"),
+        *[c for c in bars.columns if c != "_ws"],
+    )
+    ordered = ["window_start", "window_end", key, "open", "high", "low", "close", "mean_price",
+               "price_stddev", "tick_count", "priced_count", *extra_means]
+    return _finish(bars.select(*ordered), key)
+
+
 def window_bars(
     ticks: DataFrame,
     size: str,
@@ -47,25 +150,28 @@ def window_bars(
     tiebreak: tuple[str, ...] = ("offset", "partition"),
     watermark: str | None = None,
     extra: dict[str, Column] | None = None,
+    extra_means: dict[str, str] | None = None,
 ) -> DataFrame:
     """Bars per ``key`` over epoch-aligned ``[start, start + size)`` windows.
 
     ``slide`` makes the windows overlap (a tick lands in ``size / slide`` of
-    them). ``watermark`` is applied only to streaming input, where it bounds
-    the state kept for open windows. ``extra`` adds named aggregates, such as
-    the mean vendor percent change.
+    them). ``watermark`` only applies to streaming input, where it bounds the
+    state kept for open windows. ``extra_means`` adds means of other columns
+    (name -> input column), e.g. the vendor's percent change; ``extra`` adds
+    arbitrary aggregates and forces the direct plan.
     """
-    if watermark and ticks.isStreaming:
-        ticks = ticks.withWatermark(time, watermark)
-    extras = extra or {}
-    w = F.window(time, size, slide) if slide and slide != size else F.window(time, size)
-    grouped = ticks.groupBy(w.alias("window"), F.col(key))
-    aggs = bar_aggregates(price, time, tiebreak) + [c.alias(n) for n, c in extras.items()]
-    bars = grouped.agg(*aggs)
-    return bars.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col(key),
-        *[c for c in bars.columns if c not in ("window", key)],
-    ).withColumn("change_pct", percent_change(F.col("open"), F.col("close")))
-
+    extras = dict(extra or {})
+    means = dict(extra_means or {})
+    size_s = _seconds(size)
+    slide_s = _seconds(slide) if slide else size_s
+    pane_ok = (
+        not ticks.isStreaming
+        and not extras
+        and tuple(tiebreak) == ("offset", "partition")
+        and size_s % slide_s == 0
+        and slide_s * 1_000_000 <= _MAX_PANE_US
+    )
+    if pane_ok:
+        return _pane_bars(ticks, size_s, slide_s, key, time, price, {n: F.col(c) for n, c in means.items()})
+    extras.update({n: F.avg(c) for n, c in means.items()})
+    return _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extras)

@@ -27,13 +27,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
     A declared schema skips footer inference and keeps column pruning and
-    filter push-down at the scan.
+    filter push-down at the scan. See :func:`spread` for small inputs.
     """
     reader = spark.read
     schema = _SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return spread(reader.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A file with one row group is one task, and JSON decoding is CPU-bound, so
+    a few-split input would decode on a single core. Large inputs already
+    have thousands of splits and pass through untouched.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def tick_messages(spark: SparkSession, folder: str) -> DataFrame:

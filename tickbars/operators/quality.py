@@ -134,3 +134,60 @@ def feed_vs_vendor_check(quotes: DataFrame, ticks: DataFrame, lookback_seconds:
         diff.alias("diff_pct"),
         F.coalesce(F.abs(diff) > threshold_pct, F.lit(False)).alias("flagged"),
     )
+
+
+# Analytic, output mode and allowed lateness of each streaming analytic.
+STREAMING_ANALYTICS = [
+    ("moving_averages", "update", 120),
+    ("price_spikes", "append", 60),
+    ("rolling_metrics", "update", 60),
+    ("simple_summary", "update", 60),
+    ("top_movers", "complete", 120),
+]
+
+
+def watermark_at_arrival(ticks: DataFrame, delay_seconds: int, bucket_seconds: int = 1) -> DataFrame:
+    """Add ``watermark``: max event time of earlier arrivals minus the allowed lateness.
+
+    Arrival order is broker time, then partition, then offset. The running
+    maximum is computed per broker-time bucket and carried across buckets by a
+    table with one row per non-empty bucket, so no task sees the whole feed.
+    """
+    order = ["broker_time", "partition", "offset"]
+    b = ticks.withColumn(BUCKET, floor_time(F.col("broker_time"), bucket_seconds))
+    earlier = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.max("event_time").over(earlier))
+    per = b.groupBy(BUCKET).agg(F.max("event_time").alias("_bmax"))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(BUCKET, F.max("_bmax").over(before).alias("_carry"))
+    seen = F.greatest(F.col("_in"), F.col("_carry"))
+    return b.join(carry, BUCKET).withColumn(
+        "watermark", seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    ).drop(BUCKET, "_in", "_carry")
+
+
+def late_data_report(messages: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Ticks each streaming analytic drops as too late, per output mode.
+
+    A tick is dropped when its event time is below the watermark at its
+    arrival (the watermark advancing with every message, the tightest case of
+    micro-batching). Complete mode keeps every tick, so it reports none.
+    """
+    t = decode_ticks(messages, envelope=True).where(F.col("symbol").isNotNull()).select(
+        "partition", "offset", "symbol", "event_time", "broker_time"
+    )
+    parts = []
+    for delay in sorted({d for _, m, d in STREAMING_ANALYTICS if m != "complete"}):
+        marked = watermark_at_arrival(t, delay, bucket_seconds).where(F.col("event_time") < F.col("watermark"))
+        for name, mode, d in STREAMING_ANALYTICS:
+            if d == delay and mode != "complete":
+                parts.append(marked.select(
+                    F.lit(name).alias("analytic"), F.lit(mode).alias("output_mode"),
+                    F.lit(delay).alias("allowed_lateness_seconds"), "partition", "offset", "symbol",
+                    "event_time", "broker_time", "watermark",
+                    seconds_between(F.col("event_time"), F.col("watermark")).alias("behind_seconds"),
+                ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

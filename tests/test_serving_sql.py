@@ -1,0 +1,43 @@
+"""Serving-table jobs against their reference SQL, run by DuckDB on the same table."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from tickbars.operators import serving
+from tickbars.plans import jobs
+
+
+def norm(v):
+    if isinstance(v, dt.datetime):
+        return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    return v
+
+
+def rows_of(seq):
+    return sorted((tuple(norm(x) for x in r) for r in seq), key=str)
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.serving_current_view, serving.CURRENT_VIEW_SQL),
+    (jobs.latest_bars, serving.LATEST_BARS_SQL),
+    (jobs.serving_replay_audit, serving.REPLAY_AUDIT_SQL),
+])
+def test_matches_reference_sql(spark, folder, job, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW stock_aggregates AS SELECT * FROM read_parquet('{folder}/stock_aggregates.parquet')")
+    want = con.execute(sql).fetchall()
+    df = job(spark, folder)
+    got = [tuple(r) for r in df.collect()]
+    assert rows_of(got) == rows_of(want)

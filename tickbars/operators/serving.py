@@ -168,3 +168,37 @@ def reconciliation(view: DataFrame, recomputed: DataFrame, rel: float = 1e-9) ->
 def recomputed_serving_rows(ticks: DataFrame) -> DataFrame:
     """Serving rows recomputed from ticks (30-second bars sliding by 10 seconds)."""
     return serving_rows(rolling_metrics(ticks, watermark=None))
+
+
+# Reference SQL (DuckDB dialect, view ``stock_aggregates``) stating what the
+# serving-table reports return; the tests compare the jobs with it.
+CURRENT_VIEW_SQL = """
+WITH rev AS (
+  SELECT symbol, window_start, window_end, max(batch_id) AS latest, count(DISTINCT batch_id) AS revisions
+  FROM stock_aggregates GROUP BY symbol, window_start, window_end
+)
+SELECT DISTINCT s.symbol, s.window_start, s.window_end, s.avg_price, s.max_price, s.min_price, s.tick_count,
+       s.price_stddev, s.period_open, s.period_close, s.period_change_pct, s.batch_id, r.revisions
+FROM stock_aggregates s JOIN rev r
+  ON s.symbol IS NOT DISTINCT FROM r.symbol AND s.window_start = r.window_start
+ AND s.window_end = r.window_end AND s.batch_id = r.latest
+"""
+
+LATEST_BARS_SQL = f"""
+WITH cur AS ({CURRENT_VIEW_SQL})
+SELECT symbol, window_start, window_end, avg_price, max_price, min_price,
+       row_number() OVER (ORDER BY window_start DESC, symbol ASC NULLS LAST, window_end DESC) AS position
+FROM cur ORDER BY position LIMIT 50
+"""
+
+REPLAY_AUDIT_SQL = """
+WITH r AS (SELECT batch_id, count(*) AS rows FROM stock_aggregates GROUP BY batch_id),
+d AS (SELECT batch_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM stock_aggregates) GROUP BY batch_id),
+b AS (SELECT DISTINCT symbol, window_start, window_end, batch_id FROM stock_aggregates),
+f AS (SELECT *, min(batch_id) OVER (PARTITION BY symbol, window_start, window_end) AS first_batch FROM b)
+SELECT r.batch_id, r.rows, d.distinct_rows, r.rows - d.distinct_rows AS duplicate_rows,
+       count(*) FILTER (WHERE f.batch_id = f.first_batch) AS new_bars,
+       count(*) FILTER (WHERE f.batch_id > f.first_batch) AS revised_bars
+FROM r JOIN d USING (batch_id) JOIN f USING (batch_id)
+GROUP BY r.batch_id, r.rows, d.distinct_rows
+"""

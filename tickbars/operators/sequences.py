@@ -167,9 +167,9 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int = 60)
     time buckets, split further into runs of at most ``L`` rows so the
     closed form ``y_j = a^j * sum_{m<=j} alpha * a^-m * x_m`` (``a = 1 -
     alpha``) cannot overflow. Spark computes every block's zero-start values
-    with window sums; a per-symbol pass over the block summaries (one row per
-    block) gives the value entering each block; one more projection adds
-    ``a^(j+1) * carry``.
+    with window sums; one pass over the block summaries (one row per block,
+    partitioned by symbol and sorted) gives the value entering each block;
+    one more projection adds ``a^(j+1) * carry``.
     """
     if not 0 < alpha <= 1:
         raise ValueError("alpha must be in (0, 1]")
@@ -190,22 +190,32 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int = 60)
     )
     bucket = BUCKET
 
-    # A closure, so executors need only pandas, not this package.
-    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([bucket, "_chunk"], kind="mergesort")
-        carry = float(pdf["_first"].iloc[0])  # so the first tick's ewma is its own price
-        carries = np.empty(len(pdf))
-        for i, (n, end) in enumerate(zip(pdf["_n"].to_numpy(), pdf["_end"].to_numpy())):
-            carries[i] = carry
-            carry = a ** int(n) * carry + float(end)
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), bucket: pdf[bucket].to_numpy(),
-                             "_chunk": pdf["_chunk"].to_numpy(), "_carry": carries})
+    # A closure, so executors need only pandas, not this package. Rows come
+    # sorted by (symbol, bucket, chunk) within each partition, and one
+    # symbol's blocks never span partitions, so a single pass carries the
+    # scan from block to block (and across Arrow batches).
+    def carry_in(batches):
+        symbol, carry = None, 0.0
+        for pdf in batches:
+            syms = pdf["symbol"].to_numpy()
+            ns = pdf["_n"].to_numpy()
+            ends = pdf["_end"].to_numpy(dtype=float)
+            firsts = pdf["_first"].to_numpy(dtype=float)
+            carries = np.empty(len(pdf))
+            for i in range(len(pdf)):
+                if syms[i] != symbol:
+                    symbol, carry = syms[i], firsts[i]  # the first tick's ewma is its own price
+                carries[i] = carry
+                carry = a ** int(ns[i]) * carry + ends[i]
+            yield pd.DataFrame({"symbol": syms, bucket: pdf[bucket].to_numpy(),
+                                "_chunk": pdf["_chunk"].to_numpy(), "_carry": carries})
 
     carry_schema = T.StructType([
         T.StructField("symbol", T.StringType()), T.StructField(bucket, T.TimestampType()),
         T.StructField("_chunk", T.LongType()), T.StructField("_carry", T.DoubleType()),
     ])
-    carries = blocks.groupBy("symbol").applyInPandas(carry_in, carry_schema)
+    ordered = blocks.repartition("symbol").sortWithinPartitions("symbol", BUCKET, "_chunk")
+    carries = ordered.mapInPandas(carry_in, carry_schema)
     out = t.join(carries, ["symbol", BUCKET, "_chunk"])
     ewma = F.pow(F.lit(a), F.col("_j") + 1) * F.col("_carry") + F.col("_local")
     return out.select(

@@ -79,8 +79,16 @@ def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extr
     return _finish(bars, key)
 
 
-def _pane_bars(ticks, size_s, slide_s, key, time, price, extra_means) -> DataFrame:
-    pane_us = slide_s * 1_000_000
+def pane_summaries(ticks: DataFrame, pane_s: int, key: str = "symbol", time: str = "event_time",
+                   price: str = "price", extra_means: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (key, pane): the mergeable state of a bar over that pane.
+
+    ``_pane`` is the pane start in epoch microseconds. Open and close carry
+    their event times, so merged bars can report when they happened.
+    """
+    pane_us = pane_s * 1_000_000
+    if pane_us > _MAX_PANE_US:
+        raise ValueError("panes longer than about 16 minutes overflow the decimal order key")
     us = F.unix_micros(time)
     start_us = us - F.pmod(us, F.lit(pane_us))
     p = F.col(price)
@@ -98,45 +106,71 @@ def _pane_bars(ticks, size_s, slide_s, key, time, price, extra_means) -> DataFra
         F.min(p).alias("_lo"),
         F.min_by(p, rank).alias("_open"),
         F.max_by(p, rank).alias("_close"),
+        F.min_by(F.col(time), rank).alias("_open_t"),
+        F.max_by(F.col(time), rank).alias("_close_t"),
+        F.min(time).alias("_tmin"),
+        F.max(time).alias("_tmax"),
     ]
-    for name, col in extra_means.items():
+    for name, col in (extra_means or {}).items():
         aggs += [F.sum(col).alias(f"_{name}_s"), F.count(col).alias(f"_{name}_n")]
-    panes = ticks.groupBy(F.col(key), start_us.alias("_pane")).agg(*aggs)
-    span = size_s // slide_s
-    # Each pane belongs to the `span` windows that start 0..span-1 slides before it.
-    panes = panes.withColumn(
-        "_ws", F.explode(F.sequence(F.col("_pane") - F.lit((span - 1) * pane_us), F.col("_pane"), F.lit(pane_us)))
-    ) if span > 1 else panes.withColumn("_ws", F.col("_pane"))
-    win = Window.partitionBy(key, "_ws")
+    return ticks.groupBy(F.col(key), start_us.alias("_pane")).agg(*aggs)
+
+
+def merge_panes(panes: DataFrame, group: list[str], extra_means: list[str] = ()) -> DataFrame:
+    """Merge pane states into one bar per ``group``.
+
+    Counts, sums and extremes add up directly; open and close are the
+    earliest and latest priced panes' values; the variance merges exactly
+    with Chan's formula against the group mean.
+    """
+    win = Window.partitionBy(*group)
     n = F.sum("_np").over(win)
-    panes = panes.withColumn("_wmean", F.when(n > 0, F.sum("_sum").over(win) / n)) if span > 1 else \
-        panes.withColumn("_wmean", F.col("_mean"))
-    dev = F.col("_m2") + F.col("_np") * (F.col("_mean") - F.col("_wmean")) * (F.col("_mean") - F.col("_wmean"))
-    when_priced = F.when(F.col("_np") > 0, F.col("_pane"))
+    panes = panes.withColumn("_gmean", F.when(n > 0, F.sum("_sum").over(win) / n))
+    gap = F.col("_mean") - F.col("_gmean")
+    dev = F.col("_m2") + F.col("_np") * gap * gap
+    priced_pane = F.when(F.col("_np") > 0, F.col("_pane"))
     out = [
-        F.min_by("_open", when_priced).alias("open"),
+        F.min_by("_open", priced_pane).alias("open"),
         F.max("_hi").alias("high"),
         F.min("_lo").alias("low"),
-        F.max_by("_close", when_priced).alias("close"),
-        F.first("_wmean").alias("mean_price"),
+        F.max_by("_close", priced_pane).alias("close"),
+        F.first("_gmean").alias("mean_price"),
         F.sum(F.when(F.col("_np") > 0, dev)).alias("_M2"),
         F.sum("_n").alias("tick_count"),
         F.sum("_np").alias("priced_count"),
+        F.min_by("_open_t", priced_pane).alias("open_time"),
+        F.max_by("_close_t", priced_pane).alias("close_time"),
+        F.min("_tmin").alias("first_time"),
+        F.max("_tmax").alias("last_time"),
     ]
     for name in extra_means:
         out.append(F.when(F.sum(f"_{name}_n") > 0, F.sum(f"_{name}_s") / F.sum(f"_{name}_n")).alias(name))
-    bars = panes.groupBy(F.col(key), "_ws").agg(*out)
+    bars = panes.groupBy(*group).agg(*out)
     priced = F.col("priced_count")
-    bars = bars.withColumn(
+    return bars.withColumn(
         "price_stddev", F.when(priced >= 2, F.sqrt(F.greatest(F.col("_M2"), F.lit(0.0)) / (priced - 1)))
     ).drop("_M2")
+
+
+def _pane_bars(ticks, size_s, slide_s, key, time, price, extra_means) -> DataFrame:
+    pane_us = slide_s * 1_000_000
+    panes = pane_summaries(ticks, slide_s, key, time, price, extra_means)
+    span = size_s // slide_s
+    # Each pane belongs to the `span` windows that start 0..span-1 slides before it.
+    if span > 1:
+        panes = panes.withColumn(
+            "_ws", F.explode(F.sequence(F.col("_pane") - F.lit((span - 1) * pane_us), F.col("_pane"), F.lit(pane_us)))
+        )
+    else:
+        panes = panes.withColumn("_ws", F.col("_pane"))
+    bars = merge_panes(panes, [key, "_ws"], list(extra_means))
+    ordered = ["window_start", "window_end", key, "open", "high", "low", "close", "mean_price",
+               "price_stddev", "tick_count", "priced_count", *extra_means]
     bars = bars.select(
         F.timestamp_micros("_ws").alias("window_start"),
         F.timestamp_micros(F.col("_ws") + F.lit(size_s * 1_000_000)).alias("window_end"),
         *[c for c in bars.columns if c != "_ws"],
     )
-    ordered = ["window_start", "window_end", key, "open", "high", "low", "close", "mean_price",
-               "price_stddev", "tick_count", "priced_count", *extra_means]
     return _finish(bars.select(*ordered), key)
 
 

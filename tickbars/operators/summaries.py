@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions import order_key, percent_change, utc_date
+from tickbars.functions import percent_change, utc_date
 from tickbars.operators.analytics import minute_bars, moving_averages, price_spikes
-from tickbars.operators.bars import bar_aggregates
+from tickbars.operators.bars import merge_panes, pane_summaries
 from tickbars.operators.ranking import global_position
 
 
-def symbol_summary(ticks: DataFrame) -> DataFrame:
-    """Whole-history summary per symbol: counts, time span, OHLC, mean, change."""
-    b = ticks.groupBy("symbol").agg(
-        *bar_aggregates(),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-    )
+def symbol_summary(ticks: DataFrame, pane_seconds: int = 60) -> DataFrame:
+    """Whole-history summary per symbol: counts, time span, OHLC, mean, change.
+
+    Built by merging one-minute pane states, so the raw ticks go through a
+    single hash aggregate.
+    """
+    b = merge_panes(pane_summaries(ticks, pane_seconds), ["symbol"])
     return b.select(
         "symbol",
         F.col("tick_count").alias("ticks"),
@@ -27,18 +27,17 @@ def symbol_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
-def daily_bars(ticks: DataFrame) -> DataFrame:
+def daily_bars(ticks: DataFrame, pane_seconds: int = 60) -> DataFrame:
     """One OHLC bar per symbol and UTC date, with the times of open and close."""
-    key = order_key(F.col("price"))
-    b = ticks.groupBy(utc_date(F.col("event_time")).alias("trade_date"), "symbol").agg(
-        *bar_aggregates(),
-        F.min_by("event_time", key).alias("first_time"),
-        F.max_by("event_time", key).alias("last_time"),
+    panes = pane_summaries(ticks, pane_seconds).withColumn(
+        "trade_date", utc_date(F.timestamp_micros("_pane"))
     )
+    b = merge_panes(panes, ["trade_date", "symbol"])
     return b.select(
         "trade_date", "symbol", "open", "high", "low", "close",
         percent_change(F.col("open"), F.col("close")).alias("change_pct"),
-        "first_time", "last_time", "tick_count", "priced_count",
+        F.col("open_time").alias("first_time"), F.col("close_time").alias("last_time"),
+        "tick_count", "priced_count",
     )
 
 

@@ -20,8 +20,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id(): partition id << 33 | row inde
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/tickbars-rdd")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server's checkpoint settings apply
+        return
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/tickbars-rdd")
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

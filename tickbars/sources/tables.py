@@ -43,8 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     a few-split input would decode on a single core. Large inputs already
     have thousands of splits and pass through untouched.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # e.g. a Spark Connect session, which exposes neither
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def tick_messages(spark: SparkSession, folder: str) -> DataFrame:

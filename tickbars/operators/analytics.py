@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.operators.bars import window_bars
+from tickbars.operators.decode import ANALYTIC_TICKS_SQL
 from tickbars.operators.ranking import global_position
 
 
@@ -169,3 +170,36 @@ def tick_activity(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
         F.col("window.start").alias("window_start"), "symbol", "tick_count", "priced_count",
         (F.col("tick_count") - F.col("priced_count")).alias("unpriced_count"), "distinct_quotes",
     )
+
+
+# Reference SQL (DuckDB dialect) for bar reports whose values are exact
+# (counts, prices, open-to-close changes); see decode.ANALYTIC_TICKS_SQL.
+
+_MINUTE_OPEN_CLOSE_SQL = f"""
+SELECT symbol, ws, count(*) AS n, count(price) AS np, max(price) AS hi, min(price) AS lo,
+       first(price ORDER BY us, "offset", "partition") FILTER (WHERE price IS NOT NULL) AS o,
+       last(price ORDER BY us, "offset", "partition") FILTER (WHERE price IS NOT NULL) AS c
+FROM (SELECT *, epoch_us(event_time) AS us, epoch_us(event_time) - ((epoch_us(event_time) % 60000000) + 60000000) % 60000000 AS ws
+      FROM ({ANALYTIC_TICKS_SQL}))
+GROUP BY symbol, ws
+"""
+
+MINUTE_CHANGES_SQL = f"""
+SELECT symbol, ws, n, np, hi, lo, o, c, CASE WHEN o <> 0 THEN (c - o) / o * 100 END AS chg
+FROM ({_MINUTE_OPEN_CLOSE_SQL})
+"""
+
+PRICE_SPIKES_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, symbol, o AS start_price, c AS end_price, hi AS max_price,
+       lo AS min_price, n AS tick_count, chg AS change_pct
+FROM ({MINUTE_CHANGES_SQL}) WHERE abs(chg) > 2.0
+"""
+
+TICK_ACTIVITY_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, symbol, count(*) AS tick_count, count(price) AS priced_count,
+       count(*) - count(price) AS unpriced_count,
+       count(DISTINCT CASE WHEN price IS NOT NULL THEN {{'t': us, 'p': price}} END) AS distinct_quotes
+FROM (SELECT *, epoch_us(event_time) AS us, epoch_us(event_time) - ((epoch_us(event_time) % 60000000) + 60000000) % 60000000 AS ws
+      FROM ({ANALYTIC_TICKS_SQL}))
+GROUP BY symbol, ws
+"""

@@ -131,3 +131,70 @@ def clean_ticks(messages: DataFrame) -> DataFrame:
     """The complement of :func:`corrupt_messages`: usable decoded ticks."""
     t = decode_ticks(messages, envelope=True)
     return t.where(quarantine_reason(t).isNull()).select(*TICK_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, view ``tick_messages``) stating the decoding
+# rules; times come out as naive UTC timestamps. The numeric fields repeat
+# one rule, so their expressions are generated.
+_NUMERIC_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+_SQL_NUMBERS = ["current_price", "price", "change", "percent_change", "high", "low", "open", "previous_close"]
+_SQL_VALUES = ",\n    ".join(
+    f"CASE WHEN json_type(o, '$.{n}') IN {_NUMERIC_TYPES} "
+    f"THEN CAST(json_extract_string(o, '$.{n}') AS DOUBLE) END AS j_{n}"
+    for n in _SQL_NUMBERS
+)
+_SQL_WRONG = " OR ".join(
+    f"coalesce(json_type(o, '$.{n}') NOT IN {_NUMERIC_TYPES} AND json_type(o, '$.{n}') <> 'NULL', false)"
+    for n in _SQL_NUMBERS
+)
+DECODED_MESSAGES_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", key, value, "timestamp" AS broker_time,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS v
+  FROM tick_messages
+), j AS (
+  SELECT *, CASE WHEN v <> '' AND json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM m
+), f AS (
+  SELECT *,
+    json_extract_string(o, '$.symbol') AS j_symbol,
+    json_extract_string(o, '$.source') AS j_source,
+    json_extract_string(o, '$.timestamp') AS ts_text,
+    {_SQL_VALUES},
+    ({_SQL_WRONG}) AS wrong_type
+  FROM j
+), t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
+         THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN replace(ts_text, 'Z', '+00:00')
+                            ELSE ts_text || '+00:00' END AS TIMESTAMPTZ) END AS quote_time,
+    coalesce(j_current_price, j_price) AS p
+  FROM f
+)
+SELECT "partition", "offset", j_symbol AS symbol,
+       CASE WHEN isnan(p) THEN NULL ELSE p END AS price,
+       j_change AS change, j_percent_change AS percent_change, j_high AS high, j_low AS low, j_open AS open,
+       j_previous_close AS previous_close, j_source AS source,
+       make_timestamp(epoch_us(coalesce(quote_time, broker_time))) AS event_time,
+       coalesce(v <> '' AND (o IS NULL OR wrong_type), false) AS corrupt,
+       key, value, make_timestamp(epoch_us(broker_time)) AS broker_time,
+       (v IS NULL OR v = '') AS empty,
+       (v <> '' AND o IS NULL) AS malformed,
+       (v <> '' AND quote_time IS NULL) AS time_fallback
+FROM t
+"""
+
+DECODE_TICKS_SQL = f"""
+SELECT "partition", "offset", symbol, price, change, percent_change, high, low, open, previous_close, source,
+       event_time, corrupt
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+CORRUPT_MESSAGES_SQL = f"""
+SELECT "partition", "offset", decode(key) AS key_text, CASE WHEN value IS NOT NULL THEN decode(value) END AS raw,
+       CASE WHEN empty THEN 'empty' WHEN malformed THEN 'malformed' WHEN corrupt THEN 'bad_field' ELSE 'no_symbol' END AS reason
+FROM ({DECODED_MESSAGES_SQL})
+WHERE empty OR malformed OR corrupt OR symbol IS NULL OR symbol = ''
+"""
+
+# Decoded ticks with a symbol, as the analytics see them.
+ANALYTIC_TICKS_SQL = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE symbol IS NOT NULL"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import floor_time, seconds_between
-from tickbars.operators.decode import decode_ticks
+from tickbars.operators.decode import ANALYTIC_TICKS_SQL, DECODED_MESSAGES_SQL, decode_ticks
 from tickbars.operators.sequences import BUCKET, bucketed
 from tickbars.sources.schemas import TICK_COLUMNS
 
@@ -191,3 +191,26 @@ def late_data_report(messages: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the exact-valued feed-quality reports.
+LATE_ARRIVALS_SQL = f"""
+SELECT "partition", "offset", symbol, event_time, broker_time,
+       (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM ({ANALYTIC_TICKS_SQL}) WHERE (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 > 60
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT decode(key) AS key_text, decode(value) AS raw, count(*) AS copies, min("offset") AS first_offset,
+       max("offset") AS last_offset, count(DISTINCT "partition") AS partitions
+FROM tick_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY key, value HAVING count(*) >= 2
+"""
+
+DEDUPE_TICKS_SQL = f"""
+SELECT "partition", "offset", symbol, price, change, percent_change, high, low, open, previous_close, source,
+       event_time, corrupt
+FROM (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY "offset", "partition") AS copy
+      FROM ({DECODED_MESSAGES_SQL}) WHERE NOT empty)
+WHERE copy = 1
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import floor_time, order_key, percent_change, seconds_between
+from tickbars.operators.decode import ANALYTIC_TICKS_SQL
 
 ORDER = ("event_time", "offset", "partition")
 BUCKET = "_bucket"
@@ -262,3 +263,47 @@ def price_snapshots(ticks: DataFrame) -> DataFrame:
         F.col("_asof.t").alias("last_time"),
         seconds_between(F.col("_asof.t"), F.col("snapshot_time")).alias("age_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the tick-by-tick reports, over
+# decode.ANALYTIC_TICKS_SQL; each tick's predecessor in its symbol's order.
+_ORDERED_SQL = f"""
+SELECT *, lag(price) OVER w AS prev_price, lag(event_time) OVER w AS prev_time, lag(us) OVER w AS prev_us
+FROM (SELECT *, epoch_us(event_time) AS us FROM ({ANALYTIC_TICKS_SQL}) {{where}})
+WINDOW w AS (PARTITION BY symbol ORDER BY us, "offset", "partition")
+"""
+
+TICK_RETURNS_SQL = f"""
+SELECT "partition", "offset", symbol, event_time, price, prev_price, prev_time,
+       CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price * 100 END AS return_pct,
+       (us - prev_us) / 1e6 AS gap_seconds
+FROM ({_ORDERED_SQL.replace("{where}", "WHERE price IS NOT NULL")})
+"""
+
+FEED_GAPS_SQL = f"""
+SELECT symbol, prev_time AS gap_start, event_time AS gap_end, (us - prev_us) / 1e6 AS gap_seconds
+FROM ({_ORDERED_SQL.replace("{where}", "")}) WHERE (us - prev_us) / 1e6 > 300
+"""
+
+FROZEN_PRICES_SQL = f"""
+WITH r AS (
+  SELECT *, sum(CASE WHEN prev_price IS NULL OR price <> prev_price THEN 1 ELSE 0 END)
+            OVER (PARTITION BY symbol ORDER BY us, "offset", "partition" ROWS UNBOUNDED PRECEDING) AS run
+  FROM ({_ORDERED_SQL.replace("{where}", "WHERE price IS NOT NULL")})
+)
+SELECT symbol, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS ticks, min(price) AS price
+FROM r GROUP BY symbol, run HAVING count(*) >= 10
+"""
+
+SESSION_WINDOWS_SQL = f"""
+WITH r AS (
+  SELECT *, sum(CASE WHEN prev_us IS NULL OR (us - prev_us) / 1e6 > 300 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY symbol ORDER BY us, "offset", "partition" ROWS UNBOUNDED PRECEDING) AS session
+  FROM ({_ORDERED_SQL.replace("{where}", "")})
+)
+SELECT symbol, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS ticks,
+       count(price) AS priced,
+       first(price ORDER BY us, "offset", "partition") FILTER (WHERE price IS NOT NULL) AS open,
+       last(price ORDER BY us, "offset", "partition") FILTER (WHERE price IS NOT NULL) AS close
+FROM r GROUP BY symbol, session
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import percent_change, utc_date
-from tickbars.operators.analytics import minute_bars, moving_averages, price_spikes
+from tickbars.operators.analytics import MINUTE_CHANGES_SQL, minute_bars, moving_averages, price_spikes
 from tickbars.operators.bars import merge_panes, pane_summaries
 from tickbars.operators.ranking import global_position
 
@@ -103,3 +103,34 @@ def market_breadth(ticks: DataFrame) -> DataFrame:
         F.count(F.when(c == 0, 1)).alias("unchanged"),
         F.count(F.when(c.isNull(), 1)).alias("unknown"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact-valued minute-bar summaries.
+SPIKE_COUNTS_SQL = f"""
+SELECT symbol, count(*) AS bars, count(*) FILTER (WHERE chg > 2.0) AS up_spikes,
+       count(*) FILTER (WHERE chg < -2.0) AS down_spikes, max(abs(chg)) AS max_abs_change
+FROM ({MINUTE_CHANGES_SQL}) GROUP BY symbol
+"""
+
+MARKET_BREADTH_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, count(*) AS symbols, count(*) FILTER (WHERE chg > 0) AS advancers,
+       count(*) FILTER (WHERE chg < 0) AS decliners, count(*) FILTER (WHERE chg = 0) AS unchanged,
+       count(*) FILTER (WHERE chg IS NULL) AS unknown
+FROM ({MINUTE_CHANGES_SQL}) GROUP BY ws
+"""
+
+SPIKE_EPISODES_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN chg > 0 THEN 'up' ELSE 'down' END AS direction FROM ({MINUTE_CHANGES_SQL}) WHERE abs(chg) > 2.0
+), i AS (
+  SELECT *, ws // 60000000 - row_number() OVER (PARTITION BY symbol, direction ORDER BY ws) AS island FROM s
+), e AS (
+  SELECT symbol, direction, min(ws) AS first_ws, max(ws) AS last_ws, count(*) AS minutes,
+         arg_min(o, ws) AS first_open, arg_max(c, ws) AS last_close
+  FROM i GROUP BY symbol, direction, island
+)
+SELECT symbol, make_timestamp(first_ws) AS episode_start, make_timestamp(last_ws + 60000000) AS episode_end,
+       minutes, direction,
+       CASE WHEN first_open <> 0 THEN (last_close - first_open) / first_open * 100 END AS total_change_pct
+FROM e
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import normalized_symbol
 from tickbars.operators.bars import window_bars
+from tickbars.operators.decode import DECODED_MESSAGES_SQL
 
 # Largest list (distinct symbols) shipped to every task as a broadcast.
 BROADCAST_MAX_SYMBOLS = 200_000
@@ -111,3 +112,13 @@ def return_correlations(ticks: DataFrame, watchlist: DataFrame, list_name: str =
     n = F.coalesce(F.col("n_obs"), F.lit(0))
     ok = (n >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return out.select("symbol_a", "symbol_b", n.alias("n_obs"), F.when(ok, F.col("_corr")).alias("corr"))
+
+
+# Reference SQL (DuckDB dialect) for the watchlist filter of the 'core' list.
+_NORM_SQL = "upper(regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'))"
+WATCHLIST_FILTER_SQL = f"""
+SELECT "partition", "offset", symbol, event_time, price, percent_change
+FROM ({DECODED_MESSAGES_SQL})
+WHERE {_NORM_SQL.format(c="symbol")} IN (
+  SELECT {_NORM_SQL.format(c="symbol")} FROM watchlist WHERE list_name = 'core' AND symbol IS NOT NULL)
+"""

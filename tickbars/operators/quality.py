@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import floor_time, seconds_between
 from tickbars.operators.decode import ANALYTIC_TICKS_SQL, DECODED_MESSAGES_SQL, decode_ticks
+from tickbars.operators.quotes import VALIDATED_REPLIES_SQL
 from tickbars.operators.sequences import BUCKET, bucketed
 from tickbars.sources.schemas import TICK_COLUMNS
 
@@ -214,3 +215,50 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY "offset", "p
       FROM ({DECODED_MESSAGES_SQL}) WHERE NOT empty)
 WHERE copy = 1
 """
+
+FEED_HEALTH_SQL = f"""
+WITH d AS (
+  SELECT *, NOT empty AND "offset" > min("offset") OVER (PARTITION BY key, value) AS repeat_
+  FROM ({DECODED_MESSAGES_SQL})
+)
+SELECT make_timestamp(epoch_us(broker_time) - ((epoch_us(broker_time) % 60000000) + 60000000) % 60000000) AS minute,
+       count(*) AS messages, count(*) FILTER (WHERE empty) AS empty, count(*) FILTER (WHERE corrupt) AS corrupt,
+       count(*) FILTER (WHERE symbol IS NULL AND NOT empty AND NOT corrupt) AS no_symbol,
+       count(*) FILTER (WHERE symbol IS NOT NULL AND price IS NULL) AS no_price,
+       count(*) FILTER (WHERE time_fallback) AS fallback_time,
+       count(*) FILTER (WHERE (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 > 60) AS late,
+       count(*) FILTER (WHERE repeat_) AS repeats
+FROM d GROUP BY 1
+"""
+
+QUOTE_CONSISTENCY_SQL = f"""
+WITH t AS (SELECT * FROM ({ANALYTIC_TICKS_SQL}) WHERE price IS NOT NULL)
+SELECT "partition", "offset", 'above_high' AS issue, symbol, price FROM t WHERE high IS NOT NULL AND price > high
+UNION ALL
+SELECT "partition", "offset", 'below_low', symbol, price FROM t WHERE low IS NOT NULL AND price < low
+UNION ALL
+SELECT "partition", "offset", 'change_mismatch', symbol, price FROM t
+ WHERE change IS NOT NULL AND previous_close IS NOT NULL AND abs(change - (price - previous_close)) > 0.01
+UNION ALL
+SELECT "partition", "offset", 'pct_mismatch', symbol, price FROM t
+ WHERE percent_change IS NOT NULL AND previous_close IS NOT NULL AND previous_close <> 0
+   AND abs(percent_change - (price - previous_close) / previous_close * 100) > 0.01
+"""
+
+FEED_VS_VENDOR_CHECK_SQL = f"""
+WITH q AS (
+  SELECT request_id, symbol, fetched_at, c AS current_price
+  FROM ({VALIDATED_REPLIES_SQL}) WHERE reason IS NULL AND c IS NOT NULL AND NOT isnan(c)
+), t AS (
+  SELECT symbol, price, event_time, epoch_us(event_time) AS us, "offset", "partition"
+  FROM ({DECODED_MESSAGES_SQL}) WHERE price IS NOT NULL AND symbol IS NOT NULL
+), m AS (
+  SELECT q.request_id, arg_max({{'p': t.price, 't': t.event_time}}, (t.us, t."offset", t."partition")) AS tick
+  FROM q JOIN t ON t.symbol = q.symbol AND t.us <= epoch_us(q.fetched_at) AND t.us >= epoch_us(q.fetched_at) - 60000000
+  GROUP BY q.request_id
+)
+SELECT q.request_id, q.symbol, q.fetched_at, q.current_price, m.tick.p AS tick_price, m.tick.t AS tick_time,
+       CASE WHEN m.tick.p <> 0 THEN (q.current_price - m.tick.p) / m.tick.p * 100 END AS diff_pct,
+       coalesce(abs(CASE WHEN m.tick.p <> 0 THEN (q.current_price - m.tick.p) / m.tick.p * 100 END) > 1, false) AS flagged
+FROM q LEFT JOIN m USING (request_id)
+"""

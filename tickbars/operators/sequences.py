@@ -307,3 +307,24 @@ SELECT symbol, min(event_time) AS session_start, max(event_time) AS session_end,
        last(price ORDER BY us, "offset", "partition") FILTER (WHERE price IS NOT NULL) AS close
 FROM r GROUP BY symbol, session
 """
+
+PRICE_SNAPSHOTS_SQL = f"""
+WITH t AS (SELECT *, epoch_us(event_time) AS us FROM ({ANALYTIC_TICKS_SQL}) WHERE price IS NOT NULL),
+span AS (SELECT max(us) - ((max(us) % 60000000) + 60000000) % 60000000 AS hi FROM t),
+firsts AS (
+  SELECT symbol, min(us) AS first_us FROM t GROUP BY symbol
+), grid AS (
+  SELECT symbol, unnest(range(
+           CASE WHEN first_us % 60000000 = 0 THEN first_us ELSE first_us - ((first_us % 60000000) + 60000000) % 60000000 + 60000000 END,
+           (SELECT hi FROM span) + 1, 60000000)) AS snap
+  FROM firsts
+), seen AS (
+  SELECT g.symbol, g.snap,
+         arg_max(t.price, (t.us, t."offset", t."partition")) AS last_price, max(t.us) AS last_us
+  FROM grid g JOIN t ON t.symbol = g.symbol AND t.us <= g.snap
+  GROUP BY g.symbol, g.snap
+)
+SELECT symbol, make_timestamp(snap) AS snapshot_time, last_price, make_timestamp(last_us) AS last_time,
+       (snap - last_us) / 1e6 AS age_seconds
+FROM seen
+"""

@@ -122,3 +122,16 @@ FROM ({DECODED_MESSAGES_SQL})
 WHERE {_NORM_SQL.format(c="symbol")} IN (
   SELECT {_NORM_SQL.format(c="symbol")} FROM watchlist WHERE list_name = 'core' AND symbol IS NOT NULL)
 """
+
+WATCHLIST_COVERAGE_SQL = f"""
+WITH e AS (
+  SELECT list_name, {_NORM_SQL.format(c="symbol")} AS symbol, count(*) AS entries
+  FROM watchlist WHERE symbol IS NOT NULL GROUP BY 1, 2
+), t AS (
+  SELECT {_NORM_SQL.format(c="symbol")} AS symbol, count(*) AS ticks, count(price) AS priced, max(event_time) AS last_time
+  FROM ({DECODED_MESSAGES_SQL}) WHERE symbol IS NOT NULL GROUP BY 1
+)
+SELECT e.list_name, e.symbol, e.entries, coalesce(t.ticks, 0) AS ticks, coalesce(t.priced, 0) AS priced, t.last_time,
+       coalesce(t.ticks, 0) > 0 AS covered
+FROM e LEFT JOIN t ON e.symbol = t.symbol
+"""

@@ -79,10 +79,12 @@ def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extr
     return _finish(bars, key)
 
 
-def pane_summaries(ticks: DataFrame, pane_s: int, key: str = "symbol", time: str = "event_time",
+def pane_summaries(ticks: DataFrame, pane_s: int, key: str | list[str] = "symbol", time: str = "event_time",
                    price: str = "price", extra_means: dict[str, Column] | None = None) -> DataFrame:
     """One row per (key, pane): the mergeable state of a bar over that pane.
 
+    ``key`` is one grouping column or a list of them.
+
     ``_pane`` is the pane start in epoch microseconds. Open and close carry
     their event times, so merged bars can report when they happened.
     """
@@ -113,7 +115,8 @@ def pane_summaries(ticks: DataFrame, pane_s: int, key: str = "symbol", time: str
     ]
     for name, col in (extra_means or {}).items():
         aggs += [F.sum(col).alias(f"_{name}_s"), F.count(col).alias(f"_{name}_n")]
-    return ticks.groupBy(F.col(key), start_us.alias("_pane")).agg(*aggs)
+    keys = [key] if isinstance(key, str) else list(key)
+    return ticks.groupBy(*[F.col(k) for k in keys], start_us.alias("_pane")).agg(*aggs)
 
 
 def merge_panes(panes: DataFrame, group: list[str], extra_means: list[str] = ()) -> DataFrame:

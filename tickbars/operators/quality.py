@@ -120,8 +120,12 @@ def feed_vs_vendor_check(quotes: DataFrame, ticks: DataFrame, lookback_seconds:
     line = bucketed(t.unionByName(q), bucket_seconds, "_t")
     order = ["_t", "_kind", "offset", "partition"]
     upto = Window.partitionBy("symbol", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    line = line.withColumn("_seen", F.last("_tick", ignorenulls=True).over(upto))
-    tails = line.groupBy("symbol", BUCKET).agg(F.max_by("_tick", F.when(F.col("_kind") == 0, F.struct(*order))).alias("_tail"))
+    whole = Window.partitionBy("symbol", BUCKET).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    line = line.withColumn("_seen", F.last("_tick", ignorenulls=True).over(upto)).withColumn(
+        "_tail", F.last("_tick", ignorenulls=True).over(whole))
+    # One row per bucket: its last tick (grouping on it is a hash aggregate).
+    tails = line.select("symbol", BUCKET, "_tail").distinct()
     before = Window.partitionBy("symbol").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select("symbol", BUCKET, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
     matched = line.where(F.col("_kind") == 1).join(carry, ["symbol", BUCKET], "left")
@@ -172,26 +176,26 @@ def late_data_report(messages: DataFrame, bucket_seconds: int = 1) -> DataFrame:
 
     A tick is dropped when its event time is below the watermark at its
     arrival (the watermark advancing with every message, the tightest case of
-    micro-batching). Complete mode keeps every tick, so it reports none.
+    micro-batching). Complete mode keeps every tick, so it reports none. The
+    running maximum is computed once; each tick is then checked against every
+    analytic's allowed lateness.
     """
     t = decode_ticks(messages, envelope=True).where(F.col("symbol").isNotNull()).select(
         "partition", "offset", "symbol", "event_time", "broker_time"
     )
-    parts = []
-    for delay in sorted({d for _, m, d in STREAMING_ANALYTICS if m != "complete"}):
-        marked = watermark_at_arrival(t, delay, bucket_seconds).where(F.col("event_time") < F.col("watermark"))
-        for name, mode, d in STREAMING_ANALYTICS:
-            if d == delay and mode != "complete":
-                parts.append(marked.select(
-                    F.lit(name).alias("analytic"), F.lit(mode).alias("output_mode"),
-                    F.lit(delay).alias("allowed_lateness_seconds"), "partition", "offset", "symbol",
-                    "event_time", "broker_time", "watermark",
-                    seconds_between(F.col("event_time"), F.col("watermark")).alias("behind_seconds"),
-                ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    seen = watermark_at_arrival(t, 0, bucket_seconds).withColumnRenamed("watermark", "_seen")
+    rules = F.array(*[
+        F.struct(F.lit(n).alias("analytic"), F.lit(m).alias("output_mode"), F.lit(d).alias("allowed_lateness_seconds"))
+        for n, m, d in STREAMING_ANALYTICS if m != "complete"
+    ])
+    r = seen.select("*", F.explode(rules).alias("_rule")).select("*", "_rule.*").drop("_rule")
+    watermark = F.col("_seen") - F.make_dt_interval(secs=F.col("allowed_lateness_seconds"))
+    r = r.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
+    return r.select(
+        "analytic", "output_mode", "allowed_lateness_seconds", "partition", "offset", "symbol",
+        "event_time", "broker_time", "watermark",
+        seconds_between(F.col("event_time"), F.col("watermark")).alias("behind_seconds"),
+    )
 
 
 # Reference SQL (DuckDB dialect) for the exact-valued feed-quality reports.

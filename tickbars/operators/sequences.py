@@ -11,6 +11,7 @@ That table grows with time span / bucket width, not with the tick count.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbars.functions import floor_time, order_key, percent_change, seconds_between
+from tickbars.functions import floor_time, percent_change, seconds_between
+from tickbars.operators.bars import merge_panes, pane_summaries
 from tickbars.operators.decode import ANALYTIC_TICKS_SQL
 
 ORDER = ("event_time", "offset", "partition")
@@ -126,15 +128,16 @@ def session_windows(ticks: DataFrame, gap_seconds: float = 300.0, bucket_seconds
         F.col("prev_event_time").isNull() | (seconds_between(F.col("prev_event_time"), F.col("event_time")) > gap_seconds),
     )
     t = with_running_count(t, "_starts", "_session", bucket_seconds=bucket_seconds)
-    key = order_key(F.col("price"))
-    return t.groupBy("symbol", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("ticks"),
-        F.count("price").alias("priced"),
-        F.min_by("price", key).alias("open"),
-        F.max_by("price", key).alias("close"),
-    ).drop("_session")
+    # Merge one-minute pane states per session: hash aggregates, no sort.
+    s = merge_panes(pane_summaries(t, 60, ["symbol", "_session"]), ["symbol", "_session"])
+    return s.select(
+        "symbol",
+        F.col("first_time").alias("session_start"),
+        F.col("last_time").alias("session_end"),
+        F.col("tick_count").alias("ticks"),
+        F.col("priced_count").alias("priced"),
+        "open", "close",
+    )
 
 
 def realized_volatility(ticks: DataFrame, size_seconds: int = 300) -> DataFrame:
@@ -238,10 +241,14 @@ def price_snapshots(ticks: DataFrame) -> DataFrame:
     the last priced tick at or before the minute and its age in seconds.
     """
     t = priced(ticks).withColumn("snapshot_time", _ceil_minute(F.col("event_time")))
-    key = order_key(F.col("price"))
+    # Order inside a minute: microseconds before the snapshot, offset, partition,
+    # packed in one decimal so the aggregate stays hash-based.
+    dec = "decimal(38,0)"
+    rank = ((F.unix_micros("event_time") - F.unix_micros("snapshot_time") + F.lit(60_000_000)).cast(dec)
+            * F.lit(Decimal(10**29)) + F.col("offset").cast(dec) * F.lit(Decimal(10**10)) + F.col("partition").cast(dec))
     last = t.groupBy("symbol", "snapshot_time").agg(
-        F.max_by(F.struct(F.col("price").alias("p"), F.col("event_time").alias("t")), key).alias("_last")
-    )
+        F.max_by("price", rank).alias("_p"), F.max_by("event_time", rank).alias("_t")
+    ).select("symbol", "snapshot_time", F.struct(F.col("_p").alias("p"), F.col("_t").alias("t")).alias("_last"))
     # The span is two scalars; only they travel to the driver.
     span = t.agg(F.max("event_time").alias("hi")).first()
     if span is None or span["hi"] is None:

@@ -60,12 +60,13 @@ def late_arrivals(messages: DataFrame, threshold_seconds: float = 60.0) -> DataF
 def feed_health(messages: DataFrame, late_seconds: float = 60.0) -> DataFrame:
     """Per minute of arrival: messages and counts of each kind of fault.
 
-    ``repeats`` are messages whose non-empty (key, value) also arrived at a
-    smaller offset; the other counts come from the decoded message.
+    ``repeats`` are messages whose (key, value) also arrived at a smaller
+    offset (NULL keys and payloads group together); the other counts come
+    from the decoded message.
     """
     t = decode_ticks(messages, envelope=True)
     copies = Window.partitionBy("key", "value")
-    repeat = (~F.col("empty")) & (F.col("offset") > F.min("offset").over(copies))
+    repeat = F.col("offset") > F.min("offset").over(copies)
     t = t.withColumn("_repeat", repeat)
     sym = F.col("symbol")
     return t.groupBy(floor_time(F.col("broker_time"), 60).alias("minute")).agg(
@@ -222,7 +223,7 @@ WHERE copy = 1
 
 FEED_HEALTH_SQL = f"""
 WITH d AS (
-  SELECT *, NOT empty AND "offset" > min("offset") OVER (PARTITION BY key, value) AS repeat_
+  SELECT *, "offset" > min("offset") OVER (PARTITION BY key, value) AS repeat_
   FROM ({DECODED_MESSAGES_SQL})
 )
 SELECT make_timestamp(epoch_us(broker_time) - ((epoch_us(broker_time) % 60000000) + 60000000) % 60000000) AS minute,

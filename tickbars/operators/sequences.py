@@ -249,8 +249,9 @@ def price_snapshots(ticks: DataFrame) -> DataFrame:
     last = t.groupBy("symbol", "snapshot_time").agg(
         F.max_by("price", rank).alias("_p"), F.max_by("event_time", rank).alias("_t")
     ).select("symbol", "snapshot_time", F.struct(F.col("_p").alias("p"), F.col("_t").alias("t")).alias("_last"))
-    # The span is two scalars; only they travel to the driver.
-    span = t.agg(F.max("event_time").alias("hi")).first()
+    # The end of the grid is one scalar, taken from the per-minute table (the
+    # latest tick of the feed is the latest of the minutes' last ticks).
+    span = last.agg(F.max("_last.t").alias("hi")).first()
     if span is None or span["hi"] is None:
         return last.select(
             "symbol", "snapshot_time", F.lit(None).cast("double").alias("last_price"),

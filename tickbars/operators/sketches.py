@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import floor_time
@@ -38,12 +38,12 @@ def heavy_hitter_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``share`` of all ticks, with their tick counts.
 
     Counts per symbol are a partial aggregate (one small buffer per symbol and
-    task), which is exact and as cheap as a sketch; only the total crosses to
-    the driver as a scalar.
+    task), exact and as cheap as a sketch. The total is summed over that
+    per-symbol table, so the ticks are read once.
     """
     counts = ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    total = ticks.count()
-    return counts.where(F.col("_n") >= F.lit(share * total)).select(
+    total = F.sum("_n").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(
         "symbol", F.col("_n").cast("double").alias("est_ticks")
     )
 

@@ -100,3 +100,29 @@ def test_serving_job_restart_and_retry(spark, tmp_path):
     log = sinks.read_log(spark, out.path)
     # The retried batch was rewritten in place, not logged twice.
     assert log.count() == log.distinct().count()
+
+
+def test_pipeline_stops_all_on_failure(spark, replay, tmp_path):
+    def boom(df, batch_id):
+        raise ValueError("sink down")  # a made-up sink failure for the test
+
+    ok = replay.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ok")).start()
+    bad = (replay.writeStream.foreachBatch(boom).option("checkpointLocation", str(tmp_path / "bad"))
+           .queryName("failing_sink").start())
+    p = jobs.Pipeline(spark, {"ok": ok, "bad": bad})
+    with pytest.raises(Exception):
+        p.await_all()
+    assert not ok.isActive and not bad.isActive
+
+
+
+def test_landing_partitions_and_pruning(spark, replay, tmp_path):
+    from tickbars.sources import tables
+
+    out = jobs.Outputs(str(tmp_path / "landed"), str(tmp_path / "ck"))
+    jobs.start_landing(replay, out, available_now=True).awaitTermination()
+    landed = tables.decoded_ticks(spark, out.path, "2024-01-01", "2024-01-01")
+    assert landed.count() == sum(len(b) for b in LATE_BATCHES)
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "trade_date" in plan
+    assert tables.decoded_ticks(spark, out.path, "2024-01-02").count() == 0

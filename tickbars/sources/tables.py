@@ -65,3 +65,20 @@ def stock_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "watchlist")
+
+
+def decoded_ticks(spark: SparkSession, path: str, start_date: str | None = None,
+                  end_date: str | None = None) -> DataFrame:
+    """Ticks landed by the landing job, partitioned by ``trade_date``.
+
+    Date bounds (inclusive, ``YYYY-MM-DD``) prune whole partitions at the
+    scan, and reports read typed columns instead of re-parsing JSON.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    if start_date:
+        df = df.where(F.col("trade_date") >= F.lit(start_date).cast("date"))
+    if end_date:
+        df = df.where(F.col("trade_date") <= F.lit(end_date).cast("date"))
+    return df

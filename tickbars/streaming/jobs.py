@@ -115,13 +115,20 @@ def start_dedupe(messages: DataFrame, out: Outputs, horizon: str = "10 minutes",
 class Pipeline:
     """Several queries over one source, awaited and stopped together."""
 
+    spark: SparkSession
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def await_all(self, timeout: float | None = None) -> None:
-        """Wait for every query; if one fails, stop the others and raise its error."""
+    def await_all(self) -> None:
+        """Wait until every query ends; on the first failure stop the rest and raise it."""
+        spark = self.spark
         try:
+            while any(q.isActive for q in self.queries.values()):
+                spark.streams.awaitAnyTermination()
+                spark.streams.resetTerminated()
+                for q in self.queries.values():
+                    if not q.isActive and q.exception() is not None:
+                        raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
             for q in self.queries.values():
-                q.awaitTermination(timeout)
                 if q.exception() is not None:
                     raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
         except BaseException:
@@ -142,7 +149,7 @@ def start_analytics(messages: DataFrame, root: dict[str, Outputs], available_now
     so their state is released once a window can no longer change.
     """
     ticks = _stream_ticks(messages)
-    p = Pipeline()
+    p = Pipeline(messages.sparkSession)
     p.queries["moving_averages"] = start_update(
         analytics.moving_averages(ticks, watermark="2 minutes"), root["moving_averages"], "moving_averages", available_now)
     p.queries["price_spikes"] = start_spikes_append(messages, root["price_spikes"], available_now=available_now)

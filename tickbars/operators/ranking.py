@@ -10,6 +10,8 @@ partitions, which is the only thing broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/tickbars-rdd")
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based place of each row in ``order`` (a total order)."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Add ``name``: the 1-based place of each row in ``order`` (a total order).
+
+    The sorted, id-tagged rows are materialised once so both uses see the
+    same ids: by default with ``DataFrame.checkpoint``; ``materialize`` can
+    instead write and re-read a table (a long-running stream overwrites one
+    staging folder rather than leaving a checkpoint per batch).
+    """
     mid = F.monotonically_increasing_id()
     indexed = df.orderBy(*order).withColumn("_mid", mid)
-    # Cut lineage so the ids are computed exactly once, even on task retry.
-    indexed = indexed.checkpoint(eager=True)
+    if materialize is None:
+        ensure_checkpoint_dir(df.sparkSession)
+        # Cut lineage so the ids are computed exactly once, even on task retry.
+        indexed = indexed.checkpoint(eager=True)
+    else:
+        indexed = materialize(indexed)
     indexed = indexed.select(
         *df.columns,
         F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),

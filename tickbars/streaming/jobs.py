@@ -75,8 +75,16 @@ def start_update(bars: DataFrame, out: Outputs, name: str, available_now: bool =
 def start_movers_complete(messages: DataFrame, out: Outputs, available_now: bool = False) -> StreamingQuery:
     """Top movers in complete mode, re-ranked over the whole table in every batch."""
     bars = analytics.mover_bars(_stream_ticks(messages), watermark=None)
+    staging = out.checkpoint.rstrip("/") + "-ranking"
+
+    def staged(df: DataFrame) -> DataFrame:
+        # Batches run one at a time, so one staging table is overwritten each batch.
+        df.write.mode("overwrite").parquet(staging)
+        return df.sparkSession.read.parquet(staging)
+
     return sinks.start_revision_log(bars, out.path, out.checkpoint, "complete",
-                                    lambda b: global_position(b, mover_order()), "top_movers", available_now)
+                                    lambda b: global_position(b, mover_order(), materialize=staged),
+                                    "top_movers", available_now)
 
 
 def start_spikes_append(messages: DataFrame, out: Outputs, lateness: str = "1 minute",

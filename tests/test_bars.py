@@ -116,3 +116,11 @@ def test_global_position_matches_row_number(spark):
     got = {r["id"]: r["position"] for r in global_position(df, order).collect()}
     want = sorted(data, key=lambda t: (t[1] is None, -(t[1] or 0), t[2], t[0]))
     assert got == {t[0]: i + 1 for i, t in enumerate(want)}
+
+
+def test_long_windows_use_panes_and_agree(edge):
+    # A one-hour bar equals the merge of its minute bars.
+    hour = {r["symbol"]: r for r in analytics.hourly_bars(edge).collect()}
+    assert hour["AAA"]["tick_count"] == 4 and hour["AAA"]["open"] == 100 and hour["AAA"]["close"] == 103
+    assert abs(hour["AAA"]["price_stddev"] - 2.449489742783178) < 1e-9  # sample stddev of 100, 103, 98, 103
+    assert hour["DDD"]["change_pct"] is None and hour["EEE"]["priced_count"] == 1

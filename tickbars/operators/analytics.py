@@ -52,6 +52,11 @@ def minute_bars(ticks: DataFrame, size: str = "1 minute", watermark: str | None
     )
 
 
+def hourly_bars(ticks: DataFrame, size: str = "1 hour") -> DataFrame:
+    """One OHLC bar per symbol and UTC hour, for dashboards over long histories."""
+    return minute_bars(ticks, size=size, watermark=None)
+
+
 def price_spikes(ticks: DataFrame, threshold: float = 2.0, size: str = "1 minute",
                  watermark: str | None = "1 minute") -> DataFrame:
     """One-minute bars whose open-to-close move is beyond ``threshold`` percent.

@@ -20,6 +20,7 @@ watermark.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -155,17 +156,28 @@ def merge_panes(panes: DataFrame, group: list[str], extra_means: list[str] = ())
     ).drop("_M2")
 
 
-def _pane_bars(ticks, size_s, slide_s, key, time, price, extra_means) -> DataFrame:
-    pane_us = slide_s * 1_000_000
-    panes = pane_summaries(ticks, slide_s, key, time, price, extra_means)
+def pane_length(size_s: int, slide_s: int) -> int | None:
+    """Longest pane (seconds) that tiles both size and slide and fits the order key."""
+    g = math.gcd(size_s, slide_s)
+    for pane in range(min(g, _MAX_PANE_US // 1_000_000), 0, -1):
+        if g % pane == 0:
+            return pane
+    return None
+
+
+def _pane_bars(ticks, size_s, slide_s, pane_s, key, time, price, extra_means) -> DataFrame:
+    slide_us = slide_s * 1_000_000
+    panes = pane_summaries(ticks, pane_s, key, time, price, extra_means)
     span = size_s // slide_s
-    # Each pane belongs to the `span` windows that start 0..span-1 slides before it.
+    # A pane lies in the `span` windows starting 0..span-1 slides before the
+    # slide-aligned start at or before it.
+    last_ws = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
     if span > 1:
         panes = panes.withColumn(
-            "_ws", F.explode(F.sequence(F.col("_pane") - F.lit((span - 1) * pane_us), F.col("_pane"), F.lit(pane_us)))
+            "_ws", F.explode(F.sequence(last_ws - F.lit((span - 1) * slide_us), last_ws, F.lit(slide_us)))
         )
     else:
-        panes = panes.withColumn("_ws", F.col("_pane"))
+        panes = panes.withColumn("_ws", last_ws)
     bars = merge_panes(panes, [key, "_ws"], list(extra_means))
     ordered = ["window_start", "window_end", key, "open", "high", "low", "close", "mean_price",
                "price_stddev", "tick_count", "priced_count", *extra_means]
@@ -201,14 +213,14 @@ def window_bars(
     means = dict(extra_means or {})
     size_s = _seconds(size)
     slide_s = _seconds(slide) if slide else size_s
+    pane_s = pane_length(size_s, slide_s) if size_s % slide_s == 0 else None
     pane_ok = (
         not ticks.isStreaming
         and not extras
         and tuple(tiebreak) == ("offset", "partition")
-        and size_s % slide_s == 0
-        and slide_s * 1_000_000 <= _MAX_PANE_US
+        and pane_s is not None
     )
     if pane_ok:
-        return _pane_bars(ticks, size_s, slide_s, key, time, price, {n: F.col(c) for n, c in means.items()})
+        return _pane_bars(ticks, size_s, slide_s, pane_s, key, time, price, {n: F.col(c) for n, c in means.items()})
     extras.update({n: F.avg(c) for n, c in means.items()})
     return _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extras)

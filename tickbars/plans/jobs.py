@@ -119,6 +119,10 @@ def minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.minute_bars(_ticks(spark, folder))
 
 
+def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_bars(_ticks(spark, folder))
+
+
 def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.daily_bars(_ticks(spark, folder))
 

@@ -126,3 +126,25 @@ def test_landing_partitions_and_pruning(spark, replay, tmp_path):
     plan = landed._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "trade_date" in plan
     assert tables.decoded_ticks(spark, out.path, "2024-01-02").count() == 0
+
+
+def test_stream_dedupe_within_horizon(spark, tmp_path):
+    a = {"symbol": "A", "price": 1.0, "timestamp": "2024-01-01T10:00:00"}
+    b = {"symbol": "B", "price": 2.0, "timestamp": "2024-01-01T10:00:00"}
+    batches = [
+        [message(0, a, key="A", broker="2024-01-01T10:00:00"), message(1, b, key="B", broker="2024-01-01T10:00:00")],
+        [message(2, a, key="A", broker="2024-01-01T10:05:00")],                      # retry inside the horizon
+        [message(3, b, key="B", broker="2024-01-01T10:40:00"), message(4, None, broker="2024-01-01T10:40:00")],
+    ]
+    src = str(tmp_path / "src")
+    write_batches(spark, src, batches)
+    out = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    stream = streams.file_tick_stream(spark, src, "batch-*.parquet", max_files_per_trigger=1)
+    jobs.start_dedupe(stream, out, available_now=True).awaitTermination()
+    rows = spark.read.parquet(out.path).collect()
+    assert all(r["raw"] is not None for r in rows)
+    a_rows = [r for r in rows if r["key_text"] == "A"]
+    b_rows = [r for r in rows if r["key_text"] == "B"]
+    # The retry five minutes later is dropped; B's copy 40 minutes later may come back.
+    assert len(a_rows) == 1 and 1 <= len(b_rows) <= 2
+    assert a_rows[0]["symbol"] == "A" and a_rows[0]["price"] == 1.0

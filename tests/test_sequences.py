@@ -103,3 +103,33 @@ def test_realized_volatility(spark):
     got = {r["window_start"].minute: r for r in sequences.realized_volatility(tick_rows(spark, rows)).collect()}
     assert got[0]["n_returns"] == 1 and math.isclose(got[0]["realized_vol"], math.log(1.1))
     assert got[5]["n_returns"] == 0 and got[5]["realized_vol"] is None
+
+
+def test_hot_symbol_with_one_timestamp_is_split(spark):
+    # Every tick of HOT carries the same quote time; only offsets order them.
+    rows = [(i, "HOT", "10:00:00", float(i % 5), None) for i in range(400)] + [(1000, "COLD", "10:00:00", 1.0, None)]
+    df = tick_rows(spark, rows)
+    seg = sequences.segmented(df, ["symbol"])
+    assert seg.where("symbol = 'HOT'").select(sequences.SEGMENT).distinct().count() > 1
+    got = {r["offset"]: r["prev_price"] for r in sequences.tick_returns(df).collect()}
+    assert got[0] is None and all(got[i] == float((i - 1) % 5) for i in range(1, 400))
+    e = {r["offset"]: r["ewma"] for r in sequences.ewma_prices(df, alpha=ALPHA).collect()}
+    y = None
+    for i in range(400):
+        y = float(i % 5) if y is None else ALPHA * (i % 5) + (1 - ALPHA) * y
+        assert math.isclose(e[i], y, rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("bucket", [None, 60])
+def test_both_segmentations_agree(feed, bucket):
+    rows, df = feed
+    got = {r["offset"]: r["prev_price"] for r in sequences.tick_returns(df, bucket_seconds=bucket).collect()}
+    want = {}
+    for sym, rs in brute(rows).items():
+        prev = None
+        for r in rs:
+            if r[3] is None:
+                continue
+            want[r[0]] = prev
+            prev = r[3]
+    assert got == want

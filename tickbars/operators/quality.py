@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import floor_time, seconds_between
 from tickbars.operators.decode import ANALYTIC_TICKS_SQL, DECODED_MESSAGES_SQL, decode_ticks
 from tickbars.operators.quotes import VALIDATED_REPLIES_SQL
-from tickbars.operators.sequences import BUCKET, bucketed
+from tickbars.operators.sequences import SEGMENT, segmented
 from tickbars.sources.schemas import TICK_COLUMNS
 
 
@@ -99,7 +99,7 @@ def quote_consistency(ticks: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def feed_vs_vendor_check(quotes: DataFrame, ticks: DataFrame, lookback_seconds: int = 60,
-                         threshold_pct: float = 1.0, bucket_seconds: int = 60) -> DataFrame:
+                         threshold_pct: float = 1.0, bucket_seconds: int | None = None) -> DataFrame:
     """As-of check of each vendor quote against the last tick received before it.
 
     Quotes and ticks are merged into one time line per symbol (ticks first at
@@ -118,18 +118,18 @@ def feed_vs_vendor_check(quotes: DataFrame, ticks: DataFrame, lookback_seconds:
         F.lit(None).cast("double").alias("current_price"),
         F.struct("price", "event_time").alias("_tick"),
     )
-    line = bucketed(t.unionByName(q), bucket_seconds, "_t")
     order = ["_t", "_kind", "offset", "partition"]
-    upto = Window.partitionBy("symbol", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("symbol", BUCKET).orderBy(*order).rowsBetween(
+    line = segmented(t.unionByName(q), ["symbol"], tuple(order), bucket_seconds)
+    upto = Window.partitionBy("symbol", SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("symbol", SEGMENT).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     line = line.withColumn("_seen", F.last("_tick", ignorenulls=True).over(upto)).withColumn(
         "_tail", F.last("_tick", ignorenulls=True).over(whole))
     # One row per bucket: its last tick (grouping on it is a hash aggregate).
-    tails = line.select("symbol", BUCKET, "_tail").distinct()
-    before = Window.partitionBy("symbol").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select("symbol", BUCKET, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
-    matched = line.where(F.col("_kind") == 1).join(carry, ["symbol", BUCKET], "left")
+    tails = line.select("symbol", SEGMENT, "_tail").distinct()
+    before = Window.partitionBy("symbol").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("symbol", SEGMENT, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    matched = line.where(F.col("_kind") == 1).join(carry, ["symbol", SEGMENT], "left")
     tick = F.coalesce(F.col("_seen"), F.col("_carry"))
     fresh = seconds_between(tick["event_time"], F.col("fetched_at")) <= lookback_seconds
     tick = F.when(fresh, tick)
@@ -152,27 +152,28 @@ STREAMING_ANALYTICS = [
 ]
 
 
-def watermark_at_arrival(ticks: DataFrame, delay_seconds: int, bucket_seconds: int = 1) -> DataFrame:
+def watermark_at_arrival(ticks: DataFrame, delay_seconds: int, bucket_seconds: int | None = None) -> DataFrame:
     """Add ``watermark``: max event time of earlier arrivals minus the allowed lateness.
 
     Arrival order is broker time, then partition, then offset. The running
-    maximum is computed per broker-time bucket and carried across buckets by a
-    table with one row per non-empty bucket, so no task sees the whole feed.
+    maximum is computed per range segment of that order and carried across
+    segments by a table with one row per segment, so no task sees the whole
+    feed.
     """
     order = ["broker_time", "partition", "offset"]
-    b = ticks.withColumn(BUCKET, floor_time(F.col("broker_time"), bucket_seconds))
-    earlier = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = segmented(ticks, [], tuple(order), bucket_seconds)
+    earlier = Window.partitionBy(SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_in", F.max("event_time").over(earlier))
-    per = b.groupBy(BUCKET).agg(F.max("event_time").alias("_bmax"))
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select(BUCKET, F.max("_bmax").over(before).alias("_carry"))
+    per = b.groupBy(SEGMENT).agg(F.max("event_time").alias("_bmax"))
+    before = Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(SEGMENT, F.max("_bmax").over(before).alias("_carry"))
     seen = F.greatest(F.col("_in"), F.col("_carry"))
-    return b.join(carry, BUCKET).withColumn(
+    return b.join(carry, SEGMENT).withColumn(
         "watermark", seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    ).drop(BUCKET, "_in", "_carry")
+    ).drop(SEGMENT, "_in", "_carry")
 
 
-def late_data_report(messages: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def late_data_report(messages: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Ticks each streaming analytic drops as too late, per output mode.
 
     A tick is dropped when its event time is below the watermark at its

@@ -2,10 +2,13 @@
 
 They need each tick's predecessor inside its symbol. A window partitioned
 by symbol alone would put a hot symbol - possibly a third of the feed - in
-one task. Instead the order is cut into time buckets: window functions run
-per ``(symbol, bucket)``, and a small table with one row per non-empty
-bucket carries the last tick (or a running count) across bucket borders.
-That table grows with time span / bucket width, not with the tick count.
+one task. Instead each symbol's ordered ticks are cut into contiguous
+*segments*: by default the partitions of a range repartitioning on
+(symbol, time, offset, partition), whose boundaries Spark picks by sampling
+so every segment holds about the same number of rows however hot a symbol
+is; optionally fixed time buckets. Window functions run per (symbol,
+segment), and a small table with one row per (symbol, segment) carries the
+last tick, or a running count, across segment borders.
 """
 
 from __future__ import annotations
@@ -15,31 +18,59 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import floor_time, percent_change, seconds_between
 from tickbars.operators.bars import merge_panes, pane_summaries
 from tickbars.operators.decode import ANALYTIC_TICKS_SQL
+from tickbars.operators.ranking import ensure_checkpoint_dir
 
 ORDER = ("event_time", "offset", "partition")
-BUCKET = "_bucket"
+SEGMENT = "_segment"
 
 
-def bucketed(df: DataFrame, bucket_seconds: int, time: str = "event_time") -> DataFrame:
-    return df.withColumn(BUCKET, floor_time(F.col(time), bucket_seconds))
+def _segment_count(spark: SparkSession) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
 
 
-def with_previous(df: DataFrame, cols: list[str], key: str = "symbol", order: tuple[str, ...] = ORDER,
-                  bucket_seconds: int = 60, prefix: str = "prev_") -> DataFrame:
+def segmented(df: DataFrame, keys: list[str], order: tuple[str, ...] = ORDER,
+              bucket_seconds: int | None = None) -> DataFrame:
+    """Add ``_segment``: a number that grows along ``order`` within each key.
+
+    With ``bucket_seconds`` it is the time bucket of ``order[0]``. Otherwise
+    the rows are range-partitioned on ``keys + order`` and the segment is the
+    partition index; the result is checkpointed so every later use sees the
+    same boundaries.
+    """
+    if SEGMENT in df.columns:
+        return df
+    if bucket_seconds:
+        return df.withColumn(SEGMENT, F.unix_micros(floor_time(F.col(order[0]), bucket_seconds)))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(_segment_count(spark), *keys, *order)
+    return ranged.withColumn(SEGMENT, F.spark_partition_id().cast("long")).checkpoint(eager=True)
+
+
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def with_previous(df: DataFrame, cols: list[str], key: str | list[str] = "symbol", order: tuple[str, ...] = ORDER,
+                  bucket_seconds: int | None = None, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` on the previous row of the key.
 
-    Rows are ordered by ``order`` (its first column is the time); the first
-    row of a key gets NULL.
+    Rows are ordered by ``order``; the first row of a key gets NULL.
     """
-    b = bucketed(df, bucket_seconds, order[0])
-    w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    keys = _keys(key)
+    b = segmented(df, keys, order, bucket_seconds)
+    base = b.columns
+    w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     b = b.select(
         "*",
@@ -47,35 +78,37 @@ def with_previous(df: DataFrame, cols: list[str], key: str = "symbol", order: tu
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols],
         *[F.last(c).over(whole).alias(f"_tail_{c}") for c in cols],
     )
-    tails = b.where(F.col("_rn") == 1).select(key, BUCKET, *[f"_tail_{c}" for c in cols])
-    across = Window.partitionBy(key).orderBy(BUCKET)
-    carry = tails.select(key, BUCKET, *[F.lag(f"_tail_{c}").over(across).alias(f"_carry_{c}") for c in cols])
-    out = b.join(carry, [key, BUCKET], "left")
+    tails = b.where(F.col("_rn") == 1).select(*keys, SEGMENT, *[f"_tail_{c}" for c in cols])
+    across = Window.partitionBy(*keys).orderBy(SEGMENT)
+    carry = tails.select(*keys, SEGMENT, *[F.lag(f"_tail_{c}").over(across).alias(f"_carry_{c}") for c in cols])
+    out = b.join(carry, [*keys, SEGMENT], "left")
     first = F.col("_rn") == 1
     return out.select(
-        *df.columns,
+        *base,
         *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in cols],
     )
 
 
-def with_running_count(df: DataFrame, flag: str, name: str, key: str = "symbol",
-                       order: tuple[str, ...] = ORDER, bucket_seconds: int = 60) -> DataFrame:
+def with_running_count(df: DataFrame, flag: str, name: str, key: str | list[str] = "symbol",
+                       order: tuple[str, ...] = ORDER, bucket_seconds: int | None = None) -> DataFrame:
     """Add ``name``: how many rows of the key up to this one have ``flag`` true."""
-    b = bucketed(df, bucket_seconds, order[0])
+    keys = _keys(key)
+    b = segmented(df, keys, order, bucket_seconds)
+    base = b.columns
     one = F.col(flag).cast("long")
-    w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys, SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("_local", F.sum(one).over(w))
-    totals = b.groupBy(key, BUCKET).agg(F.sum(one).alias("_total"))
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    return b.join(offsets, [key, BUCKET]).select(*df.columns, (F.col("_before") + F.col("_local")).alias(name))
+    totals = b.groupBy(*keys, SEGMENT).agg(F.sum(one).alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, SEGMENT, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return b.join(offsets, [*keys, SEGMENT]).select(*base, (F.col("_before") + F.col("_local")).alias(name))
 
 
 def priced(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("price").isNotNull())
 
 
-def tick_returns(ticks: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def tick_returns(ticks: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Each priced tick with the previous priced tick of its symbol.
 
     ``return_pct`` is ``(price - prev_price) / prev_price * 100`` (NULL for the
@@ -91,7 +124,7 @@ def tick_returns(ticks: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
 
 
-def feed_gaps(ticks: DataFrame, threshold_seconds: float = 300.0, bucket_seconds: int = 60) -> DataFrame:
+def feed_gaps(ticks: DataFrame, threshold_seconds: float = 300.0, bucket_seconds: int | None = None) -> DataFrame:
     """Stale-feed alerts: consecutive ticks of a symbol further apart than the threshold."""
     t = ticks.select("partition", "offset", "symbol", "event_time")
     t = with_previous(t, ["event_time"], bucket_seconds=bucket_seconds)
@@ -104,7 +137,7 @@ def feed_gaps(ticks: DataFrame, threshold_seconds: float = 300.0, bucket_seconds
     )
 
 
-def frozen_prices(ticks: DataFrame, min_ticks: int = 10, bucket_seconds: int = 60) -> DataFrame:
+def frozen_prices(ticks: DataFrame, min_ticks: int = 10, bucket_seconds: int | None = None) -> DataFrame:
     """Runs of at least ``min_ticks`` consecutive priced ticks with one price."""
     t = priced(ticks).select("partition", "offset", "symbol", "event_time", "price")
     t = with_previous(t, ["price"], bucket_seconds=bucket_seconds)
@@ -119,7 +152,7 @@ def frozen_prices(ticks: DataFrame, min_ticks: int = 10, bucket_seconds: int = 6
     return runs.where(F.col("ticks") >= min_ticks).select("symbol", "run_start", "run_end", "ticks", "price")
 
 
-def session_windows(ticks: DataFrame, gap_seconds: float = 300.0, bucket_seconds: int = 60) -> DataFrame:
+def session_windows(ticks: DataFrame, gap_seconds: float = 300.0, bucket_seconds: int | None = None) -> DataFrame:
     """Activity sessions: runs of a symbol's ticks with no gap above ``gap_seconds``."""
     t = ticks.select("partition", "offset", "symbol", "event_time", "price")
     t = with_previous(t, ["event_time"], bucket_seconds=bucket_seconds)
@@ -140,16 +173,17 @@ def session_windows(ticks: DataFrame, gap_seconds: float = 300.0, bucket_seconds
     )
 
 
-def realized_volatility(ticks: DataFrame, size_seconds: int = 300) -> DataFrame:
+def realized_volatility(ticks: DataFrame, size_seconds: int = 300, bucket_seconds: int | None = None) -> DataFrame:
     """Realized volatility per symbol and tumbling window from log returns.
 
     Returns are ``ln(p2 / p1)`` between consecutive ticks (price above 0) of a
-    symbol inside the same window, so the window itself bounds each group.
+    symbol inside the same window; the predecessor comes from the segmented
+    scan keyed by (symbol, window), so a hot window is split too.
     """
-    t = ticks.where(F.col("price") > 0).withColumn("window_start", floor_time(F.col("event_time"), size_seconds))
-    w = Window.partitionBy("symbol", "window_start").orderBy(*ORDER)
-    r = F.log(F.col("price") / F.lag("price").over(w))
-    t = t.select("symbol", "window_start", r.alias("_r"))
+    t = ticks.where(F.col("price") > 0).select("partition", "offset", "symbol", "event_time", "price").withColumn(
+        "window_start", floor_time(F.col("event_time"), size_seconds))
+    t = with_previous(t, ["price"], key=["symbol", "window_start"], bucket_seconds=bucket_seconds)
+    t = t.select("symbol", "window_start", F.log(F.col("price") / F.col("prev_price")).alias("_r"))
     return t.groupBy("window_start", "symbol").agg(
         F.count("_r").alias("n_returns"),
         F.sqrt(F.sum(F.col("_r") * F.col("_r"))).alias("realized_vol"),
@@ -161,14 +195,14 @@ def realized_volatility(ticks: DataFrame, size_seconds: int = 300) -> DataFrame:
     )
 
 
-def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int = 60) -> DataFrame:
+def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int | None = None) -> DataFrame:
     """Exponentially weighted moving average of price, updated tick by tick.
 
     ``ewma = price`` on a symbol's first tick, then
     ``ewma = alpha * price + (1 - alpha) * previous ewma``.
 
     The recurrence is evaluated as a blocked scan. Ticks are cut into blocks:
-    time buckets, split further into runs of at most ``L`` rows so the
+    segments (see the module notes), split further into runs of at most ``L`` rows so the
     closed form ``y_j = a^j * sum_{m<=j} alpha * a^-m * x_m`` (``a = 1 -
     alpha``) cannot overflow. Spark computes every block's zero-start values
     with window sums; one pass over the block summaries (one row per block,
@@ -180,19 +214,20 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int = 60)
     a = 1.0 - alpha
     # Largest block whose weights a^-m stay below ~1e300.
     block_rows = 1 if a == 0 else max(1, min(1 << 20, int(690.0 / -math.log(a))))
-    t = bucketed(priced(ticks).select("partition", "offset", "symbol", "event_time", "price"), bucket_seconds)
-    in_bucket = Window.partitionBy("symbol", BUCKET).orderBy(*ORDER)
-    t = t.withColumn("_k", F.row_number().over(in_bucket) - 1)
+    t = segmented(priced(ticks).select("partition", "offset", "symbol", "event_time", "price"), ["symbol"],
+                  ORDER, bucket_seconds)
+    in_segment = Window.partitionBy("symbol", SEGMENT).orderBy(*ORDER)
+    t = t.withColumn("_k", F.row_number().over(in_segment) - 1)
     t = t.withColumn("_chunk", F.floor(F.col("_k") / block_rows)).withColumn("_j", F.col("_k") % block_rows)
-    in_block = Window.partitionBy("symbol", BUCKET, "_chunk").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("symbol", SEGMENT, "_chunk").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     weight = F.lit(alpha) * F.pow(F.lit(a), -F.col("_j"))
     t = t.withColumn("_local", F.pow(F.lit(a), F.col("_j")) * F.sum(weight * F.col("price")).over(in_block))
-    blocks = t.groupBy("symbol", BUCKET, "_chunk").agg(
+    blocks = t.groupBy("symbol", SEGMENT, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("_local", "_j").alias("_end"),
         F.min_by("price", "_j").alias("_first"),
     )
-    bucket = BUCKET
+    bucket = SEGMENT
 
     # A closure, so executors need only pandas, not this package. Rows come
     # sorted by (symbol, bucket, chunk) within each partition, and one
@@ -215,12 +250,12 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_seconds: int = 60)
                                 "_chunk": pdf["_chunk"].to_numpy(), "_carry": carries})
 
     carry_schema = T.StructType([
-        T.StructField("symbol", T.StringType()), T.StructField(bucket, T.TimestampType()),
+        T.StructField("symbol", T.StringType()), T.StructField(bucket, T.LongType()),
         T.StructField("_chunk", T.LongType()), T.StructField("_carry", T.DoubleType()),
     ])
-    ordered = blocks.repartition("symbol").sortWithinPartitions("symbol", BUCKET, "_chunk")
+    ordered = blocks.repartition("symbol").sortWithinPartitions("symbol", SEGMENT, "_chunk")
     carries = ordered.mapInPandas(carry_in, carry_schema)
-    out = t.join(carries, ["symbol", BUCKET, "_chunk"])
+    out = t.join(carries, ["symbol", SEGMENT, "_chunk"])
     ewma = F.pow(F.lit(a), F.col("_j") + 1) * F.col("_carry") + F.col("_local")
     return out.select(
         "partition", "offset", "symbol", "event_time", "price", ewma.alias("ewma"),

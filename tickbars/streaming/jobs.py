@@ -169,8 +169,18 @@ def start_analytics(messages: DataFrame, root: dict[str, Outputs], available_now
 # --- runs over a landed topic ---------------------------------------------------------
 
 def landed_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed ``tick_messages`` table of ``folder`` read as a stream."""
-    return streams.file_tick_stream(spark, folder, "tick_messages.parquet", max_files_per_trigger)
+    """The landed ``tick_messages`` table of ``folder`` read as a stream.
+
+    A landed table may be a handful of large files, each read by one task, so
+    every micro-batch is round-robined over the cluster's cores before the
+    JSON decoding. (A topic source already reads its partitions in parallel.)
+    """
+    stream = streams.file_tick_stream(spark, folder, "tick_messages.parquet", max_files_per_trigger)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect: leave the source as it is
+        return stream
+    return stream.repartition(cores)
 
 
 def _finish(q: StreamingQuery) -> None:

@@ -148,3 +148,12 @@ def test_stream_dedupe_within_horizon(spark, tmp_path):
     # The retry five minutes later is dropped; B's copy 40 minutes later may come back.
     assert len(a_rows) == 1 and 1 <= len(b_rows) <= 2
     assert a_rows[0]["symbol"] == "A" and a_rows[0]["price"] == 1.0
+
+
+def test_memory_sink_for_debugging(spark, replay, tmp_path):
+    bars = analytics.simple_summary(decode.analytic_ticks(replay), size="1 minute", watermark=None)
+    q = streams.memory_writer(bars, "debug_bars", "complete").option(
+        "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = {r["window_start"].strftime("%H:%M"): r["count"] for r in spark.table("debug_bars").collect()}
+    assert rows["10:00"] == 3 and rows["10:06"] == 1

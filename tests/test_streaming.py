@@ -157,3 +157,18 @@ def test_memory_sink_for_debugging(spark, replay, tmp_path):
     q.awaitTermination()
     rows = {r["window_start"].strftime("%H:%M"): r["count"] for r in spark.table("debug_bars").collect()}
     assert rows["10:00"] == 3 and rows["10:06"] == 1
+
+
+def test_stream_feed_gaps_carry_state_across_batches(spark, tmp_path):
+    batches = [
+        [tick(0, "10:00:00", 1.0), tick(1, "10:02:00", 1.0, symbol="B")],
+        [tick(2, "10:07:00", 1.0)],                       # 7 minutes after A's last tick: a gap
+        [tick(3, "10:01:00", 1.0), tick(4, "10:08:00", 1.0, symbol="B")],  # A late (ignored); B gap of 6 min
+    ]
+    src = str(tmp_path / "src")
+    write_batches(spark, src, batches)
+    out = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    stream = streams.file_tick_stream(spark, src, "batch-*.parquet", max_files_per_trigger=1)
+    jobs.start_feed_gaps(stream, out, available_now=True).awaitTermination()
+    got = {(r["symbol"], r["gap_seconds"]) for r in spark.read.parquet(out.path).collect()}
+    assert got == {("AAA", 420.0), ("B", 360.0)}

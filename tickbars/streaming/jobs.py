@@ -239,6 +239,21 @@ def run_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out.path)
 
 
+def start_feed_gaps(messages: DataFrame, out: Outputs, threshold_seconds: float = 300.0,
+                    available_now: bool = False) -> StreamingQuery:
+    """Stale-feed alerts from the tick stream, appended to a table."""
+    from tickbars.streaming.gaps import stream_feed_gaps
+
+    gaps = stream_feed_gaps(decode.decode_ticks(messages), threshold_seconds)
+    return sinks.start_append_table(gaps, out.path, out.checkpoint, None, "feed_gaps", available_now)
+
+
+def run_stream_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    out = Outputs.fresh(spark, "stream_feed_gaps")
+    _finish(start_feed_gaps(landed_topic(spark, folder), out, available_now=True))
+    return spark.read.parquet(out.path)
+
+
 def run_land_decoded_ticks(spark: SparkSession, folder: str) -> DataFrame:
     out = Outputs.fresh(spark, "land_decoded_ticks")
     _finish(start_landing(landed_topic(spark, folder), out, available_now=True))

@@ -172,3 +172,11 @@ def test_stream_feed_gaps_carry_state_across_batches(spark, tmp_path):
     jobs.start_feed_gaps(stream, out, available_now=True).awaitTermination()
     got = {(r["symbol"], r["gap_seconds"]) for r in spark.read.parquet(out.path).collect()}
     assert got == {("AAA", 420.0), ("B", 360.0)}
+
+
+def test_console_sink_prints_batches(spark, replay, tmp_path, capfd):
+    bars = analytics.simple_summary(decode.analytic_ticks(replay), size="1 minute", watermark=None)
+    q = streams.console_writer(bars, "console_bars", "complete", rows=5).option(
+        "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.exception() is None and q.lastProgress is not None

@@ -28,11 +28,6 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import order_key, percent_change
 
-BAR_COLUMNS = [
-    "window_start", "window_end", "symbol", "open", "high", "low", "close",
-    "mean_price", "price_stddev", "tick_count", "priced_count", "change_pct",
-]
-
 # Panes up to this length keep the decimal order key inside 38 digits:
 # 9 digits of pane-relative microseconds, 19 of offset, 10 of partition.
 _MAX_PANE_US = 10**9 - 1

@@ -12,9 +12,6 @@ from tickbars.sources.schemas import CORRUPT_COLUMN, TICK_COLUMNS, TICK_PAYLOAD_
 _PARSE_SCHEMA = T.StructType(TICK_PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
-# Envelope columns kept next to the tick when ``envelope=True``.
-ENVELOPE_COLUMNS = ["key", "value", "broker_time", "empty", "malformed", "time_fallback"]
-
 
 def _is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object (any value types)."""

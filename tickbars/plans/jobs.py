@@ -301,4 +301,3 @@ def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.symbol_clusters(_ticks(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]

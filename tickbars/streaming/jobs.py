@@ -290,4 +290,3 @@ def run_streaming_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-__all__ = [n for n in dir() if n.startswith(("start_", "run_"))] + ["Outputs", "Pipeline", "serving_current", "landed_topic"]

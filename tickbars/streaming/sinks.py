@@ -32,11 +32,6 @@ def revision_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
-def complete_table_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """``foreachBatch`` function for complete mode: each batch is a whole table version."""
-    return revision_log_writer(path, transform)
-
-
 def start_revision_log(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
                        transform: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None,
                        available_now: bool = False) -> StreamingQuery:

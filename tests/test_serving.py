@@ -75,3 +75,11 @@ def test_backfill_and_reconcile(spark, log):
     assert sorted(map(tuple, serving.backfill(out, fresh).collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
     status = {(r["symbol"], r["window_start"].second): r["status"] for r in serving.reconciliation(view, fresh).collect()}
     assert status[("A", 0)] == "match" and status[("C", 0)] == "only_recomputed" and status[("B", 0)] == "only_stored"
+
+
+def test_compaction_keeps_the_view(log):
+    compact = serving.compact_log(log)
+    assert compact.count() == 4
+    a = serving.current_view(compact, with_revisions=False).collect()
+    b = serving.current_view(log, with_revisions=False).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)

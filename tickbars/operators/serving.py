@@ -55,6 +55,15 @@ def upsert(target: DataFrame, incoming_log: DataFrame) -> DataFrame:
     return current_view(target.select(*cols).unionByName(incoming_log.select(*cols)), with_revisions=False)
 
 
+def compact_log(log: DataFrame) -> DataFrame:
+    """The serving log reduced to the current revision of each bar, with its batch_id.
+
+    Readers of the compacted log see the same current view; older revisions
+    and replayed copies are gone, which bounds the log's growth.
+    """
+    return current_view(log, with_revisions=False)
+
+
 def latest_bars(view: DataFrame, n: int = 50, since=None) -> DataFrame:
     """Newest ``n`` bars: window_start desc, symbol asc (NULL last), window_end desc.
 

@@ -247,6 +247,10 @@ def serving_current_view(spark: SparkSession, folder: str) -> DataFrame:
     return serving.current_view(tables.stock_aggregates(spark, folder))
 
 
+def serving_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.compact_log(tables.stock_aggregates(spark, folder))
+
+
 def serving_upsert(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     log = tables.stock_aggregates(spark, folder)
     if batch_id is None:

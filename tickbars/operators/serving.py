@@ -211,3 +211,9 @@ SELECT r.batch_id, r.rows, d.distinct_rows, r.rows - d.distinct_rows AS duplicat
 FROM r JOIN d USING (batch_id) JOIN f USING (batch_id)
 GROUP BY r.batch_id, r.rows, d.distinct_rows
 """
+
+COMPACT_LOG_SQL = f"""
+SELECT symbol, window_start, window_end, avg_price, max_price, min_price, tick_count, price_stddev,
+       period_open, period_close, period_change_pct, batch_id
+FROM ({CURRENT_VIEW_SQL})
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +39,26 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One message per distinct non-empty (key, value): the smallest offset, then partition.
 
-    Each window group is the copies of one message, so groups stay small.
+    A hash aggregate per (key, value) keeps the smallest ``offset * 10^10 +
+    partition`` (exact in decimal(38,0)) and that delivery's broker time, so
+    even a payload retried millions of times is combined map-side instead of
+    landing in one task. Copies share key and value, so the kept message is
+    rebuilt from the group.
     """
-    w = Window.partitionBy("key", "value").orderBy("offset", "partition")
-    return _non_empty(messages).withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    dec = "decimal(38,0)"
+    packed = F.col("offset").cast(dec) * F.lit(Decimal(10**10)) + F.col("partition").cast(dec)
+    firsts = _non_empty(messages).groupBy("key", "value").agg(
+        F.min(packed).alias("_first"),
+        F.min_by("timestamp", packed).alias("timestamp"),
+        F.min_by("topic", packed).alias("topic"),
+        F.min_by("timestampType", packed).alias("timestampType"),
+    )
+    return firsts.select(
+        "key", "value", "topic",
+        (F.col("_first") % F.lit(Decimal(10**10))).cast("int").alias("partition"),
+        F.floor(F.col("_first") / F.lit(Decimal(10**10))).cast("long").alias("offset"),
+        "timestamp", "timestampType",
+    )
 
 
 def dedupe_ticks(messages: DataFrame) -> DataFrame:
@@ -65,9 +83,12 @@ def feed_health(messages: DataFrame, late_seconds: float = 60.0) -> DataFrame:
     from the decoded message.
     """
     t = decode_ticks(messages, envelope=True)
-    copies = Window.partitionBy("key", "value")
-    repeat = F.col("offset") > F.min("offset").over(copies)
-    t = t.withColumn("_repeat", repeat)
+    # Smallest offset per (key, value) by a hash aggregate, joined back; a huge
+    # group of copies is combined map-side and its join is split by AQE.
+    first = messages.groupBy("key", "value").agg(F.min("offset").alias("_first")).select(
+        F.col("key").alias("_k"), F.col("value").alias("_v"), "_first")
+    same = F.col("key").eqNullSafe(F.col("_k")) & F.col("value").eqNullSafe(F.col("_v"))
+    t = t.join(first, same, "left").withColumn("_repeat", F.col("offset") > F.col("_first"))
     sym = F.col("symbol")
     return t.groupBy(floor_time(F.col("broker_time"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),

@@ -33,17 +33,23 @@ def serving_rows(metrics: DataFrame) -> DataFrame:
 def current_view(log: DataFrame, with_revisions: bool = True) -> DataFrame:
     """Latest revision (highest batch_id) of each bar; a NULL symbol is a key of its own.
 
-    Each window group holds the revisions of one bar, a handful at most.
+    The latest batch per bar is a hash aggregate joined back (null-safe), and
+    replayed copies of the winning revision collapse in a second hash
+    aggregate, so a bar logged many times is combined map-side.
     """
-    w = Window.partitionBy(*SERVING_KEY)
-    latest = log.withColumn("_latest", F.max("batch_id").over(w))
+    per_bar = [F.max("batch_id").alias("_latest")]
     if with_revisions:
-        latest = latest.withColumn("revisions", F.size(F.collect_set("batch_id").over(w)).cast("bigint"))
-    latest = latest.where(F.col("batch_id") == F.col("_latest")).drop("_latest")
-    # Replayed copies of the winning revision are identical; keep one.
-    latest = latest.dropDuplicates(SERVING_KEY)
+        per_bar.append(F.count_distinct("batch_id").alias("revisions"))
+    latest = log.groupBy(*SERVING_KEY).agg(*per_bar).select(
+        *[F.col(c).alias(f"_k_{c}") for c in SERVING_KEY], "_latest", *(["revisions"] if with_revisions else [])
+    )
+    same = F.col("batch_id") == F.col("_latest")
+    for c in SERVING_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    joined = log.join(latest, same)
     cols = SERVING_COLUMNS + ["batch_id"] + (["revisions"] if with_revisions else [])
-    return latest.select(*cols)
+    # Replayed copies of the winning revision are identical; keep one.
+    return joined.select(*cols).dropDuplicates(SERVING_KEY)
 
 
 def upsert(target: DataFrame, incoming_log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,14 +65,18 @@ def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def latest_revisions(log: DataFrame, key: list[str]) -> DataFrame:
-    """Last revision per key: the row of the highest batch_id (NULL keys group together)."""
-    w = Window.partitionBy(*key)
-    return (
-        log.withColumn("_latest", F.max("batch_id").over(w))
-        .where(F.col("batch_id") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(key)
+    """Last revision per key: the row of the highest batch_id (NULL keys group together).
+
+    The highest batch per key is a hash aggregate joined back null-safely, so
+    a key revised in many batches is combined map-side.
+    """
+    latest = log.groupBy(*key).agg(F.max("batch_id").alias("_latest")).select(
+        *[F.col(c).alias(f"_k_{c}") for c in key], "_latest"
     )
+    same = F.col("batch_id") == F.col("_latest")
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    return log.join(latest, same).select(*log.columns).dropDuplicates(key)
 
 
 def latest_version(log: DataFrame) -> DataFrame:

@@ -68,13 +68,34 @@ def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extr
     if watermark and ticks.isStreaming:
         ticks = ticks.withWatermark(time, watermark)
     w = F.window(time, size, slide) if slide and slide != size else F.window(time, size)
-    bars = ticks.groupBy(w.alias("window"), F.col(key)).agg(
-        *bar_aggregates(price, time, tiebreak), *[c.alias(n) for n, c in extras.items()]
-    )
+    if tuple(tiebreak) == ("offset", "partition") and _seconds(size) * 1_000_000 <= _MAX_PANE_US:
+        # Rank ticks inside their window with the decimal key (window-relative
+        # microseconds, offset, partition): a hash-based aggregate, also in
+        # the streaming state store.
+        ticks = ticks.withColumn("window", w)
+        p = F.col(price)
+        rank = F.when(p.isNotNull(), _decimal_rank(F.unix_micros(time) - F.unix_micros(F.col("window.start"))))
+        aggs = [
+            F.min_by(p, rank).alias("open"), F.max(p).alias("high"), F.min(p).alias("low"),
+            F.max_by(p, rank).alias("close"), F.avg(p).alias("mean_price"), F.stddev_samp(p).alias("price_stddev"),
+            F.count(F.lit(1)).alias("tick_count"), F.count(p).alias("priced_count"),
+        ]
+        bars = ticks.groupBy(F.col("window"), F.col(key)).agg(*aggs, *[c.alias(n) for n, c in extras.items()])
+    else:
+        bars = ticks.groupBy(w.alias("window"), F.col(key)).agg(
+            *bar_aggregates(price, time, tiebreak), *[c.alias(n) for n, c in extras.items()]
+        )
     bars = bars.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end")).drop("window")
     return _finish(bars, key)
 
 
+def _decimal_rank(relative_us: Column) -> Column:
+    """Exact order key: relative microseconds, then offset, then partition, in decimal(38,0)."""
+    dec = "decimal(38,0)"
+    return (relative_us.cast(dec) * F.lit(Decimal(10**29))
+            + F.col("offset").cast(dec) * F.lit(Decimal(10**10)) + F.col("partition").cast(dec))
+
+
 def pane_summaries(ticks: DataFrame, pane_s: int, key: str | list[str] = "symbol", time: str = "event_time",
                    price: str = "price", extra_means: dict[str, Column] | None = None) -> DataFrame:
     """One row per (key, pane): the mergeable state of a bar over that pane.
@@ -90,10 +111,7 @@ def pane_summaries(ticks: DataFrame, pane_s: int, key: str | list[str] = "symbol
     us = F.unix_micros(time)
     start_us = us - F.pmod(us, F.lit(pane_us))
     p = F.col(price)
-    dec = "decimal(38,0)"
-    rank = ((us - start_us).cast(dec) * F.lit(Decimal(10**29))
-            + F.col("offset").cast(dec) * F.lit(Decimal(10**10)) + F.col("partition").cast(dec))
-    rank = F.when(p.isNotNull(), rank)
+    rank = F.when(p.isNotNull(), _decimal_rank(us - start_us))
     aggs = [
         F.count(F.lit(1)).alias("_n"),
         F.count(p).alias("_np"),

@@ -64,3 +64,9 @@ def test_spike_forecast_scores_only_later_minutes(spark):
     first_scored = min(r["window_start"] for r in rows)
     assert first_scored.hour * 60 + first_scored.minute >= 10 * 60 + 30  # the first 70 % trained the model
     assert not math.isnan(out.agg(F.avg("spike_probability")).first()[0])
+
+
+def test_symbol_clusters_with_one_symbol(spark):
+    ticks = synthetic(spark, ["ONLY"], 10, lambda s, m: 0.01)
+    rows = models.symbol_clusters(ticks, k=4).collect()
+    assert [(r["symbol"], r["cluster"]) for r in rows] == [("ONLY", 0)]

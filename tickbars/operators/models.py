@@ -118,6 +118,10 @@ def symbol_clusters(ticks: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of symbols by their return and volatility profile."""
     prof = symbol_profiles(ticks)
     inputs = ["mean_abs_change", "change_dispersion", "mean_rel_spread", "mean_log_ticks"]
+    # One row per symbol, so the count is small; k-means needs 2 <= k <= rows.
+    k = min(k, prof.count())
+    if k < 2:
+        return prof.select("symbol", F.lit(0).alias("cluster"), *inputs, "minutes")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -70,3 +70,9 @@ def test_symbol_clusters_with_one_symbol(spark):
     ticks = synthetic(spark, ["ONLY"], 10, lambda s, m: 0.01)
     rows = models.symbol_clusters(ticks, k=4).collect()
     assert [(r["symbol"], r["cluster"]) for r in rows] == [("ONLY", 0)]
+
+
+def test_forecasts_with_too_little_history(spark):
+    ticks = synthetic(spark, ["A"], 2, lambda s, m: 0.01)
+    assert models.spike_forecast(ticks).count() == 0
+    assert models.volatility_forecast(ticks).count() == 0

@@ -57,6 +57,11 @@ def spike_forecast(ticks: DataFrame, threshold: float = 2.0, train_share: float
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
+    if not train.take(1) or not test.take(1):  # too little history to train or to score
+        return data.select(
+            "symbol", "window_start", F.col("label").cast("int").alias("label"),
+            F.lit(None).cast("double").alias("spike_probability"), F.lit(None).cast("int").alias("predicted_spike"),
+        ).where(F.lit(False))
     model = pipe.fit(train)
     scored = model.transform(test)
     from pyspark.ml.functions import vector_to_array
@@ -95,6 +100,11 @@ def volatility_forecast(ticks: DataFrame, train_share: float = 0.7) -> DataFrame
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.001),
     ])
+    if not train.take(1) or not test.take(1):  # too little history to fit or to score
+        return data.select(
+            "symbol", "window_start", F.col("label").alias("next_volatility"),
+            F.lit(None).cast("double").alias("forecast_volatility"),
+        ).where(F.lit(False))
     scored = pipe.fit(train).transform(test)
     return scored.select(
         "symbol", "window_start", F.col("label").alias("next_volatility"),

@@ -180,3 +180,28 @@ def test_console_sink_prints_batches(spark, replay, tmp_path, capfd):
         "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert q.exception() is None and q.lastProgress is not None
+
+
+def test_reports_from_landed_ticks_equal_raw(spark, data_dir, tmp_path):
+    from tickbars.operators import analytics, decode
+    from tickbars.plans import landed
+    from tickbars.sources import tables
+
+    folder = data_dir + "/sf0.001"
+    out = jobs.Outputs(str(tmp_path / "landed"), str(tmp_path / "ck"))
+    jobs.start_landing(jobs.landed_topic(spark, folder), out, available_now=True).awaitTermination()
+    from_landed = landed.minute_bars(spark, out.path)
+    from_raw = analytics.minute_bars(decode.analytic_ticks(tables.tick_messages(spark, folder)))
+    key = ("symbol", "window_start")
+    a = {tuple(r[k] for k in key): r for r in from_landed.collect()}
+    b = {tuple(r[k] for k in key): r for r in from_raw.collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        for c, v in r.asDict().items():
+            w = b[k][c]
+            if isinstance(v, float) and w is not None:
+                assert abs(v - w) <= 1e-9 * max(1.0, abs(w))  # summation order may differ
+            else:
+                assert v == w
+    plan = landed.landed_ticks(spark, out.path, "2020-01-01")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "value" not in plan.split("ReadSchema")[-1].split("\n")[0]

@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediates.
 
-    It is the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory). Jobs that cut lineage or keep streaming state
-    need it, so a missing setting is an error rather than a local default.
+    It is the cluster's ``spark.checkpoint.dir``, or the SparkContext's
+    checkpoint directory. Where neither is set, it lies in the warehouse, which
+    all executors reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -20,11 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect has no SparkContext
             root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -11,10 +11,11 @@ is out of reach, so only suffixes that can share a repeat are compared:
    anchor lies inside the anchor's surroundings.
 2. Anchors meet by the hash of their piece. Where whole surroundings are
    equal, all of them repeat; one of each kind stays for comparison.
-3. The different surroundings of a piece are compared by sorting suffixes
-   that start at or left of the anchor, deep-shallow: multikey quicksort up to
-   a few bytes, then a blind trie for each group with a longer common prefix.
-   The longest common prefix with a neighbour tells how far a repeat reaches.
+3. The different surroundings of a piece are compared by sorting their
+   suffixes deep-shallow: multikey quicksort up to a few bytes, then a blind
+   trie for each group with a longer common prefix. Suffixes that start left of
+   the anchor follow from that order. The longest common prefix with a
+   neighbour tells how far a repeat reaches.
 
 Spans found are joined back to the texts, merged and cut out.
 """
@@ -156,42 +157,45 @@ def sort_suffixes(strings: list[bytes], members: list[int], depth: int = 0) -> l
     return out
 
 
-def covered(texts: list[bytes], before: list[int], width: int) -> list[tuple[int, int]]:
-    """How many bytes left and right of its anchor each text repeats from another one; (0, 0) if none.
+def covered(groups: list[list[bytes]], before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes left and right of its anchor each text repeats from another of its group; 0 and 0 if none.
 
-    ``texts`` are surroundings of the same piece, ``before`` the bytes ahead
-    of it. ``reach`` sorts the suffixes that start a given number of bytes
-    left of the anchor. The further left they start, the less far right
-    matches reach, so starts between two with known reach need sorting only
-    where the reach changes and a match of ``width`` bytes is possible.
+    A group holds the different surroundings of one piece; ``before`` counts
+    the bytes ahead of the anchor of each text, group after group. The suffixes
+    from the anchors on are sorted deep-shallow. Those that start one byte
+    further left are then in order by that byte, and by the order so far on
+    ties; their common prefixes are one byte longer than the shortest between
+    them before. So each step to the left takes one pass over all groups.
     """
-    n, known = len(texts), {}
-    left, right = [0] * n, [0] * n
-
-    def reach(start: int) -> list[int]:
-        if start not in known:
-            members = [i for i in range(n) if before[i] >= start]
-            found = [-1] * n
-            if len(members) > 1:
-                suffixes = {i: texts[i][before[i] - start :] for i in members}
-                order = sort_suffixes(suffixes, members)
-                for (a, _), (b, common) in zip(order, order[1:], strict=False):
-                    found[a], found[b] = max(found[a], common - start), max(found[b], common - start)
-            for i, r in enumerate(found):
-                if r >= width - start:
-                    left[i], right[i] = max(left[i], start), max(right[i], r)
-            known[start] = found
-        return known[start]
-
-    gaps = [(0, width - PIECE)]
-    while gaps:
-        low, high = gaps.pop()
-        near, far = reach(low), reach(high)
-        if high - low > 1 and any(a > b and a > width - high and b < width - low - 1
-                                  for a, b in zip(near, far, strict=True)):
-            middle = (low + high) // 2
-            gaps += [(low, middle), (middle, high)]
-    return list(zip(left, right, strict=True))
+    texts = [t for group in groups for t in group]
+    order, common, first = [], [], 0
+    for group in groups:
+        suffixes = [t[before[first + i] :] for i, t in enumerate(group)]
+        found = sort_suffixes(suffixes, list(range(len(group))))
+        order += [first + m for m, _ in found]
+        common += [0, *(c for _, c in found[1:])]
+        first += len(group)
+    order, common = np.array(order), np.array(common, np.int32)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    anchor = np.cumsum([0, *map(len, texts[:-1])]) + before
+    left, right = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    for start in range(width - PIECE + 1):
+        longest = np.maximum(common, np.append(common[1:], 0))
+        hit = longest >= width
+        members = order[hit]
+        left[members], right[members] = start, np.maximum(right[members], longest[hit] - start)
+        place = np.flatnonzero(before[order] > start)
+        if not len(place):
+            break
+        byte = data[anchor[order[place]] - start - 1]
+        by_byte = np.argsort(byte, kind="stable")
+        place, byte = place[by_byte], byte[by_byte]
+        between = np.stack([place[:-1] + 1, place[1:] + 1], axis=1).ravel()
+        least = np.minimum.reduceat(np.append(common, 0), between)[::2] if len(between) else common[:0]
+        common = np.zeros(len(place), np.int32)
+        common[1:] = np.where(byte[1:] == byte[:-1], least + 1, 0)
+        order = order[place]
+    return left, right
 
 
 def repeated_spans(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -221,36 +225,40 @@ def repeated_spans(docs: DataFrame, key: str, text: str, width: int) -> DataFram
         F.expr("substring(CAST(text AS BINARY), at - before + 1, before + after)").alias("around"))
 
     def compare(batches):
-        for group in _groups(batches):
-            ids, at, before, texts = (group[c] for c in ("id", "at", "before", "around"))
-            spans = covered(texts, before, width)
-            found = [(i, p - left, p + right) for i, p, (left, right) in zip(ids, at, spans, strict=True) if right]
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                    ["id", "start", "end"])
+        for groups in _groups(batches):
+            ids, at, before = (np.concatenate([g[c] for g in groups]) for c in ("id", "at", "before"))
+            left, right = covered([g["around"] for g in groups], before, width)
+            hit = right > 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[hit]), *(pa.array(x[hit].astype(np.int32)) for x in (at - left, at + right))], ["id", "start", "end"])
 
     parts = rest.repartition("key").sortWithinPartitions("key")
     return whole.unionByName(parts.mapInArrow(compare, "id long, start int, end int"))
 
 
-def _groups(batches):
-    """Columns as lists for each run of rows with the same key, over the bounds of batches."""
-    held: dict[str, list] = {}
+def _groups(batches, rows: int = 20_000):
+    """Lists of whole groups of rows with the same key, of about ``rows`` rows together."""
+    held, ready, size = None, [], 0
     for batch in batches:
-        rows = batch.to_pydict()
-        keys = np.asarray(batch["key"])
+        columns, keys = batch.to_pydict(), np.asarray(batch["key"])
         cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else []
         for start, end in zip(cuts, cuts[1:], strict=False):
-            part = {c: v[start:end] for c, v in rows.items()}
+            part = {c: v[start:end] for c, v in columns.items()}
             if held and held["key"][0] == part["key"][0]:
-                held = {c: held[c] + part[c] for c in part}
+                for c, v in part.items():
+                    held[c] += v
                 continue
             if held and len(held["key"]) > 1:
-                yield held
+                ready.append(held)
+                size += len(held["key"])
+            if size >= rows:
+                yield ready
+                ready, size = [], 0
             held = part
     if held and len(held["key"]) > 1:
-        yield held
+        ready.append(held)
+    if ready:
+        yield ready
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 WORDS = 5
-_EMPTY = "----"
 
 
 def _uniform(term: str, salt: int) -> Column:
@@ -47,13 +46,13 @@ def sample_rank(term: str, weight: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` (a string of ``SAMPLES`` groups of four hex digits) of each text.
+    """``keys`` and ``fingerprint`` of each text: for each draw, its number and sample in hex.
 
-    Equal texts have equal fingerprints. Words are what white space separates,
-    in lower case; a text of fewer than five is one term. A null text
+    Equal texts have equal fingerprints. Words are what white space separates;
+    a text of fewer than five is one term. A null text
     counts as empty. If ``texts`` is partitioned by some of ``keys``, nothing is shuffled.
     """
-    words = F.split(F.lower(F.coalesce(texts[text], F.lit(""))), r"\s+")
+    words = F.split(F.coalesce(texts[text], F.lit("")), r"\s+")
     split = texts.select(*keys, words.alias("_words"))
     shifted = [F.slice("_words", k + 1, F.greatest(F.size("_words") - (WORDS - 1), F.lit(1))) for k in range(WORDS)]
     runs = split.select(*keys, F.explode(F.arrays_zip(*(s.alias(f"w{k}") for k, s in enumerate(shifted)))).alias("_run"))
@@ -62,18 +61,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
                         sum((F.coalesce(F.length(w), F.lit(0)) for w in run), F.lit(1)).cast("double").alias("_weight"))
     draw = F.shiftrightunsigned(F.xxhash64("_term", F.lit(0)), 32) % SAMPLES
     least = terms.groupBy(*keys, draw.cast("int").alias("_draw")).agg(F.min(sample_rank("_term", F.col("_weight"))).alias("_least"))
-    code = F.lpad(F.lower(F.hex(F.col("_least").bitwiseAND(F.lit(0xFFFF)))), 4, "0")
-    drawn = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_draw", code.alias("_code")))).alias("_codes"))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)),
-                         lambda k: F.coalesce(F.try_element_at("_codes", k), F.lit(_EMPTY)))
-    return drawn.select(*keys, F.array_join(filled, "").alias("fingerprint"))
+    code = F.col("_draw") * 65536 + F.col("_least").bitwiseAND(F.lit(0xFFFF))
+    drawn = least.groupBy(*keys).agg(F.sort_array(F.collect_list(code)).alias("_codes"))
+    return drawn.select(*keys, F.array_join(F.transform("_codes", lambda c: F.lpad(F.hex(c), 6, "0")), " ").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated similarity (0 to 1) of two texts: the share of draws, of those not empty in both, that agree."""
-    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
-    codes = F.transform(places, lambda k: F.struct(F.substring(a, k * 4 + 1, F.lit(4)).alias("a"),
-                                                   F.substring(b, k * 4 + 1, F.lit(4)).alias("b")))
-    drawn = F.filter(codes, lambda c: (c["a"] != _EMPTY) | (c["b"] != _EMPTY))
-    same = F.filter(drawn, lambda c: c["a"] == c["b"])
-    return F.size(same) / F.size(drawn)
+    a, b = F.split(a, " "), F.split(b, " ")
+    draws = F.array_distinct(F.transform(F.concat(a, b), lambda code: F.substring(code, 1, 2)))
+    return F.size(F.array_intersect(a, b)) / F.size(draws)

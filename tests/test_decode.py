@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import message, messages_df, ts, wall
@@ -104,3 +106,21 @@ def test_encode_round_trip(spark):
         assert again[k]["event_time"] == orig[k]["event_time"]
         assert again[k]["price"] == orig[k]["price"] and again[k]["symbol"] == orig[k]["symbol"]
     assert not math.isnan(again[0]["price"])
+
+
+@pytest.mark.parametrize("value, expected", [
+    ('{"symbol": 123, "price": 1.0}', (None, 1.0, True, "bad_field")),
+    ('{"symbol": "A", "price": 1.0, "source": {"x": 1}}', ("A", 1.0, True, "bad_field")),
+    ('{"symbol": "A", "meta": {"symbol": 1}, "price": 1.0}', ("A", 1.0, False, None)),
+    ('{"symbol": "A", "current_price": "NaN", "price": 2.0}', ("A", 2.0, True, "bad_field")),
+    ('{"symbol": "A", "current_price": NaN, "price": 2.0}', ("A", None, False, None)),
+    ("   ", (None, None, True, "malformed")),
+    ('{"symbol": "A", "price": 1.0} junk', (None, None, True, "malformed")),
+    ("{'symbol': 'A', 'price': 1.0}", (None, None, True, "malformed")),
+])
+def test_json_types_are_strict(spark, value, expected):
+    """Made-up faulty messages."""
+    messages = messages_df(spark, [message(0, value)])
+    row = decode_ticks(messages).first()
+    reasons = [r.reason for r in corrupt_messages(messages).collect()]
+    assert (row.symbol, row.price, row.corrupt, reasons[0] if reasons else None) == expected

@@ -205,3 +205,59 @@ def test_reports_from_landed_ticks_equal_raw(spark, data_dir, tmp_path):
                 assert v == w
     plan = landed.landed_ticks(spark, out.path, "2020-01-01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "value" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def result(df):
+    return sorted(map(str, (tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())))
+
+
+def test_landed_topic_of_several_files(spark, data_dir, tmp_path):
+    """A table written as a folder of part files gives the same result as one file, in one batch or in several."""
+    from tickbars.sources import tables
+
+    messages = tables.tick_messages(spark, data_dir + "/sf0.001")
+    messages.repartition(4).write.parquet(str(tmp_path / "many" / "tick_messages.parquet"))
+    for run in (jobs.run_simple_aggregation, jobs.run_stream_dedupe, jobs.run_land_decoded_ticks, jobs.run_stream_feed_gaps):
+        one, many = run(spark, data_dir + "/sf0.001"), run(spark, str(tmp_path / "many"))
+        if run is jobs.run_stream_dedupe:  # which of two copies stays is open, and their broker times differ
+            one, many = one.select("key_text", "raw"), many.select("key_text", "raw")
+        assert one.count() > 0 and result(one) == result(many)
+
+    out = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    q = jobs.start_landing(jobs.landed_topic(spark, str(tmp_path / "many"), batch_bytes=1), out, available_now=True)
+    q.awaitTermination()
+    assert len(os.listdir(f"{out.checkpoint}/commits")) >= 4
+    assert spark.read.parquet(out.path).count() == messages.count()
+
+
+def test_dedupe_keeps_late_first_copies(spark, tmp_path):
+    """Four different quotes in four batches; the last one was sent long before the others."""
+    times = ["10:00:00", "11:00:00", "12:00:00", "09:00:00"]
+    batches = [[message(i, {"symbol": "A", "price": float(i)}, key="A", broker=f"2024-01-01T{t}")] for i, t in enumerate(times)]
+    write_batches(spark, str(tmp_path / "src"), batches)
+    out = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    stream = streams.file_tick_stream(spark, str(tmp_path / "src"), "batch-*.parquet", max_files_per_trigger=1)
+    jobs.start_dedupe(stream, out, available_now=True).awaitTermination()
+    assert sorted(r.price for r in jobs.deduped(spark, out.path).collect()) == [0.0, 1.0, 2.0, 3.0]
+
+
+def test_new_checkpoint_on_old_output_is_refused(spark, replay, tmp_path):
+    old = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    jobs.start_serving(replay, old, available_now=True).awaitTermination()
+    before = result(jobs.serving_current(spark, old.path))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.start_serving(replay, jobs.Outputs(old.path, str(tmp_path / "new")), available_now=True)
+    jobs.start_serving(replay, old, available_now=True).awaitTermination()
+    assert before and result(jobs.serving_current(spark, old.path)) == before
+
+
+def test_pipeline_ignores_failures_of_other_queries(spark, replay, tmp_path):
+    def boom(df, batch_id):
+        raise ValueError("sink down")  # a made-up sink failure for the test
+
+    other = replay.writeStream.foreachBatch(boom).option("checkpointLocation", str(tmp_path / "bad")).start()
+    with pytest.raises(Exception):
+        other.awaitTermination()
+    own = replay.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ok")).trigger(availableNow=True).start()
+    jobs.Pipeline(spark, {"own": own}).await_all()
+    assert own.exception() is None

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import clean_price, parse_quote_time
+from tickbars.functions.json_text import JSON_OPTIONS, holds_no_text, looks_like_object, strict_numbers
 from tickbars.sources.schemas import CORRUPT_COLUMN, TICK_COLUMNS, TICK_PAYLOAD_SCHEMA
 
 _PARSE_SCHEMA = T.StructType(TICK_PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_NUMBERS = [f.name for f in TICK_PAYLOAD_SCHEMA if isinstance(f.dataType, T.DoubleType)]
+_TEXTS = [f.name for f in TICK_PAYLOAD_SCHEMA if isinstance(f.dataType, T.StringType)]
 
 
 def _is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object (any value types)."""
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"}).isNotNull()
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull() & looks_like_object(text)
 
 
 def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
@@ -37,6 +40,7 @@ def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
     quarantine and feed-health reports.
     """
     text = F.col("value").cast("string")
+    body = F.when(looks_like_object(text), strict_numbers(text, _NUMBERS))
     d = F.col("_d")
     parsed = messages.select(
         "partition",
@@ -47,15 +51,21 @@ def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
         # A one-element explode keeps the parse in its own operator: without
         # it the optimizer inlines from_json into every pushed-down filter
         # and the payload is parsed once per reference.
-        F.explode(F.array(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_d"),
-    )
-    quote_time = parse_quote_time(d["timestamp"])
-    corrupt = F.coalesce(d[CORRUPT_COLUMN].isNotNull(), F.lit(False))
+        F.explode(F.array(F.struct(
+            F.from_json(body, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("fields"),
+            (body.isNull() & (F.length("value") > 0)).alias("no_object"),
+            F.coalesce(holds_no_text(text, _TEXTS), F.lit(False)).alias("no_text"),
+        ))).alias("_p"),
+    ).withColumn("_d", F.col("_p.fields"))
+    # The parser turns any value of a text field into text.
+    string = lambda name: F.when(~(F.col("_p.no_text") & holds_no_text(text, [name])), d[name])
+    quote_time = parse_quote_time(string("timestamp"))
+    corrupt = F.coalesce(d[CORRUPT_COLUMN].isNotNull(), F.lit(False)) | F.coalesce(F.col("_p.no_object"), F.lit(False)) | F.col("_p.no_text")
     empty = F.col("value").isNull() | (F.length("value") == 0)
     cols = [
         F.col("partition"),
         F.col("offset"),
-        d["symbol"].alias("symbol"),
+        string("symbol").alias("symbol"),
         clean_price(F.coalesce(d["current_price"], d["price"])).alias("price"),
         d["change"].alias("change"),
         d["percent_change"].alias("percent_change"),
@@ -63,7 +73,7 @@ def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
         d["low"].alias("low"),
         d["open"].alias("open"),
         d["previous_close"].alias("previous_close"),
-        d["source"].alias("source"),
+        string("source").alias("source"),
         F.coalesce(quote_time, F.col("broker_time")).alias("event_time"),
         corrupt.alias("corrupt"),
     ]

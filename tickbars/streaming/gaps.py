@@ -1,59 +1,37 @@
-"""Streaming stale-feed alerts: a custom stateful operator per symbol.
+"""Streaming stale-feed alerts from a small table of last quote times.
 
-State per symbol is the latest quote time seen. Each micro-batch sorts a
-symbol's new ticks by (time, offset, partition) and emits a gap whenever a
-tick comes more than the threshold after the previous one. A tick older than
-the state (delivered late) cannot reopen a gap that was already passed and
-is ignored. With data in time order the alerts equal the batch feed_gaps.
+After each micro-batch the latest quote time of every symbol is stored, one
+row a symbol. The next batch compares each of its ticks with the one before
+it, and each symbol's first tick with the stored time. A tick older than the
+stored time (delivered late) cannot reopen a gap that was already passed and is
+ignored. With data in time order the alerts equal the batch feed_gaps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-GAP_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("_start_us", T.LongType()),
-    T.StructField("_end_us", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("last_us", T.LongType())])
-
-
-def stream_feed_gaps(ticks: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:
-    """Gaps longer than ``threshold_seconds`` between consecutive ticks of a symbol."""
-    limit = int(threshold_seconds * 1_000_000)
-
-    def detect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_us", "offset", "partition"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        starts, ends = [], []
-        for us in pdf["_us"].to_numpy():
-            us = int(us)
-            if last is not None and us > last:
-                if us - last > limit:
-                    starts.append(last)
-                    ends.append(us)
-                last = us
-            elif last is None:
-                last = us
-        state.update((last,))
-        yield pd.DataFrame({"symbol": [key[0]] * len(starts), "_start_us": starts, "_end_us": ends})
-
-    t = ticks.where(F.col("symbol").isNotNull()).select(
-        "symbol", "offset", "partition", F.unix_micros("event_time").alias("_us")
-    )
-    gaps = t.groupBy("symbol").applyInPandasWithState(
-        detect, GAP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return gaps.select(
-        "symbol",
-        F.timestamp_micros("_start_us").alias("gap_start"),
-        F.timestamp_micros("_end_us").alias("gap_end"),
-        ((F.col("_end_us") - F.col("_start_us")) / F.lit(1_000_000.0)).alias("gap_seconds"),
-    )
+
+
+def gap_writer(path: str, threshold_seconds: float = 300.0) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that logs the gaps each batch of ticks ends, under its batch_id."""
+    last_path = f"{path.rstrip('/')}-last"
+
+    def write(ticks: DataFrame, batch_id: int) -> None:
+        spark = ticks.sparkSession
+        times = ticks.where(F.col("symbol").isNotNull()).select("symbol", F.col("event_time").alias("gap_end")).distinct()
+        # Two tables take turns: a retried batch finds what the batch before it stored.
+        last = (spark.read.parquet(f"{last_path}/turn={(batch_id - 1) % 2}") if batch_id
+                else spark.createDataFrame([], "symbol string, last timestamp"))
+        new = times.join(last, "symbol", "left").where("last IS NULL OR gap_end > last")
+        before = F.lag("gap_end").over(Window.partitionBy("symbol").orderBy("gap_end"))
+        seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
+        gaps = (new.withColumn("gap_start", F.coalesce(before, "last")).withColumn("gap_seconds", seconds)
+                .where(F.col("gap_seconds") > threshold_seconds))
+        gaps.select("symbol", "gap_start", "gap_end", "gap_seconds").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        latest = last.unionByName(times.withColumnRenamed("gap_end", "last")).groupBy("symbol").agg(F.max("last").alias("last"))
+        latest.write.mode("overwrite").parquet(f"{last_path}/turn={batch_id % 2}")
+
+    return write

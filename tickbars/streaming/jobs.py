@@ -25,6 +25,7 @@ from tickbars.functions import normalized_symbol
 from tickbars.sources import streams, tables
 from tickbars.sources.schemas import SERVING_COLUMNS, TICK_COLUMNS
 from tickbars.streaming import sinks
+from tickbars.streaming.gaps import gap_writer
 
 
 @dataclass
@@ -82,9 +83,8 @@ def start_movers_complete(messages: DataFrame, out: Outputs, available_now: bool
         df.write.mode("overwrite").parquet(staging)
         return df.sparkSession.read.parquet(staging)
 
-    return sinks.start_revision_log(bars, out.path, out.checkpoint, "complete",
-                                    lambda b: global_position(b, mover_order(), materialize=staged),
-                                    "top_movers", available_now)
+    ranked = sinks.version_writer(out.path, lambda b: global_position(b, mover_order(), materialize=staged))
+    return sinks.start_batches(bars, out.checkpoint, ranked, "complete", "top_movers", available_now)
 
 
 def start_spikes_append(messages: DataFrame, out: Outputs, lateness: str = "1 minute",
@@ -107,16 +107,21 @@ def start_dedupe(messages: DataFrame, out: Outputs, horizon: str = "10 minutes",
                  available_now: bool = False) -> StreamingQuery:
     """Drop retried deliveries (same key and value bytes) within ``horizon`` of broker time.
 
-    State per message is kept only until the watermark passes its first copy
-    plus the horizon.
+    A message that arrives late but was never seen is kept. Digests of the
+    messages of the last ``horizon`` are read for each batch.
     """
     m = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    m = m.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["key", "value"])
     t = decode.decode_ticks(m, envelope=True).select(
+        F.sha2(F.to_json(F.struct("key", "value")), 256).alias("digest"), "broker_time",
         F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("raw"),
         "symbol", "event_time", "price",
     )
-    return sinks.start_append_table(t, out.path, out.checkpoint, None, "dedupe", available_now)
+    return sinks.start_first_copies(t, out.path, out.checkpoint, "digest", "broker_time", horizon, "dedupe", available_now)
+
+
+def deduped(spark: SparkSession, path: str) -> DataFrame:
+    """The messages kept by :func:`start_dedupe`."""
+    return sinks.read_log(spark, path).select("key_text", "raw", "symbol", "event_time", "price")
 
 
 @dataclass
@@ -128,21 +133,20 @@ class Pipeline:
 
     def await_all(self) -> None:
         """Wait until every query ends; on the first failure stop the rest and raise it."""
-        spark = self.spark
         try:
-            while any(q.isActive for q in self.queries.values()):
-                spark.streams.awaitAnyTermination()
-                spark.streams.resetTerminated()
-                for q in self.queries.values():
-                    if not q.isActive and q.exception() is not None:
-                        raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
-            for q in self.queries.values():
-                if q.exception() is not None:
-                    raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+            while active := [q for q in self.queries.values() if q.isActive]:
+                self._raise_failure()
+                active[0].awaitTermination(1)
+            self._raise_failure()
         except BaseException:
             self.stop()
             raise
 
+    def _raise_failure(self) -> None:
+        for q in self.queries.values():
+            if not q.isActive and q.exception() is not None:
+                raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
@@ -168,19 +172,15 @@ def start_analytics(messages: DataFrame, root: dict[str, Outputs], available_now
 
 # --- runs over a landed topic ---------------------------------------------------------
 
-def landed_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed ``tick_messages`` table of ``folder`` read as a stream.
+def landed_topic(spark: SparkSession, folder: str, batch_bytes: int = 8 << 30) -> DataFrame:
+    """The landed ``tick_messages`` table of ``folder``, one file or many, read as a stream.
 
-    A landed table may be a handful of large files, each read by one task, so
-    every micro-batch is round-robined over the cluster's cores before the
-    JSON decoding. (A topic source already reads its partitions in parallel.)
+    A micro-batch takes files of about ``batch_bytes`` together, so replaying a
+    long history needs no more memory than a live stream.
     """
-    stream = streams.file_tick_stream(spark, folder, "tick_messages.parquet", max_files_per_trigger)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # Spark Connect: leave the source as it is
-        return stream
-    return stream.repartition(cores)
+    # As a pattern, the name matches a single file as well as a folder of part files.
+    path = tables.table_path(folder, "{tick_messages}")
+    return streams.file_tick_stream(spark, path, max_bytes_per_trigger=batch_bytes)
 
 
 def _finish(q: StreamingQuery) -> None:
@@ -236,22 +236,20 @@ def run_stream_watchlist_ticks(spark: SparkSession, folder: str, list_name: str
 def run_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     out = Outputs.fresh(spark, "stream_dedupe")
     _finish(start_dedupe(landed_topic(spark, folder), out, available_now=True))
-    return spark.read.parquet(out.path)
+    return deduped(spark, out.path)
 
 
 def start_feed_gaps(messages: DataFrame, out: Outputs, threshold_seconds: float = 300.0,
                     available_now: bool = False) -> StreamingQuery:
-    """Stale-feed alerts from the tick stream, appended to a table."""
-    from tickbars.streaming.gaps import stream_feed_gaps
-
-    gaps = stream_feed_gaps(decode.decode_ticks(messages), threshold_seconds)
-    return sinks.start_append_table(gaps, out.path, out.checkpoint, None, "feed_gaps", available_now)
+    """Stale-feed alerts from the tick stream, logged per batch."""
+    ticks = decode.decode_ticks(messages).select("symbol", "event_time")
+    return sinks.start_batches(ticks, out.checkpoint, gap_writer(out.path, threshold_seconds), "append", "feed_gaps", available_now)
 
 
 def run_stream_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     out = Outputs.fresh(spark, "stream_feed_gaps")
     _finish(start_feed_gaps(landed_topic(spark, folder), out, available_now=True))
-    return spark.read.parquet(out.path)
+    return sinks.read_log(spark, out.path).drop("batch_id")
 
 
 def run_land_decoded_ticks(spark: SparkSession, folder: str) -> DataFrame:

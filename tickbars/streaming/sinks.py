@@ -3,7 +3,8 @@
 Every sink has its own checkpoint and its own output folder; a micro-batch
 that is retried after a failure carries the same ``batch_id`` and the same
 rows, so writing ``<path>/batch_id=<id>`` with overwrite makes the retry a
-no-op instead of a duplicate.
+no-op instead of a duplicate. Batch ids start anew with a new checkpoint, so a
+new checkpoint is refused where batches already exist.
 """
 
 from __future__ import annotations
@@ -15,6 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
+def _refuse_new_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    if _exists(spark, f"{path}/batch_id=*") and not _exists(spark, f"{checkpoint}/offsets/*"):
+        raise ValueError(f"{path} holds batches of another checkpoint than {checkpoint}; a new one would overwrite them")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -32,15 +44,35 @@ def revision_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
-def start_revision_log(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
-                       transform: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None,
-                       available_now: bool = False) -> StreamingQuery:
+def version_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """``foreachBatch`` function that keeps the last two versions of a whole table.
+
+    Versions take turns in two folders, so the newest complete one stays
+    readable while the next is written. See :func:`latest_version`.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        out = transform(df) if transform else df
+        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+
+    return write
+
+
+def start_batches(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append",
+                  name: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write(rows, batch_id)``."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.foreachBatch(revision_log_writer(path, transform)).start()
+    return w.foreachBatch(write).start()
+
+
+def start_revision_log(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
+                       transform: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None,
+                       available_now: bool = False) -> StreamingQuery:
+    _refuse_new_checkpoint(df.sparkSession, path, checkpoint)
+    return start_batches(df, checkpoint, revision_log_writer(path, transform), mode, name, available_now)
 
 
 def start_append_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -56,6 +88,32 @@ def start_append_table(df: DataFrame, path: str, checkpoint: str, partition_by:
     return w.start(path)
 
 
+def start_first_copies(df: DataFrame, path: str, checkpoint: str, digest: str, time: str, horizon: str,
+                       name: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Log only the first row of each ``digest``; rows seen first however late are kept.
+
+    The digests of each batch are stored beside the log. A row is dropped if
+    its digest was logged with a ``time`` of at most ``horizon`` before
+    that of the earliest row of its batch, or later; older ones are not read.
+    """
+    _refuse_new_checkpoint(df.sparkSession, path, checkpoint)
+    seen_path = f"{path.rstrip('/')}-seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = batch.dropDuplicates([digest])
+        if _exists(spark, f"{seen_path}/batch_id=*"):
+            start = batch.agg(F.unix_micros(F.min(time))).first()[0]
+            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
+            if start is not None:
+                seen = seen.where(F.col(time) >= F.timestamp_micros(F.lit(start)) - F.expr(f"INTERVAL {horizon}"))
+            first = first.join(seen.select(digest), digest, "left_anti")
+        _write_batch(first, path, batch_id)
+        _write_batch(spark.read.parquet(f"{path}/batch_id={batch_id}").select(digest, time), seen_path, batch_id)
+
+    return start_batches(df, checkpoint, write, "append", name, available_now)
+
+
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a revision log written by :func:`revision_log_writer` (``batch_id`` column included)."""
     reader = spark.read
@@ -82,4 +140,4 @@ def latest_revisions(log: DataFrame, key: list[str]) -> DataFrame:
 def latest_version(log: DataFrame) -> DataFrame:
     """The newest whole-table version of a complete-mode log."""
     top = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(top))
+    return log.where(F.col("batch_id") == F.lit(top)).drop("turn")

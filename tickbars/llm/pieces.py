@@ -21,13 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbars.llm.text import SpanHashes, mix, slices, text_bytes
 
 SLICE = 4 << 20
 #: Different words whose pieces a task remembers, and places for pairs of neighbours.
 REMEMBER, PAIRS = 1_000_000, 1 << 20
+#: Rows decoded together.
+DECODE_ROWS = 256
 _SIEVE = np.uint64((1 << 20) - 1)
 _NEVER = np.iinfo(np.int64).max
 
@@ -263,11 +265,12 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces: str = "pieces", t
     """Add ``text``, the text that each row's pieces spell. A null list gives an empty text."""
     vocabulary = Vocabulary.load(model_file)
 
-    @F.pandas_udf("string")
-    def spell(lists):
-        sizes = [0 if x is None else len(x) for x in lists]
-        ids = np.concatenate([np.zeros(0, np.int32), *(x for x in lists if x is not None)]).astype(np.int64)
-        texts = vocabulary.decode(ids, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-        return type(lists)([t.decode() for t in texts])
-
-    return encoded.withColumn(text, spell(pieces))
+    def run(batches):
+        for batch in batches:
+            for start in range(0, len(batch), DECODE_ROWS):
+                part = batch.slice(start, DECODE_ROWS)
+                sizes = pc.fill_null(pc.list_value_length(part[pieces]), 0).to_numpy()
+                texts = vocabulary.decode(part[pieces].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*part.schema.names, text])
+
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))

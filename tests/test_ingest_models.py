@@ -74,5 +74,25 @@ def test_symbol_clusters_with_one_symbol(spark):
 
 def test_forecasts_with_too_little_history(spark):
     ticks = synthetic(spark, ["A"], 2, lambda s, m: 0.01)
-    assert models.spike_forecast(ticks).count() == 0
-    assert models.volatility_forecast(ticks).count() == 0
+    assert models.spike_forecast(ticks).count() >= 1
+    assert models.volatility_forecast(ticks).count() == 1
+    assert models.spike_forecast(ticks.limit(0)).count() == models.symbol_clusters(ticks.limit(0)).count() == 0
+
+
+def test_newest_bars_are_scored_and_rare_spikes_are_found(spark):
+    """Made-up prices that jump in two minutes in a row every 15 minutes, so a first jump foretells the second."""
+    rows, price = [], {s: 100.0 for s in "ABCDEF"}
+    for m in range(120):
+        for k, s in enumerate(price):
+            jump = 1.04 if (m + k) % 15 in (3, 4) else 1.0005
+            minute = f"{10 + m // 60:02d}:{m % 60:02d}"
+            rows.append((len(rows), s, f"{minute}:05", price[s], None))
+            price[s] *= jump
+            rows.append((len(rows), s, f"{minute}:50", price[s], None))
+    out = models.spike_forecast(tick_rows(spark, rows)).collect()
+    newest = [r for r in out if r.label is None]
+    assert {r.symbol for r in newest} == set(price) and all(r.window_start.minute == 59 for r in newest)
+    known = [r for r in out if r.label is not None]
+    found = sum(r.predicted_spike for r in known if r.label)
+    assert found >= 0.4 * sum(r.label for r in known) > 0
+    assert sum(r.predicted_spike == r.label for r in known) / len(known) > 0.8

@@ -13,103 +13,110 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.operators.analytics import minute_bars
 from tickbars.operators.bars import window_bars
+from tickbars.operators.ranking import ensure_checkpoint_dir
 
 
-def _time_split(df: DataFrame, time: str, train_share: float):
-    """Train on the earliest windows, score the rest (no look-ahead)."""
-    cut = df.agg(F.percentile_approx(F.unix_micros(time), train_share, 10_000)).first()[0]
-    if cut is None:
-        return df, df
-    return df.where(F.unix_micros(time) <= cut), df.where(F.unix_micros(time) > cut)
+def _stored(features: DataFrame) -> DataFrame:
+    """Features are a row per bar; keep them, so that each pass of training does not decode the ticks again."""
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
+def _time_split(data: DataFrame, train_share: float) -> tuple[DataFrame, DataFrame]:
+    """Train on the earliest bars with a known outcome; score later ones, and all whose outcome is still open."""
+    known = data.where(F.col("label").isNotNull())
+    cut = known.agg(F.percentile_approx(F.unix_micros("window_start"), train_share, 10_000)).first()[0]
+    late = F.unix_micros("window_start") > F.lit(cut)
+    return known.where(~late), data.where(F.coalesce(late, F.lit(True)) | F.col("label").isNull())
+
+
+def _at(column: Column, steps: int, seconds: int) -> Column:
+    """A column's value in the symbol's bar ``steps`` bars later (earlier if negative); null if there is none."""
+    number = F.floor(F.unix_seconds("window_start") / seconds)
+    return F.max(column).over(Window.partitionBy("symbol").orderBy(number).rangeBetween(steps, steps))
 
 
 def spike_features(ticks: DataFrame, threshold: float = 2.0, lags: int = 3) -> DataFrame:
-    """Per symbol and minute: recent bar features and whether the next bar spikes."""
-    bars = minute_bars(ticks, watermark=None).withColumn("abs_change", F.abs(F.coalesce("change_pct", F.lit(0.0))))
-    w = Window.partitionBy("symbol").orderBy("window_start")
-    feats = bars.select(
+    """Per symbol and minute: recent bar features, and whether the next minute's bar spikes (null if unknown)."""
+    bars = minute_bars(ticks, watermark=None)
+    change = F.abs("change_pct")
+    return bars.select(
         "symbol", "window_start",
-        *[F.coalesce(F.lag("abs_change", i).over(w), F.lit(0.0)).alias(f"abs_change_{i}") for i in range(lags)],
+        *[F.coalesce(_at(change, -i, 60), F.lit(0.0)).alias(f"abs_change_{i}") for i in range(lags)],
         F.coalesce(F.col("price_stddev") / F.col("mean_price"), F.lit(0.0)).alias("rel_spread"),
         F.log1p("tick_count").alias("log_ticks"),
-        (F.lead("window_start").over(w) == F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("_has_next"),
-        (F.abs(F.lead("change_pct").over(w)) > threshold).cast("double").alias("label"),
+        (_at(change, 1, 60) > threshold).cast("double").alias("label"),
     )
-    return feats.where(F.col("_has_next") & F.col("label").isNotNull()).drop("_has_next")
 
 
 def spike_forecast(ticks: DataFrame, threshold: float = 2.0, train_share: float = 0.7) -> DataFrame:
-    """Logistic model of "the next one-minute bar is a spike", scored on later minutes.
+    """Logistic model of "the next one-minute bar is a spike", scored on later minutes and each newest bar.
 
-    Output: symbol, window_start (the bar the prediction is made at), label,
-    probability of a spike, and the predicted class.
+    Spikes are rare, so both classes weigh the same in training. While the
+    history holds only one of them, the forecast is the smoothed share of spikes.
+    Output: symbol, window_start (the bar the prediction is made at), label
+    (null while unknown), probability of a spike, and the predicted class.
     """
-    data = spike_features(ticks, threshold)
+    data = _stored(spike_features(ticks, threshold))
     inputs = [c for c in data.columns if c not in ("symbol", "window_start", "label")]
-    train, test = _time_split(data, "window_start", train_share)
+    train, score = _time_split(data, train_share)
+    n, spikes = train.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    label = F.col("label").cast("int").alias("label")
+    if spikes in (0, n):
+        share = (spikes + 1) / (n + 2)
+        return score.select("symbol", "window_start", label, F.lit(share).alias("spike_probability"),
+                            F.lit(int(share > 0.5)).alias("predicted_spike"))
+    weight = F.when(F.col("label") == 1, n / (2 * spikes)).otherwise(n / (2 * (n - spikes)))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
     ])
-    if not train.take(1) or not test.take(1):  # too little history to train or to score
-        return data.select(
-            "symbol", "window_start", F.col("label").cast("int").alias("label"),
-            F.lit(None).cast("double").alias("spike_probability"), F.lit(None).cast("int").alias("predicted_spike"),
-        ).where(F.lit(False))
-    model = pipe.fit(train)
-    scored = model.transform(test)
     from pyspark.ml.functions import vector_to_array
 
-    return scored.select(
-        "symbol", "window_start", F.col("label").cast("int").alias("label"),
+    return pipe.fit(train.withColumn("weight", weight)).transform(score).select(
+        "symbol", "window_start", label,
         vector_to_array("probability")[1].alias("spike_probability"),
         F.col("prediction").cast("int").alias("predicted_spike"),
     )
 
 
-def volatility_features(ticks: DataFrame, size: str = "5 minutes", lags: int = 3) -> DataFrame:
-    """Per symbol and five-minute bar: lagged volatility, return and activity; next volatility."""
-    bars = window_bars(ticks, size).withColumn("rel_vol", F.col("price_stddev") / F.col("mean_price"))
-    w = Window.partitionBy("symbol").orderBy("window_start")
-    step = F.expr(f"INTERVAL {size}")
-    feats = bars.select(
+def volatility_features(ticks: DataFrame, minutes: int = 5, lags: int = 3) -> DataFrame:
+    """Per symbol and five-minute bar: recent volatility, return and activity; next volatility (null if unknown)."""
+    bars = window_bars(ticks, f"{minutes} minutes").withColumn("rel_vol", F.col("price_stddev") / F.col("mean_price"))
+    volatility = F.col("rel_vol")
+    return bars.select(
         "symbol", "window_start",
-        *[F.coalesce(F.lag("rel_vol", i).over(w), F.lit(0.0)).alias(f"rel_vol_{i}") for i in range(lags)],
+        *[F.coalesce(_at(volatility, -i, 60 * minutes), F.lit(0.0)).alias(f"rel_vol_{i}") for i in range(lags)],
         F.coalesce(F.abs("change_pct"), F.lit(0.0)).alias("abs_change"),
         F.log1p("tick_count").alias("log_ticks"),
-        F.when(F.lead("window_start").over(w) == F.col("window_start") + step, F.lead("rel_vol").over(w)).alias("label"),
+        _at(volatility, 1, 60 * minutes).alias("label"),
     )
-    return feats.where(F.col("label").isNotNull() & F.col("rel_vol_0").isNotNull())
 
 
 def volatility_forecast(ticks: DataFrame, train_share: float = 0.7) -> DataFrame:
-    """Linear forecast of next five-minute relative volatility (stddev / mean).
+    """Linear forecast of next five-minute relative volatility (stddev / mean), for later and newest bars.
 
-    Output: symbol, window_start, actual next volatility and the forecast.
+    Without any bar to learn from, the forecast is the current volatility.
+    Output: symbol, window_start, actual next volatility (null while unknown) and the forecast.
     """
-    data = volatility_features(ticks)
+    data = _stored(volatility_features(ticks))
     inputs = [c for c in data.columns if c not in ("symbol", "window_start", "label")]
-    train, test = _time_split(data, "window_start", train_share)
+    train, score = _time_split(data, train_share)
+    actual = F.col("label").alias("next_volatility")
+    if train.isEmpty():
+        return score.select("symbol", "window_start", actual, F.col("rel_vol_0").alias("forecast_volatility"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.001),
     ])
-    if not train.take(1) or not test.take(1):  # too little history to fit or to score
-        return data.select(
-            "symbol", "window_start", F.col("label").alias("next_volatility"),
-            F.lit(None).cast("double").alias("forecast_volatility"),
-        ).where(F.lit(False))
-    scored = pipe.fit(train).transform(test)
-    return scored.select(
-        "symbol", "window_start", F.col("label").alias("next_volatility"),
-        F.col("prediction").alias("forecast_volatility"),
-    )
+    return pipe.fit(train).transform(score).select(
+        "symbol", "window_start", actual, F.col("prediction").alias("forecast_volatility"))
 
 
 def symbol_profiles(ticks: DataFrame) -> DataFrame:
@@ -125,13 +132,12 @@ def symbol_profiles(ticks: DataFrame) -> DataFrame:
 
 
 def symbol_clusters(ticks: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means clusters of symbols by their return and volatility profile."""
-    prof = symbol_profiles(ticks)
+    """At most ``k`` k-means clusters of symbols by their return and volatility profile."""
+    prof = _stored(symbol_profiles(ticks))
     inputs = ["mean_abs_change", "change_dispersion", "mean_rel_spread", "mean_log_ticks"]
-    # One row per symbol, so the count is small; k-means needs 2 <= k <= rows.
-    k = min(k, prof.count())
-    if k < 2:
-        return prof.select("symbol", F.lit(0).alias("cluster"), *inputs, "minutes")
+    if prof.limit(k + 1).count() <= k:  # the best k clusters of at most k symbols are single symbols
+        own = F.row_number().over(Window.orderBy("symbol")) - 1
+        return prof.select("symbol", own.alias("cluster"), *inputs, "minutes")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tickbars.llm.text import SpanHashes, mix, slices, text_bytes
 
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Different words whose pieces a task remembers, and places for pairs of neighbours.
 REMEMBER, PAIRS = 1_000_000, 1 << 20
 #: Rows decoded together.

@@ -65,7 +65,9 @@ class SpanHashes:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * _power("up", len(data))[: len(data)], out=self.sums[1:])
+        codes = _CODES[data]
+        codes *= _power("up", len(data))[: len(data)]
+        np.cumsum(codes, out=self.sums[1:])
         self.down = _power("down", len(data))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ piece become byte pieces, so decoding restores every text exactly.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 
 from tickbars.llm.text import SpanHashes, mix, slices, text_bytes
 
-SLICE = 2 << 20
+#: Slices of text whose new words are solved together.
+TOGETHER = 8
 #: Different words whose pieces a task remembers, and places for pairs of neighbours.
 REMEMBER, PAIRS = 1_000_000, 1 << 20
 #: Rows decoded together.
@@ -160,10 +162,27 @@ class Encoder:
         self.words, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All piece ids, and the bounds of each text's."""
-        spaced = pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()),
-                                             pc.fill_null(texts.cast(pa.large_binary()), b""), pa.scalar(b"", pa.large_binary()))
+    def encode(self, batches: list[pa.Array]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """All piece ids, and the bounds of each text's, for each array of texts.
+
+        New words of all arrays are solved together.
+        """
+        if len(self.words) > REMEMBER:
+            self._forget()
+        read = [self._read(texts) for texts in batches]
+        self._learn(*(np.concatenate([x[k] for x in read]) for k in (2, 3, 4)))
+        out = []
+        for hashes, bounds, *_ in read:
+            place = np.searchsorted(self.words, hashes)
+            sizes, at = self.sizes[place], self.at[place]
+            total = np.concatenate([[0], np.cumsum(sizes)])
+            out.append((self.ids[np.repeat(at - total[:-1], sizes) + np.arange(total[-1])], total[bounds]))
+        return out
+
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Hashes of all words, the bounds of each text's; hashes, lengths and letters of the new ones."""
+        empty = pa.scalar(b"", pa.large_binary())
+        spaced = pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), pc.fill_null(texts.cast(pa.large_binary()), b""), empty)
         data, bounds = text_bytes(spaced)
         space = data == 32
         first = space.copy()  # a word starts at a space after another character, and with each text
@@ -172,15 +191,11 @@ class Encoder:
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
         hashes = SpanHashes(data)(starts, ends)
-        different, index, word = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.words) > REMEMBER:
-            self._forget()
-        self._learn(data, starts[index], ends[index], different)
-        place = np.searchsorted(self.words, different)[word]
-        sizes, at = self.sizes[place], self.at[place]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(at - total[:-1], sizes) + np.arange(total[-1])]
-        return ids, total[np.append(np.searchsorted(starts, bounds[:-1]), len(starts))]
+        new, index = np.unique(hashes, return_index=True)
+        index = index[~np.isin(new, self.words, assume_unique=True)]
+        lengths = ends[index] - starts[index]
+        letters = data[np.repeat(starts[index] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+        return hashes, np.append(np.searchsorted(starts, bounds[:-1]), len(starts)), hashes[index], lengths, letters
 
     def _may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """``Vocabulary.apart``, remembered for the pairs met last; anything may follow a byte or the start (-1)."""
@@ -221,12 +236,9 @@ class Encoder:
             rows, here = rows[here > 0], here[here > 0]
         return piece.T, ends
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        place = np.searchsorted(self.words, hashes)
-        known = np.zeros(len(hashes), bool)
-        inside = place < len(self.words)
-        known[inside] = self.words[place[inside]] == hashes[inside]
-        starts, lengths, hashes = starts[~known], (ends - starts)[~known], hashes[~known]
+    def _learn(self, hashes: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> None:
+        hashes, index = np.unique(hashes, return_index=True)
+        starts, lengths = (np.cumsum(lengths) - lengths)[index], lengths[index]
         words, at, sizes, ids, total = [self.words], [self.at], [self.sizes], [self.ids], len(self.ids)
         for length in np.unique(lengths):
             group = np.flatnonzero(lengths == length)
@@ -253,10 +265,10 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", keep: tup
 
     def run(batches):
         encoder = Encoder(vocabulary)
-        for batch in slices(batches, "_text", SLICE):
-            ids, bounds = encoder.encode(batch["_text"])
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), lists], [*keep, "pieces"])
+        for group in batched(slices(batches, "_text"), TOGETHER):
+            for batch, (ids, bounds) in zip(group, encoder.encode([x["_text"] for x in group]), strict=True):
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), lists], [*keep, "pieces"])
 
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, ", ".join([*kept, "pieces array<int>"]))
 

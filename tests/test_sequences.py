@@ -133,3 +133,20 @@ def test_both_segmentations_agree(feed, bucket):
             want[r[0]] = prev
             prev = r[3]
     assert got == want
+
+
+def test_snapshots_do_not_depend_on_the_local_clock(spark, monkeypatch):
+    """In New York, 05:30 UTC on this day is an hour that the clocks run through twice."""
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        start = 1762061400  # 2025-11-02 05:30 UTC
+        ticks = spark.range(2).selectExpr(
+            "0 AS partition", "id AS offset", "'A' AS symbol", f"timestamp_seconds({start} + 1800 * id) AS event_time",
+            "1.0D AS price", "CAST(NULL AS DOUBLE) AS percent_change")
+        assert sequences.price_snapshots(ticks).count() == 31
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -286,13 +286,13 @@ def price_snapshots(ticks: DataFrame) -> DataFrame:
     ).select("symbol", "snapshot_time", F.struct(F.col("_p").alias("p"), F.col("_t").alias("t")).alias("_last"))
     # The end of the grid is one scalar, taken from the per-minute table (the
     # latest tick of the feed is the latest of the minutes' last ticks).
-    span = last.agg(F.max("_last.t").alias("hi")).first()
+    span = last.agg(F.unix_micros(F.max("_last.t")).alias("hi")).first()
     if span is None or span["hi"] is None:
         return last.select(
             "symbol", "snapshot_time", F.lit(None).cast("double").alias("last_price"),
             F.lit(None).cast("timestamp").alias("last_time"), F.lit(None).cast("double").alias("age_seconds"),
         ).where(F.lit(False))
-    hi = floor_time(F.lit(span["hi"]), 60)
+    hi = floor_time(F.timestamp_micros(F.lit(span["hi"])), 60)
     starts = last.groupBy("symbol").agg(F.min("snapshot_time").alias("_from"))
     grid = starts.where(F.col("_from") <= hi).select(
         "symbol", F.explode(F.sequence(F.col("_from"), hi, F.expr("INTERVAL 1 MINUTE"))).alias("snapshot_time")

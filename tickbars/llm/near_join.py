@@ -33,8 +33,8 @@ VALUES = BANDS * ROWS
 STEP = 25
 #: Pairs are dropped when they reach the threshold with less than this probability.
 TOLERANCE = 1e-4
-#: Texts of a bucket, and n-grams of a group, that are compared in one piece.
-BUCKET, GROUP = 4096, 2_000_000
+#: Texts of a bucket, and n-grams and texts of a group, that are compared in one piece.
+BUCKET, GROUP, TEXTS = 4096, 2_000_000, 2048
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -131,14 +131,15 @@ def verify(group: pa.Table, words: int, similarity: float) -> pa.Table:
     If the group consists of two blocks, pairs inside one block are left to
     the group of that block alone.
     """
-    data, bounds = text_bytes(group["text"].combine_chunks())
-    grams, cuts = shingles(data, bounds, words)
-    row = np.repeat(np.arange(len(group)), np.diff(cuts))
+    parts = [shingles(*text_bytes(part["text"]), words)
+             for part in slices(group.select(["text"]).combine_chunks().to_batches(), "text")]
+    grams = np.concatenate([part for part, _ in parts])
+    row = np.repeat(np.arange(len(group)), np.concatenate([np.diff(cuts) for _, cuts in parts]))
     order = np.lexsort((row, grams))
     grams, row = grams[order], row[order]
     new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (row[1:] != row[:-1])])
     grams, row = grams[new], row[new]
-    sizes = np.bincount(row, minlength=len(group)).astype(np.float32)
+    sizes = np.bincount(row, minlength=len(group))
     column = np.cumsum(np.concatenate([[0], grams[1:] != grams[:-1]]))
     common = np.zeros((len(group), len(group)), np.float32)
     wide = 4096
@@ -147,7 +148,9 @@ def verify(group: pa.Table, words: int, similarity: float) -> pa.Table:
         part = np.zeros((len(group), wide), np.float32)
         part[row[low:high], column[low:high] - start] = 1
         common += part @ part.T
-    links = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+    links = np.empty(common.shape, bool)
+    for i, shared in enumerate(common):
+        links[i] = shared >= similarity * (sizes[i] + sizes - shared) - 1e-9
     np.fill_diagonal(links, False)
     block = group["block"].to_numpy()
     if group["low"][0] != group["high"][0]:
@@ -189,7 +192,7 @@ def near_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     groups = components(candidates(signed.join(firsts, "id", "left_semi").select("id", "signature"), similarity))
     sized = (groups.join(firsts, "id").join(bodies, "id")
-             .withColumn("size", F.length("text") / 6))
+             .withColumn("size", F.greatest(F.length("text") / 6, F.lit(GROUP / TEXTS))))
     totals = sized.groupBy("component").agg(F.sum("size").alias("total"))
     verified = (_blocks(sized.join(totals, "component"), f"ceil((total + 1) / {GROUP})")
                 .select("component", "low", "high", "block", "id", "copies", "text")

@@ -56,7 +56,10 @@ def _power(kind: str, n: int) -> np.ndarray:
         factor = _BASE if kind == "up" else pow(_BASE, -1, 1 << 64)
         steps = np.full(max(n, SLICE_BYTES) + 1, factor, np.uint64)
         steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
+        np.multiply.accumulate(steps, out=steps)
+        if n > SLICE_BYTES:  # for one long text; a worker would hold on to it for good
+            return steps
+        _powers[kind] = steps
     return _powers[kind]
 
 

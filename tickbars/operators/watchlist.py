@@ -104,14 +104,14 @@ def return_correlations(ticks: DataFrame, watchlist: DataFrame, list_name: str =
     joint = ra.join(rb, "window_start").where(F.col("symbol_a") < F.col("symbol_b"))
     stats = joint.groupBy("symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("n_obs"),
-        F.corr("x", "y").alias("_corr"),
+        F.covar_samp("x", "y").alias("_cov"),
         F.var_samp("x").alias("_vx"),
         F.var_samp("y").alias("_vy"),
     )
     out = pairs.join(stats, ["symbol_a", "symbol_b"], "left")
     n = F.coalesce(F.col("n_obs"), F.lit(0))
     ok = (n >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return out.select("symbol_a", "symbol_b", n.alias("n_obs"), F.when(ok, F.col("_corr")).alias("corr"))
+    return out.select("symbol_a", "symbol_b", n.alias("n_obs"), F.when(ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("corr"))
 
 
 # Reference SQL (DuckDB dialect) for the watchlist filter of the 'core' list.

@@ -23,7 +23,10 @@ LEDGER_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    except AnalysisException:  # first run: nothing published yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # First run: nothing published yet.
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

@@ -19,6 +19,7 @@ from tickbars.operators import (
     quotes,
     sequences,
     serving,
+    signals,
     sketches,
     summaries,
     watchlist,
@@ -147,6 +148,20 @@ def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.market_breadth(_ticks(spark, folder))
 
 
+# --- signals -------------------------------------------------------------------
+
+def ma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.ma_crossovers(_ticks(spark, folder))
+
+
+def spike_aftermath(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.spike_aftermath(_ticks(spark, folder))
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.max_drawdown(_ticks(spark, folder))
+
+
 # --- tick sequences -----------------------------------------------------------
 
 def tick_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +225,7 @@ def vendor_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages the ingestion job publishes (see ``sources.kafka.publish``)."""
+    """The messages the ingestion job publishes (``plans.ingest.publish_new_quotes`` sends them)."""
     return quotes.quote_messages(tables.vendor_responses(spark, folder), QUOTE_SOURCE)
 
 

@@ -9,6 +9,7 @@ job's result read back from its sink, as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,18 @@ def start_serving(messages: DataFrame, out: Outputs, lateness: str = "1 minute",
                                     "rolling_metrics_serving", available_now)
 
 
+def start_bar_messages(messages: DataFrame, checkpoint: str, send: Callable[[DataFrame], None],
+                       lateness: str = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Send the 30-second bars that each batch changes to a result topic, keyed by symbol.
+
+    ``send`` writes ``key``/``value`` rows, for instance with ``streams.publish_batch``.
+    A batch that is retried after a failure is sent again; the last message of a bar counts.
+    """
+    bars = analytics.rolling_metrics(_stream_ticks(messages), watermark=lateness)
+    return sinks.start_batches(serving.bar_messages(bars), checkpoint, lambda rows, _: send(rows.select("key", "value")),
+                               "update", "bar_messages", available_now)
+
+
 def start_update(bars: DataFrame, out: Outputs, name: str, available_now: bool = False) -> StreamingQuery:
     return sinks.start_revision_log(bars, out.path, out.checkpoint, "update", None, name, available_now)
 

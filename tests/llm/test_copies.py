@@ -45,12 +45,13 @@ def test_links_and_classes_equal_brute_force(spark, odd_texts):
     assert {x.doc_id: x.class_id for x in rows} == smallest
 
 
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize(("limit", "size"), [("GROUP", 5000), ("TEXTS", 16)])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, limit, size):
     r = random.Random(5)
     base = prose(r, 300)
     texts = near_copies(r, [base], 80)
     monkeypatch.setattr(near_join, "BUCKET", 16)
-    monkeypatch.setattr(near_join, "GROUP", 5000)
+    monkeypatch.setattr(near_join, limit, size)
     rows = near_join.near_classes(documents(spark, texts)).collect()
     links = brute_links(texts)
     assert {x.doc_id: x.n_links for x in rows} == {i: len(links[i]) for i in range(len(texts))}

@@ -1,7 +1,8 @@
 """Prepare a corpus for training: reject poor texts, drop copies, cut repeats, mix sources, encode.
 
 ``STAGES`` lists the steps. Each takes the documents that the one before kept,
-with the same columns, and the folder of the corpus tables.
+with the same columns, and the folder of the corpus tables. The mix adds
+``slot``: reading files gives rows in any order, ascending slots give the mix.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, written in the order of the mix."""
+    """All documents with their ``slot`` in the mix."""
     return mixing.mixed(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of each document with its id and source, in the order of the mix."""
-    return pieces.encode_texts(docs, jobs.piece_model(), keep=("doc_id", "source"))
+    """The pieces of each document with its id, source and ``slot``; ascending slots give the mix."""
+    return pieces.encode_texts(docs, jobs.piece_model(), keep=("doc_id", "source", "slot"))
 
 
 STAGES = [("quality", keep_good), ("near copies", keep_one_of_each), ("repeats", cut_repeats),

@@ -2,13 +2,16 @@
 
 import hashlib
 import json
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 from corpora import documents, model_file, odd_texts, prose, words
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickbars.llm import chat, fingerprints, licenses, mixing, pieces, quality, topk, urls
 
 
@@ -100,6 +103,23 @@ def test_mix_of_nothing_and_of_sources_without_weight(spark):
     assert sorted(x.doc_id for x in mixing.mixed(docs).collect()) == [0, 1]
 
 
+def test_pieces_keep_the_mix_over_several_files(spark, model_file, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(model_file))
+    r = random.Random(2)
+    docs = documents(spark, [prose(r, r.randint(1, 300)) for _ in range(200)])
+    docs = docs.withColumn("source", F.when(docs.doc_id % 5 == 0, "books").otherwise("web"))
+    expected = [x.doc_id for x in mixing.mix_order(docs, "doc_id", "source").orderBy("slot").collect()]
+    path = str(tmp_path / "mix")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        corpus_pipeline.mix_sources(spark, docs, "").write.parquet(path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    mix = spark.read.parquet(path)
+    assert len(mix.inputFiles()) > 1
+    assert [x.doc_id for x in corpus_pipeline.encode(spark, mix, "").orderBy("slot").collect()] == expected
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark, odd_texts):
     r = random.Random(8)
     texts, pairs = [*odd_texts], []

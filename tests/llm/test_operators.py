@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -147,6 +148,24 @@ def test_fingerprints_estimate_weighted_jaccard(spark, odd_texts):
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.08
 
 
+def test_fingerprints_count_repeated_terms(spark):
+    """Made-up texts in which one line stands once or many times."""
+    r = random.Random(5)
+    texts, exact = [], []
+    for often, other in [(60, 60), (60, 1), (60, 30), (3, 2)] * 12:
+        line, rests = prose(r, 40), (prose(r, 200), prose(r, 200))
+        pair = [" ".join([line] * n + [rest]) for n, rest in zip((often, other), rests, strict=True)]
+        x, y = (Counter(tuple(p[i : i + 5]) for i in range(len(p) - 4)) for p in map(str.split, pair))
+        size = lambda found: sum(n * (1 + sum(map(len, term))) for term, n in found.items())
+        texts += pair
+        exact.append(size(x & y) / size(x | y))
+    codes = {x.doc_id: x.fingerprint for x in fingerprints.fingerprints(documents(spark, texts), ["doc_id"]).collect()}
+    rows = spark.createDataFrame([(k, codes[2 * k], codes[2 * k + 1]) for k in range(len(exact))], "k long, x string, y string")
+    found = [x.s for x in rows.select("k", fingerprints.likeness(rows.x, rows.y).alias("s")).orderBy("k").collect()]
+    errors = np.subtract(found, exact).reshape(-1, 4)
+    assert np.all(np.abs(errors.mean(axis=0)) < 0.05) and errors.std() < 0.08
+
+
 def test_search_equals_brute_force(spark):
     """Made-up vectors with ties, negative values, nulls and values that are not finite."""
     r = np.random.default_rng(6)

@@ -1,7 +1,7 @@
 """Fingerprints of texts by consistent weighted sampling.
 
 The terms of a text are its runs of five words, weighted by their length in
-characters. For a term of weight w, gamma and uniform variables that depend
+characters times the number of places where they stand. For a term of weight w, gamma and uniform variables that depend
 on the term alone give a quantised weight y <= w and a rank a; the term with the
 smallest rank is the sample. Two texts draw the same sample with a probability
 equal to their generalised Jaccard similarity, the sum of the smaller weights of
@@ -9,7 +9,9 @@ all terms over the sum of the larger ones.
 
 One such sample uses a single number of a term, so each term takes part in one
 of ``SAMPLES`` draws only, chosen by its hash. A fingerprint then costs one
-pass over the text. Draws that no term falls into stay empty.
+pass over the text. Draws that no term falls into stay empty. A term that stands
+often would weigh on one draw alone; each ``PART`` of its places therefore count
+as a term of their own, which leaves the sums of smaller and larger weights as they are.
 
 Everything here is column expressions and one aggregation.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 WORDS = 5
+PART = 4
 
 
 def _uniform(term: str, salt: int) -> Column:
@@ -54,11 +57,22 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     """
     words = F.split(F.coalesce(texts[text], F.lit("")), r"\s+")
     split = texts.select(*keys, words.alias("_words"))
-    shifted = [F.slice("_words", k + 1, F.greatest(F.size("_words") - (WORDS - 1), F.lit(1))) for k in range(WORDS)]
-    runs = split.select(*keys, F.explode(F.arrays_zip(*(s.alias(f"w{k}") for k, s in enumerate(shifted)))).alias("_run"))
-    run = [F.col("_run").getField(f"w{k}") for k in range(WORDS)]
-    terms = runs.select(*keys, F.xxhash64(*run).alias("_term"),
-                        sum((F.coalesce(F.length(w), F.lit(0)) for w in run), F.lit(1)).cast("double").alias("_weight"))
+
+    def term(start: Column) -> Column:
+        run = [F.get("_words", start + k) for k in range(WORDS)]
+        return F.struct(F.xxhash64(*run).alias("term"), sum((F.coalesce(F.length(w), F.lit(0)) for w in run), F.lit(1)).alias("length"))
+
+    # Equal terms are counted as runs of a sorted array: grouping rows would spill several times the texts.
+    last = F.greatest(F.size("_words") - WORDS, F.lit(0))
+    ordered = split.select(*keys, F.sort_array(F.transform(F.sequence(F.lit(0), last), term)).alias("_terms"))
+    at = lambda k: F.get("_terms", k)
+    starts = F.filter(F.sequence(F.lit(0), F.size("_terms") - 1), lambda k: (k == 0) | (at(k)["term"] != at(k - 1)["term"]))
+    runs = ordered.select(*keys, "_terms", starts.alias("_starts")).select(*keys, F.explode(F.transform("_starts", lambda k, i: F.struct(
+        at(k).alias("term"), (F.coalesce(F.get("_starts", i + 1), F.size("_terms")) - k).alias("n")))).alias("_run"))
+    counted = runs.select(*keys, F.col("_run.term.term").alias("_term"), F.col("_run.term.length").alias("_length"), F.col("_run.n").cast("long").alias("_n"))
+    parts = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / PART))).alias("_part"))
+    terms = parts.select(*keys, F.when(F.col("_part") == 0, F.col("_term")).otherwise(F.xxhash64("_term", "_part")).alias("_term"),
+                         (F.col("_length") * F.least(F.lit(PART), F.col("_n") - PART * F.col("_part"))).alias("_weight"))
     draw = F.shiftrightunsigned(F.xxhash64("_term", F.lit(0)), 32) % SAMPLES
     least = terms.groupBy(*keys, draw.cast("int").alias("_draw")).agg(F.min(sample_rank("_term", F.col("_weight"))).alias("_least"))
     code = F.col("_draw") * 65536 + F.col("_least").bitwiseAND(F.lit(0xFFFF))

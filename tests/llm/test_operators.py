@@ -88,6 +88,35 @@ def test_mix_stays_within_one_row_of_the_weights(spark):
         assert all(abs(seen[s] - w * n) < 1 for s, w in weights.items())
 
 
+@pytest.mark.parametrize("weights", [
+    {f"s{k:02}": (1_000_000 if k == 0 else 100_000 + 6_533 * k) ** 0.7 for k in range(16)},
+    {"hot": 1 / 3, "rare": 0.0001, "rest": 2 / 3 - 0.0001},
+    {"hot": 2500.0} | {f"s{k}": 0.5 + k / 5000 for k in range(5000)}])
+def test_long_mixes_stay_near_weights_that_fit_no_cycle(weights):
+    assert mixing.exact_cycle(weights) is None
+    steps, total, length = mixing.halvings(weights), sum(weights.values()), 300_000
+    taken = np.zeros(length + 1, int)
+    for source, w in weights.items():
+        slots = np.array([mixing.slot_after(steps[source], i) for i in range(1, int(w / total * length) + 3)])
+        slots = slots[slots <= length]
+        taken[slots] += 1
+        seen = np.searchsorted(slots, np.arange(1, length + 1), side="right") if w / total > 0.0002 or source == "s0" else None
+        assert seen is None or np.abs(seen - w / total * np.arange(1, length + 1)).max() < 2
+    assert np.all(taken[1:] == 1)
+
+
+def test_rows_take_the_slots_of_weights_that_fit_no_cycle(spark):
+    weights = {"a": 2 ** 0.5, "b": 1.0, "": 0.01}
+    rows = [(i, ("a", "b", None, "other")[min(i % 7 // 2, 3)]) for i in range(2000)]
+    out = mixing.mix_order(spark.createDataFrame(rows, "doc_id long, source string"), "doc_id", "source", weights).orderBy("slot").collect()
+    steps, found = mixing.halvings(weights), {}
+    for x in out:
+        found.setdefault(x.source, []).append(x.slot)
+    assert len({x.slot for x in out}) == len(rows) and {x.source for x in out[-len(found["other"]) :]} == {"other"}
+    for s in weights:
+        assert found[s] == [mixing.slot_after(steps[s], i) - 1 for i in range(1, len(found[s]) + 1)]
+
+
 @pytest.mark.parametrize("weights", [{"x": 1}, {"x": 1, "y": 1e-6}, {f"s{k}": k + 1 for k in range(37)}])
 def test_cycles_keep_their_windows(weights):
     slots = mixing.slots_of(weights)

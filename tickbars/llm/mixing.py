@@ -5,13 +5,20 @@ floor((i - 1) / w) and slot ceil(i / w). Giving each slot to the released block
 with the earliest deadline keeps every source less than one block from its
 exact share at all times.
 
-Weights are whole parts of a cycle, so the schedule repeats and one cycle is
-all that needs working out. Each row then finds its slot from its number
-within its source, without looking at any other row.
+Where all weights are whole parts of a short cycle, the schedule repeats and one
+cycle is all that needs working out. Other weights are not rounded to a cycle,
+as the error would grow with the table. Instead, the two lightest sources are
+joined until one is left, and each joint source deals its slots evenly to its two
+parts. A source is then less than two rows from its exact share at all times.
+Either way, each row finds its slot from its number within its source, without
+looking at any other row.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +26,10 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.ranking import global_position
 
-#: Slots of a cycle, at least; weights are rounded to whole slots.
+#: Slots of the longest cycle that is worked out.
 CYCLE = 1000
+#: Sum of all weights as whole numbers for ``halvings``.
+WHOLE = 10**18
 
 
 def slots_of(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
@@ -46,16 +55,55 @@ def pfair_cycle(slots: dict[str, int]) -> list[str]:
     return order
 
 
+def exact_cycle(weights: dict[str, float], longest: int = CYCLE) -> int | None:
+    """Slots of the shortest cycle in which each source has a whole number of them, as far as ``longest``."""
+    exact = [Fraction(str(w)) for w in weights.values()]
+    total, cycle = sum(exact), 1
+    for w in exact:
+        cycle = math.lcm(cycle, (w / total).denominator)
+        if cycle > longest:
+            return None
+    return cycle
+
+
+def halvings(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """The steps that lead from a row's number within its source to its slot, both from 1; see ``slot_after``.
+
+    Of the first j slots of a joint source of weight a + b, the part of weight a has
+    j * a / (a + b), rounded, and the other one the rest. A step is the inverse of that.
+    """
+    total = sum(Fraction(w) for w in weights.values())
+    heap = [(max(1, round(Fraction(w) / total * WHOLE)), k, (s,)) for k, (s, w) in enumerate(sorted(weights.items()))]
+    heapq.heapify(heap)
+    steps: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    while len(heap) > 1:
+        (a, k, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
+        half = (a + b) // 2
+        for s in left:
+            steps[s].append((a + b, a - 1 - half, a))
+        for s in right:
+            steps[s].append((a + b, half - a, b))
+        heapq.heappush(heap, (a + b, k, left + right))
+    return steps
+
+
+def slot_after(steps: list[tuple[int, int, int]], number: int) -> int:
+    for whole, shift, part in steps:
+        number = (number * whole + shift) // part
+    return number
+
+
 def mix_order(rows: DataFrame, key: str, source: str, weights: dict[str, float] | None = None,
               evenness: float = 0.3, cycle: int = CYCLE) -> DataFrame:
     """``key``, ``source`` and ``slot`` of each row; read by ascending slot, the rows are mixed.
 
     ``weights`` gives the share of each source; without it, a source with n
     rows weighs n to the power 1 - ``evenness``, so that small ones come
-    earlier. As long as no source has run out, each is less than one row
-    from its share in every prefix. When one runs out, its slots stay
+    earlier. As long as no source has run out, each is less than two rows
+    from its share in every prefix, and less than one if the weights are whole
+    parts of a cycle of at most ``cycle`` slots. When one runs out, its slots stay
     empty and the others keep their proportions. Rows of sources without a
-    weight follow at the end. Within a source, rows come in the order of a hash of their
+    weight, or with none above 0, follow at the end. Within a source, rows come in the order of a hash of their
     key. A null source counts as an empty name. The sources are counted on the
     driver, so there should be thousands of them, not millions.
     """
@@ -64,17 +112,30 @@ def mix_order(rows: DataFrame, key: str, source: str, weights: dict[str, float]
     counts = {r["source"]: r["count"] for r in named.groupBy("source").count().orderBy("source").collect()}
     if weights is None:
         weights = {s: n ** (1 - evenness) for s, n in counts.items()}
+    weights = {s: w for s, w in weights.items() if w > 0}
     if not counts or not weights:
         return numbered.select(F.col("key").alias(key), F.col("source").alias(source), F.col("place").alias("slot"))
-    slots = slots_of(weights, cycle)
+    starts, before = {}, 0
+    for s, n in sorted(counts.items(), key=lambda x: x[0].encode()):
+        starts[s], before = before, before + n
+    whole = exact_cycle(weights, cycle)
+    if whole is None:
+        steps = halvings(weights)
+        last = max((slot_after(steps[s], n) for s, n in counts.items() if s in steps), default=0)
+        table = rows.sparkSession.createDataFrame(
+            [(s, starts[s], [tuple(map(Decimal, x)) for x in steps[s]] if s in steps else None) for s in counts],
+            "source string, start long, steps array<struct<whole: decimal(19,0), shift: decimal(19,0), part: decimal(19,0)>>")
+        numbered = numbered.join(F.broadcast(table), "source")
+        turn = F.expr("aggregate(steps, cast(place - start as decimal(19,0)), "
+                      "(n, x) -> cast((n * x.whole + x.shift) div x.part as decimal(19,0)))") - 1
+        slot = F.when(F.col("steps").isNotNull(), turn).otherwise(F.lit(last) + F.col("place"))
+        return numbered.select(F.col("key").alias(key), F.col("source").alias(source), slot.cast("long").alias("slot"))
+    slots = slots_of(weights, whole)
     order = pfair_cycle(slots)
     places: dict[str, list[int]] = {s: [] for s in slots}
     for slot, name in enumerate(order):
         places[name].append(slot)
     last = max(-(-n // slots[s]) for s, n in counts.items() if s in slots) if counts.keys() & slots.keys() else 0
-    starts, before = {}, 0
-    for s, n in sorted(counts.items(), key=lambda x: x[0].encode()):
-        starts[s], before = before, before + n
 
     def lookup(table: dict) -> Column:
         return F.element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), F.col("source"))

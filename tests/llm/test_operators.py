@@ -40,6 +40,70 @@ def test_signature_rules_are_many_and_suppress_contained_matches():
     assert [rule.label for _, _, rule in found] == ["apache-2.0"]
 
 
+#: Excerpts of licences, notices, addresses or identifiers, without the plain name of the licence.
+EXCERPTS = {
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+    "afl-3.0": "to the public, under any license of your choice that does not contradict the terms and conditions, including Licensor's reserved rights and remedies",
+    "agpl-3.0": "if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network",
+    "apache-1.1": '"This product includes software developed by the\n *    Apache Software Foundation (http://www.apache.org/)."',
+    "apache-2.0": "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
+    "artistic-2.0": "This license establishes the terms under which a given free software Package may be copied, modified, distributed",
+    "bsd": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+    "bsd-2-clause": "in the documentation and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+    "bsl-1.0": "free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    **{f"cc-{kind}-{v}": f"https://creativecommons.org/licenses/{kind}/{v}/" for kind, v in (
+        ("by", "2.0"), ("by", "3.0"), ("by", "4.0"), ("by-sa", "3.0"), ("by-sa", "4.0"), ("by-nc", "4.0"), ("by-nd", "4.0"),
+        ("by-nc-sa", "4.0"), ("by-nc-nd", "4.0"))},
+    "cc0-1.0": "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders",
+    "cddl-1.0": "(c) the combination of files containing Original Software with files containing Modifications",
+    "cpl-1.0": 'THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS COMMON PUBLIC LICENSE ("AGREEMENT")',
+    "ecl-2.0": "Contributions by an individual employed by an institution or organization is limited to patent claims",
+    "epl-1.0": "http://www.eclipse.org/legal/epl-v10.html", "epl-2.0": "https://www.eclipse.org/legal/epl-2.0/",
+    "eupl-1.2": "Licensed under the EUPL, Version 1.2",
+    "gfdl-1.3": '(or "MMC Site") means any World Wide Web server that publishes copyrightable works',
+    "gpl-2.0": "You must cause the modified files to carry prominent notices stating that you changed the files and the date of any change.",
+    "gpl-3.0": "the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "isc": "for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "lgpl-2.1": "applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party",
+    "lgpl-3.0": "The object code form of an Application may incorporate material from a header file that is part of the Library.",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")",
+    "mpl-1.1": '"Commercial Use" means distribution or otherwise making the Covered Code available to a third party.',
+    "mpl-2.0": '"Executable Form" means any form of the work other than Source Code Form.',
+    "ms-pl": "SPDX: MS-PL",
+    "odbl-1.0": "text, or sounds) resulting from using the whole or a Substantial part of the Contents",
+    "ofl-1.1": "can be bundled, embedded, redistributed and/or sold with any software provided that any reserved names are not used by derivative works",
+    "openssl": '"This product includes software developed by the OpenSSL Project for use in the OpenSSL Toolkit"',
+    "osl-3.0": "that You distribute or communicate shall be licensed under this Open Software License",
+    "php-3.01": '"This product includes PHP software, freely available from <http://www.php.net/software/>".',
+    "postgresql": "for any purpose, without fee, and without a written agreement is hereby granted",
+    "psf-2.0": "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "upl-1.0": "free of charge and under any and all copyright rights in the Software",
+    "wtfpl": "0. You just DO WHAT THE FUCK YOU WANT TO.",
+    "zlib": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+}
+
+
+def labels_of(text):
+    return {rule.label for _, _, rule in licenses.detect(text.lower().encode())}
+
+
+def test_every_licence_is_found_without_its_plain_name():
+    assert EXCERPTS.keys() == licenses.NAMES.keys() | licenses.WORDING.keys()
+    for label, text in EXCERPTS.items():
+        plain = [licenses.phrase_pattern(name) for name in licenses.NAMES.get(label, ())]
+        assert not any(licenses.places(p, text.lower().encode()) for p in plain), label
+        assert labels_of(text) == {label}
+
+
+@pytest.mark.parametrize("text, label", [
+    ("GPL-3.0-or-later", "gpl-3.0"), ("license = Apache-2.0", "apache-2.0"), ("the MIT licence", "mit"),
+    ("LGPL-2.1+", "lgpl-2.1"), ("AGPL-3.0-only", "agpl-3.0"), ("licensed under the ISC Licence", "isc")])
+def test_short_identifiers_and_spellings(text, label):
+    assert labels_of(text) == {label}
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark, model_file, odd_texts):
     import sentencepiece
 

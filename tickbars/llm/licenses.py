@@ -1,6 +1,8 @@
 """Find licence statements in texts with ordered signature rules.
 
-Each rule is a regular expression for one way of naming one licence. A rule
+Each rule is a regular expression for one way of naming one licence, or for a
+sentence that only this licence or its usual notice has (``WORDING``), so that
+texts which never name their licence are found too. A rule
 runs only on texts that hold its keyword. Where matches overlap, the rule of
 higher priority wins and matches inside it are dropped, so "GNU General
 Public License, version 3" is not reported as an unversioned GPL as well.
@@ -75,6 +77,65 @@ NAMES = {
     "zlib": ["zlib license"],
 }
 
+#: Label and what stands in the licence, in its usual notice or in its address.
+WORDING = {
+    "0bsd": ["distribute this software for any purpose with or without fee is hereby granted the software is provided as is"],
+    "afl-3.0": ["under any license of your choice that does not contradict the terms and conditions including licensor"],
+    "agpl-3.0": ["gnu affero general public license as published by the free software foundation either version 3",
+                 "your modified version must prominently offer all users interacting with it remotely through a computer network"],
+    "apache-1.1": ["this product includes software developed by the apache software foundation"],
+    "apache-2.0": ["apache org licenses license 2.0",
+                   "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"],
+    "artistic-2.0": ["this license establishes the terms under which a given free software package may be copied"],
+    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
+    "bsd-2-clause": ["other materials provided with the distribution this software is provided by the copyright holders"],
+    "bsd-3-clause": ["nor the names of its contributors may be used to endorse or promote products derived from this software"],
+    "bsl-1.0": ["to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
+    "cc-by-2.0": ["creativecommons org licenses by 2.0"],
+    "cc-by-3.0": ["creativecommons org licenses by 3.0"],
+    "cc-by-4.0": ["creativecommons org licenses by 4.0"],
+    "cc-by-sa-3.0": ["creativecommons org licenses by sa 3.0"],
+    "cc-by-sa-4.0": ["creativecommons org licenses by sa 4.0"],
+    "cc-by-nc-4.0": ["creativecommons org licenses by nc 4.0"],
+    "cc-by-nd-4.0": ["creativecommons org licenses by nd 4.0"],
+    "cc-by-nc-sa-4.0": ["creativecommons org licenses by nc sa 4.0"],
+    "cc-by-nc-nd-4.0": ["creativecommons org licenses by nc nd 4.0"],
+    "cc0-1.0": ["creativecommons org publicdomain zero 1.0",
+                "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"],
+    "cddl-1.0": ["the combination of files containing original software with files containing modifications"],
+    "cpl-1.0": ["the accompanying program is provided under the terms of this common public license"],
+    "ecl-2.0": ["contributions by an individual employed by an institution or organization is limited to patent claims"],
+    "epl-1.0": ["eclipse org legal epl v10"],
+    "epl-2.0": ["eclipse org legal epl 2.0", "eclipse org legal epl v20"],
+    "eupl-1.2": ["eupl version 1.2"],
+    "gfdl-1.3": ["means any world wide web server that publishes copyrightable works"],
+    "gpl-2.0": ["gnu general public license as published by the free software foundation either version 2",
+                "gnu general public license as published by the free software foundation version 2", "gpl version 2",
+                "you must cause the modified files to carry prominent notices stating that you changed the files"],
+    "gpl-3.0": ["gnu general public license as published by the free software foundation either version 3",
+                "gnu general public license as published by the free software foundation version 3", "gpl version 3",
+                "section 13 concerning interaction through a network will apply to the combination as such"],
+    "isc": ["for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear"],
+    "lgpl-2.1": ["gnu lesser general public license as published by the free software foundation either version 2.1",
+                 "applies to any software library or other program which contains a notice placed by the copyright holder"],
+    "lgpl-3.0": ["gnu lesser general public license as published by the free software foundation either version 3",
+                 "the object code form of an application may incorporate material from a header file that is part of the library"],
+    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
+    "mpl-1.1": ["means distribution or otherwise making the covered code available to a third party"],
+    "mpl-2.0": ["mozilla org mpl 2.0", "means any form of the work other than source code form"],
+    "odbl-1.0": ["opendatacommons org licenses odbl", "resulting from using the whole or a substantial part of the contents"],
+    "ofl-1.1": ["can be bundled embedded redistributed and or sold with any software provided that any reserved names are not used"],
+    "openssl": ["this product includes software developed by the openssl project"],
+    "osl-3.0": ["that you distribute or communicate shall be licensed under this open software license"],
+    "php-3.01": ["this product includes php software freely available from"],
+    "postgresql": ["for any purpose without fee and without a written agreement is hereby granted"],
+    "psf-2.0": ["psf hereby grants licensee a nonexclusive royalty free world wide license"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "upl-1.0": ["free of charge and under any and all copyright rights in the software"],
+    "wtfpl": ["you just do what the fuck you want to"],
+    "zlib": ["altered source versions must be plainly marked as such and must not be misrepresented as being the original software"],
+}
+
 #: Phrase around a name, priority, and how surely it grants that licence.
 FORMS = [
     ("spdx license identifier {label}", 4, 0.99),
@@ -99,9 +160,14 @@ class Rule:
     certainty: float
 
 
-def phrase_pattern(phrase: str) -> re.Pattern:
-    """Matches the words of ``phrase`` next to each other in lower-cased UTF-8; see ``places``."""
+def phrase_pattern(phrase: str, spellings: bool = False) -> re.Pattern:
+    """Matches the words of ``phrase`` next to each other in lower-cased UTF-8; see ``places``.
+
+    With ``spellings``, "licence" and "license" are the same.
+    """
     words = [re.escape(w.encode()) for w in _WORD.findall(phrase)]
+    if spellings:
+        words = [re.sub(b"^licen[cs]e", b"licen[cs]e", w) for w in words]
     return re.compile(_GAP.join(words) + rb"(?![0-9a-z\x80-\xff])")
 
 
@@ -116,15 +182,24 @@ def places(pattern: re.Pattern, text: bytes) -> list[tuple[int, int]]:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All signature rules: every form of every name."""
+    """All signature rules: every form of every name, identifiers with a version, and wordings."""
     common = {"license", "licence", "public", "general", "version", "software", "the", "open"}
     found = []
+
+    def keyword_of(phrase: str) -> bytes:
+        return max(_WORD.findall(phrase), key=lambda w: (w not in common, len(w))).encode()
+
+    for label, phrases in WORDING.items():
+        found += [Rule(label, keyword_of(x), phrase_pattern(x, spellings=True), 3, 0.95) for x in phrases]
+    for label in NAMES:
+        if "-" in label:  # others are common words or names of products
+            pattern = re.compile(re.escape(label.encode()) + rb"(?:-only|-or-later|\+)?(?![0-9a-z\x80-\xff])")
+            found.append(Rule(label, label.encode(), pattern, 2, 0.8))
     for label, names in NAMES.items():
         for form, priority, certainty in FORMS:
             for name in names if "{name}" in form else [label]:
-                keyword = max(_WORD.findall(name), key=lambda w: (w not in common, len(w)))
                 phrase = form.format(name=name, label=label)
-                found.append(Rule(label, keyword.encode(), phrase_pattern(phrase), priority, certainty))
+                found.append(Rule(label, keyword_of(name), phrase_pattern(phrase, spellings=True), priority, certainty))
     return tuple(found)
 
 

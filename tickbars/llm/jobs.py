@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import licenses, mixing, near_join, pieces, quality, repeats, topk, urls
+from tickbars.llm import alignment, articles, licenses, mixing, near_join, pieces, quality, repeats, topk, urls
 from tickbars.llm.tables import read
 
 #: Decisions made by people: the start of a URL, from its domain on, and what happens to it.
@@ -19,6 +19,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_model() -> str:
+    """The byte-level BPE tokenizer in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding."""
     return topk.nearest_of_sample(read(spark, folder, "embeddings"))
@@ -59,3 +64,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by weights learned from the pages that mark their articles."""
+    pages = read(spark, folder, "pages")
+    return articles.extract(pages, articles.learn_weights(pages))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    return alignment.align(read(spark, folder, "documents"), byte_model(), piece_model())

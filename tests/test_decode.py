@@ -114,6 +114,14 @@ def test_encode_round_trip(spark):
     ('{"symbol": "A", "meta": {"symbol": 1}, "price": 1.0}', ("A", 1.0, False, None)),
     ('{"symbol": "A", "current_price": "NaN", "price": 2.0}', ("A", 2.0, True, "bad_field")),
     ('{"symbol": "A", "current_price": NaN, "price": 2.0}', ("A", None, False, None)),
+    ('{"a": {"b": 1}, "symbol": 5, "price": 1.0}', (None, 1.0, True, "bad_field")),
+    ('{"a": "{", "symbol": 5, "price": 1.0}', (None, 1.0, True, "bad_field")),
+    ('{"symbol": true, "price": 1.0}', (None, 1.0, True, "bad_field")),
+    ('{"symbol": "A", "price": 1.0}{"symbol": "B"}', (None, None, True, "malformed")),
+    ('{"symbol": "A", "price": 1.0},{"symbol": "B"}', (None, None, True, "malformed")),
+    ('{"symbol": "A", "price": 1.0}]', (None, None, True, "malformed")),
+    ('[{"symbol": "A", "price": 1.0}]', (None, None, True, "malformed")),
+    ("null", (None, None, True, "malformed")),
     ("   ", (None, None, True, "malformed")),
     ('{"symbol": "A", "price": 1.0} junk', (None, None, True, "malformed")),
     ("{'symbol': 'A', 'price': 1.0}", (None, None, True, "malformed")),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Text in single quotes is no JSON.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-
 _NO_NUMBER = r"(NaN|[+-]?INF|[+-]?Infinity)"
+#: Key that follows a text when it is parsed; a control character keeps it apart from keys in the text.
+_END = "\u0003"
 
 
 def _keyed(names: list[str]) -> str:
@@ -16,19 +15,38 @@ def _keyed(names: list[str]) -> str:
     return rf'"({"|".join(names)})"(\s*:\s*)'
 
 
-def looks_like_object(text: Column) -> Column:
-    """Whether a text starts and ends like a JSON object; the parser ignores what follows a complete one."""
-    return text.rlike(r"(?s)^\s*\{.*\}\s*$")
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse a text that holds one JSON object and nothing else.
 
+    ``fields`` declares the object, as ``struct<name:type,...>`` or a map. Returns a struct:
+    :func:`the_object` is NULL for any other text, and ``broken`` is set if a value did not fit its type.
+    The parser ignores what follows a complete value; the text is
+    therefore parsed inside a larger one, whose end must be reached.
+    """
+    whole = F.concat(F.lit('{"object":['), text, F.lit('],"\\u0003":0}'))
+    return F.from_json(whole, f"object array<{fields}>, `{_END}` int, broken string",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+
+
+def the_object(parsed: Column) -> Column:
+    """The object of a text parsed by :func:`parse_object`; NULL if the text was anything but one JSON object."""
+    return F.when(parsed[_END].isNotNull() & (F.size(parsed["object"]) == 1), F.get(parsed["object"], F.lit(0)))
 
-def strict_numbers(text: Column, names: list[str]) -> Column:
-    """JSON text in which a quoted NaN or infinity under these keys is plain text, not a number."""
-    return F.regexp_replace(text, _keyed(names) + f'"{_NO_NUMBER}"', '"$1"$2"-"')
 
+def text_value(value: Column) -> Column:
+    """A VARIANT's text; NULL for a value of any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
-def holds_no_text(text: Column, names: list[str]) -> Column:
-    """Whether one of these keys of the object itself has a value other than a text or null."""
-    return text.rlike(r"(?s)^[^{}]*\{[^{}]*" + _keyed(names) + r'[^"n\s]')
+
+def is_other_than_text(value: Column) -> Column:
+    """Whether a VARIANT holds a value that is neither a text nor null."""
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
+def strict_numbers(text: Column, names: list[str]) -> Column:
+    """JSON text in which a quoted NaN or infinity under these keys is plain text, not a number."""
+    quoted = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')  # cheap, and mostly false
+    return F.when(quoted, F.regexp_replace(text, _keyed(names) + f'"{_NO_NUMBER}"', '"$1"$2"-"')).otherwise(text)
 
 
 def bare_numbers(text: Column, names: list[str]) -> Column:

@@ -7,18 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import clean_price, parse_quote_time
-from tickbars.functions.json_text import JSON_OPTIONS, holds_no_text, looks_like_object, strict_numbers
-from tickbars.sources.schemas import CORRUPT_COLUMN, TICK_COLUMNS, TICK_PAYLOAD_SCHEMA
+from tickbars.functions.json_text import is_other_than_text, parse_object, strict_numbers, text_value, the_object
+from tickbars.sources.schemas import TICK_COLUMNS, TICK_PAYLOAD_SCHEMA
 
-_PARSE_SCHEMA = T.StructType(TICK_PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-_PARSE_OPTIONS = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 _NUMBERS = [f.name for f in TICK_PAYLOAD_SCHEMA if isinstance(f.dataType, T.DoubleType)]
 _TEXTS = [f.name for f in TICK_PAYLOAD_SCHEMA if isinstance(f.dataType, T.StringType)]
+#: Columns of the bar analytics, and the payload fields they come from.
+ANALYTIC_COLUMNS = ["partition", "offset", "symbol", "event_time", "price", "percent_change"]
+_ANALYTIC_FIELDS = {"symbol", "timestamp", "current_price", "price", "percent_change"}
 
 
-def _is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (any value types)."""
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull() & looks_like_object(text)
+def _parsed(messages: DataFrame, names: set[str]) -> DataFrame:
+    """Messages with the payload fields ``names`` in ``_d``, and ``_no_object`` and ``_wrong_type``.
+
+    Each value is parsed once, by its own JSON type: text fields arrive as VARIANT, which keeps the type.
+    """
+    text = F.col("value").cast("string")
+    texts, numbers = [n for n in _TEXTS if n in names], [n for n in _NUMBERS if n in names]
+    fields = ",".join([f"{n}:variant" for n in texts] + [f"{n}:double" for n in numbers])
+    # A one-element explode keeps the parse in its own operator: without
+    # it the optimizer inlines from_json into every pushed-down filter
+    # and the payload is parsed once per reference.
+    parsed = messages.withColumn("_p", F.explode(F.array(parse_object(strict_numbers(text, numbers), f"struct<{fields}>"))))
+    d = the_object(F.col("_p"))
+    wrong = F.col("_p.broken").isNotNull()
+    for name in texts:
+        wrong = wrong | is_other_than_text(d[name])
+    values = [text_value(d[n]).alias(n) for n in texts] + [d[n].alias(n) for n in numbers]
+    return parsed.select("*", F.when(d.isNotNull(), F.struct(*values)).alias("_d"),
+                         (d.isNull() & (F.length("value") > 0)).alias("_no_object"), (d.isNotNull() & wrong).alias("_wrong_type"))
+
+
+def _price() -> Column:
+    return clean_price(F.coalesce(F.col("_d.current_price"), F.col("_d.price")))
 
 
 def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
@@ -26,8 +47,8 @@ def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
 
     * ``value`` is UTF-8 JSON parsed against the tick payload schema; unknown
       keys are ignored and missing keys give NULL. A field of the wrong JSON
-      type (a quoted number) is NULL and marks the tick ``corrupt``; a value
-      that is not a JSON object gives all-NULL fields and ``corrupt``. NULL and
+      type (a quoted number, a symbol that is a number) is NULL and marks the tick ``corrupt``; a value
+      that is not one JSON object gives all-NULL fields and ``corrupt``. NULL and
       empty values are not corrupt.
     * ``price`` is ``current_price`` when that is not NULL, else the older
       ``price`` key; NaN becomes NULL.
@@ -39,66 +60,41 @@ def decode_ticks(messages: DataFrame, envelope: bool = False) -> DataFrame:
     keeps the raw key/value, the broker time and fault flags used by the
     quarantine and feed-health reports.
     """
-    text = F.col("value").cast("string")
-    body = F.when(looks_like_object(text), strict_numbers(text, _NUMBERS))
-    d = F.col("_d")
-    parsed = messages.select(
-        "partition",
-        "offset",
-        "key",
-        "value",
-        F.col("timestamp").alias("broker_time"),
-        # A one-element explode keeps the parse in its own operator: without
-        # it the optimizer inlines from_json into every pushed-down filter
-        # and the payload is parsed once per reference.
-        F.explode(F.array(F.struct(
-            F.from_json(body, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("fields"),
-            (body.isNull() & (F.length("value") > 0)).alias("no_object"),
-            F.coalesce(holds_no_text(text, _TEXTS), F.lit(False)).alias("no_text"),
-        ))).alias("_p"),
-    ).withColumn("_d", F.col("_p.fields"))
-    # The parser turns any value of a text field into text.
-    string = lambda name: F.when(~(F.col("_p.no_text") & holds_no_text(text, [name])), d[name])
-    quote_time = parse_quote_time(string("timestamp"))
-    corrupt = F.coalesce(d[CORRUPT_COLUMN].isNotNull(), F.lit(False)) | F.coalesce(F.col("_p.no_object"), F.lit(False)) | F.col("_p.no_text")
-    empty = F.col("value").isNull() | (F.length("value") == 0)
+    quote_time = parse_quote_time(F.col("_d.timestamp"))
+    empty = F.coalesce(F.length("value") == 0, F.lit(True))
+    no_object = F.coalesce("_no_object", F.lit(False))
     cols = [
         F.col("partition"),
         F.col("offset"),
-        string("symbol").alias("symbol"),
-        clean_price(F.coalesce(d["current_price"], d["price"])).alias("price"),
-        d["change"].alias("change"),
-        d["percent_change"].alias("percent_change"),
-        d["high"].alias("high"),
-        d["low"].alias("low"),
-        d["open"].alias("open"),
-        d["previous_close"].alias("previous_close"),
-        string("source").alias("source"),
-        F.coalesce(quote_time, F.col("broker_time")).alias("event_time"),
-        corrupt.alias("corrupt"),
+        F.col("_d.symbol").alias("symbol"),
+        _price().alias("price"),
+        *[F.col(f"_d.{n}").alias(n) for n in ("change", "percent_change", "high", "low", "open", "previous_close", "source")],
+        F.coalesce(quote_time, F.col("timestamp")).alias("event_time"),
+        (no_object | F.col("_wrong_type")).alias("corrupt"),
     ]
     if envelope:
         cols += [
             F.col("key"),
             F.col("value"),
-            F.col("broker_time"),
+            F.col("timestamp").alias("broker_time"),
             empty.alias("empty"),
-            # Only corrupt rows pay for the second parse (CASE evaluates lazily).
-            F.when(corrupt, ~_is_json_object(text)).otherwise(F.lit(False)).alias("malformed"),
+            no_object.alias("malformed"),
             (~empty & quote_time.isNull()).alias("time_fallback"),
         ]
-    return parsed.select(*cols)
+    return _parsed(messages, {*_NUMBERS, *_TEXTS}).select(*cols)
 
 
-def analytic_ticks(messages: DataFrame) -> DataFrame:
+def analytic_ticks(messages: DataFrame, broker_time: bool = False) -> DataFrame:
     """Ticks that feed the bar analytics: decoded, symbol present (as sent).
 
-    Retries and late ticks stay in; only the columns bars need are kept so the
-    JSON parse and the scan are pruned.
+    Retries and late ticks stay in. Only the payload fields that bars need are
+    parsed. ``broker_time`` adds the time when the message was sent.
     """
-    return decode_ticks(messages).where(F.col("symbol").isNotNull()).select(
-        "partition", "offset", "symbol", "event_time", "price", "percent_change"
-    )
+    event_time = F.coalesce(parse_quote_time(F.col("_d.timestamp")), F.col("timestamp"))
+    extra = [F.col("timestamp").alias("broker_time")] if broker_time else []
+    return _parsed(messages, _ANALYTIC_FIELDS).where(F.col("_d.symbol").isNotNull()).select(
+        "partition", "offset", F.col("_d.symbol").alias("symbol"), event_time.alias("event_time"), _price().alias("price"),
+        F.col("_d.percent_change").alias("percent_change"), *extra)
 
 
 def quarantine_reason(ticks_with_envelope: DataFrame) -> Column:

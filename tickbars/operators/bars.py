@@ -74,7 +74,7 @@ def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extr
         # the streaming state store.
         ticks = ticks.withColumn("window", w)
         p = F.col(price)
-        rank = F.when(p.isNotNull(), _decimal_rank(F.unix_micros(time) - F.unix_micros(F.col("window.start"))))
+        rank = F.when(p.isNotNull(), tick_rank(F.unix_micros(time) - F.unix_micros(F.col("window.start"))))
         aggs = [
             F.min_by(p, rank).alias("open"), F.max(p).alias("high"), F.min(p).alias("low"),
             F.max_by(p, rank).alias("close"), F.avg(p).alias("mean_price"), F.stddev_samp(p).alias("price_stddev"),
@@ -89,7 +89,7 @@ def _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extr
     return _finish(bars, key)
 
 
-def _decimal_rank(relative_us: Column) -> Column:
+def tick_rank(relative_us: Column) -> Column:
     """Exact order key: relative microseconds, then offset, then partition, in decimal(38,0)."""
     dec = "decimal(38,0)"
     return (relative_us.cast(dec) * F.lit(Decimal(10**29))
@@ -111,7 +111,7 @@ def pane_summaries(ticks: DataFrame, pane_s: int, key: str | list[str] = "symbol
     us = F.unix_micros(time)
     start_us = us - F.pmod(us, F.lit(pane_us))
     p = F.col(price)
-    rank = F.when(p.isNotNull(), _decimal_rank(us - start_us))
+    rank = F.when(p.isNotNull(), tick_rank(us - start_us))
     aggs = [
         F.count(F.lit(1)).alias("_n"),
         F.count(p).alias("_np"),

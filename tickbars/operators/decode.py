@@ -136,6 +136,24 @@ def clean_ticks(messages: DataFrame) -> DataFrame:
     return t.where(quarantine_reason(t).isNull()).select(*TICK_COLUMNS)
 
 
+def payload_schema_drift(messages: DataFrame) -> DataFrame:
+    """Every key and JSON type that occurs in the messages' objects: how often, since when, and whether the tick schema expects it."""
+    parsed = messages.select("timestamp", F.explode(F.array(parse_object(F.col("value").cast("string"), "map<string,variant>"))).alias("p"))
+
+    def typed(entry: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        name = F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).otherwise("number")
+        return F.struct(entry["key"].alias("field"), name.alias("json_type"))
+
+    # A key repeated in one message counts once for each type.
+    fields = F.array_distinct(F.transform(F.map_entries(the_object(F.col("p"))), typed))
+    rows = parsed.select("timestamp", F.explode(fields).alias("f")).select("timestamp", "f.*")
+    counted = rows.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    own = F.when(F.col("field").isin(_TEXTS), "string").when(F.col("field").isin(_NUMBERS), "number")
+    return counted.withColumn("expected", F.coalesce(own.isNotNull() & F.col("json_type").isin("null", own), F.lit(False)))
+
+
 # Reference SQL (DuckDB dialect, view ``tick_messages``) stating the decoding
 # rules; times come out as naive UTC timestamps. The numeric fields repeat
 # one rule, so their expressions are generated.

@@ -105,7 +105,7 @@ def bar_messages(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         "symbol", "period_start",
         message_key(F.col("symbol")).alias("key"),
-        json_value(fields).alias("value"),
+        json_value(fields, [name for name, kind in metrics.dtypes if kind == "double"]).alias("value"),
     )
 
 

@@ -83,3 +83,23 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
         F.when(fell, F.col("worst.price")).alias("trough_price"),
         F.when(fell, F.col("worst.event_time")).alias("trough_time"),
     )
+
+
+def market_beta(ticks: DataFrame) -> DataFrame:
+    """How strongly each symbol moves with the market, the mean one-minute return of all symbols.
+
+    The market is one row a minute, joined back to the returns, so symbols are never paired.
+    ``beta`` and ``r2`` are NULL under three returns or if nothing varies.
+    """
+    closes = minute_bars(ticks, watermark=None).where("close > 0").select("symbol", F.unix_micros("window_start").alias("minute"), "close")
+    before = Window.partitionBy("symbol").orderBy("minute")
+    moved = closes.withColumns({"last_minute": F.lag("minute").over(before), "last_close": F.lag("close").over(before)})
+    returns = moved.where(F.col("minute") - F.col("last_minute") == MINUTE).select(
+        "symbol", "minute", ((F.col("close") - F.col("last_close")) / F.col("last_close") * 100).alias("ret"))
+    market = returns.groupBy("minute").agg(F.avg("ret").alias("market"))
+    sums = returns.join(market, "minute").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.covar_pop("ret", "market").alias("both"),
+        F.var_pop("ret").alias("own"), F.var_pop("market").alias("all"))
+    enough = (F.col("n_obs") >= 3) & (F.col("all") > 0)
+    return sums.select("symbol", "n_obs", F.when(enough, F.col("both") / F.col("all")).alias("beta"),
+                       F.when(enough & (F.col("own") > 0), F.col("both") * F.col("both") / (F.col("own") * F.col("all"))).alias("r2"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions import normalized_symbol
-from tickbars.operators.bars import window_bars
+from tickbars.functions import normalized_symbol, percent_change, utc_date
+from tickbars.operators.bars import pane_summaries, window_bars
 from tickbars.operators.decode import DECODED_MESSAGES_SQL
 
 # Largest list (distinct symbols) shipped to every task as a broadcast.
@@ -64,6 +64,26 @@ def watchlist_coverage(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def watchlist_digest(ticks: DataFrame, watchlist: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Daily report of every list: how each listed symbol moved, how often it spiked, and its place in the list.
+
+    Days and their spikes come from the same one-minute states of the priced ticks.
+    Symbols are matched trimmed and upper-cased; entries made twice count once.
+    """
+    listed = watchlist.select("list_name", normalized_symbol(F.col("symbol")).alias("symbol")).where("symbol IS NOT NULL").distinct()
+    t = ticks.where("price IS NOT NULL").withColumn("symbol", normalized_symbol(F.col("symbol")))
+    minutes = pane_summaries(t.join(sized_broadcast(listed.select("symbol").distinct()), "symbol", "left_semi"), 60)
+    spike = F.abs(percent_change(F.col("_open"), F.col("_close"))) > threshold
+    days = minutes.groupBy("symbol", utc_date(F.timestamp_micros("_pane")).alias("trade_date")).agg(
+        F.min_by("_open", "_pane").alias("open"), F.max("_hi").alias("high"), F.min("_lo").alias("low"),
+        F.max_by("_close", "_pane").alias("close"), F.count(F.when(spike, 1)).alias("spikes"))
+    days = days.withColumn("change_pct", percent_change(F.col("open"), F.col("close")))
+    place = Window.partitionBy("list_name", "trade_date").orderBy(F.col("change_pct").desc_nulls_last(), "symbol")
+    return listed.join(days, "symbol").select(
+        "list_name", "trade_date", "symbol", "open", "high", "low", "close", "change_pct", "spikes",
+        F.row_number().over(place).cast("long").alias("position"))
+
+
 def minute_returns(ticks: DataFrame) -> DataFrame:
     """Close-to-close percent return of each minute against the minute just before."""
     bars = window_bars(ticks, "1 minute").select("symbol", "window_start", "close")

@@ -11,11 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tickbars.operators.quotes import quote_messages
+from tickbars.config import fresh_dir
+from tickbars.operators.decode import analytic_ticks
+from tickbars.operators.quotes import quote_messages, validated_replies
+from tickbars.operators.recovery import lost_quotes
 from tickbars.sources import streams, tables
+from tickbars.sources.versions import VersionedTable
 
 LEDGER_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 
@@ -63,3 +68,45 @@ def publish_new_quotes(
     send(todo)
     todo.select("request_id").write.mode("append").parquet(ledger_path)
     return todo.count()
+
+
+OUTBOX_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+
+
+def outbox(spark: SparkSession, path: str) -> VersionedTable:
+    """Messages on their way to a topic. A message and its request id are stored in one step, so none is posted twice or lost."""
+    return VersionedTable(spark, path, OUTBOX_SCHEMA)
+
+
+def post(messages: DataFrame, box: VersionedTable) -> None:
+    """Post the messages whose request_id the outbox does not hold yet."""
+    box.append(unpublished(messages, box.read().select("request_id")))
+
+
+def relay(box: VersionedTable, send: Callable[[DataFrame], None], after: int = 0) -> int:
+    """Send what was posted after version ``after``; returns the version to go on from.
+
+    Store the returned version only after this call: a relay that breaks off sends its messages again.
+    """
+    version = box.state()["version"]
+    if version > after:
+        send(box.read(after=after).select("key", "value"))
+    return version
+
+
+def quote_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Post the kept quotes of ``folder`` to the outbox at ``path`` (a new one by default), each request once; returns the outbox."""
+    box = outbox(spark, path or fresh_dir(spark, "quote_ingest"))
+    post(quote_messages(tables.vendor_responses(spark, folder)), box)
+    return box.read()
+
+
+def lost_quote_recovery(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Quotes that never reached the tick feed; they are posted to the outbox at ``path`` for sending again, each request once."""
+    replies = tables.vendor_responses(spark, folder)
+    kept = validated_replies(replies).where("reason IS NULL").select("request_id", "symbol", "fetched_at", F.col("c").alias("current_price"))
+    root = fresh_dir(spark, "lost_quotes")
+    lost_quotes(kept, analytic_ticks(tables.tick_messages(spark, folder))).write.parquet(f"{root}/lost")
+    lost = spark.read.parquet(f"{root}/lost")
+    post(quote_messages(replies).join(lost.select("request_id"), "request_id", "left_semi"), outbox(spark, path or f"{root}/outbox"))
+    return lost

@@ -17,6 +17,7 @@ from tickbars.operators import (
     models,
     quality,
     quotes,
+    recovery,
     sequences,
     serving,
     signals,
@@ -48,6 +49,10 @@ def corrupt_messages(spark: SparkSession, folder: str) -> DataFrame:
     return decode.corrupt_messages(tables.tick_messages(spark, folder))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return decode.payload_schema_drift(tables.tick_messages(spark, folder))
+
+
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     from tickbars.operators.encode import encode_ticks
 
@@ -162,6 +167,14 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return signals.max_drawdown(_ticks(spark, folder))
 
 
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.market_beta(_ticks(spark, folder))
+
+
+def late_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.late_restatements(decode.analytic_ticks(tables.tick_messages(spark, folder), broker_time=True))
+
+
 # --- tick sequences -----------------------------------------------------------
 
 def tick_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,17 +237,17 @@ def vendor_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.vendor_status_summary(tables.vendor_responses(spark, folder))
 
 
-def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages the ingestion job publishes (``plans.ingest.publish_new_quotes`` sends them)."""
-    return quotes.quote_messages(tables.vendor_responses(spark, folder), QUOTE_SOURCE)
+def _valid_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    replies = quotes.validated_replies(tables.vendor_responses(spark, folder))
+    return replies.where(F.col("reason").isNull()).select("request_id", "symbol", "fetched_at", F.col("c").alias("current_price"))
 
 
 def feed_vs_vendor_check(spark: SparkSession, folder: str) -> DataFrame:
-    replies = tables.vendor_responses(spark, folder)
-    valid = quotes.validated_replies(replies).where(F.col("reason").isNull()).select(
-        "request_id", "symbol", "fetched_at", F.col("c").alias("current_price")
-    )
-    return quality.feed_vs_vendor_check(valid, _decoded(spark, folder))
+    return quality.feed_vs_vendor_check(_valid_quotes(spark, folder), _decoded(spark, folder))
+
+
+def merged_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.merged_price_history(_ticks(spark, folder), _valid_quotes(spark, folder))
 
 
 # --- watchlists -------------------------------------------------------------------
@@ -248,6 +261,10 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return watchlist.watchlist_coverage(_decoded(spark, folder), tables.watchlist(spark, folder))
 
 
+def watchlist_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlist.watchlist_digest(_ticks(spark, folder), tables.watchlist(spark, folder))
+
+
 def return_correlations(spark: SparkSession, folder: str, list_name: str = "core") -> DataFrame:
     return watchlist.return_correlations(_ticks(spark, folder), tables.watchlist(spark, folder), list_name)
 

@@ -97,18 +97,3 @@ def test_feed_vs_vendor(spark):
     assert got[2]["tick_price"] == 104.0 and got[2]["flagged"]
     assert got[3]["tick_price"] is None and got[3]["flagged"] is False
     assert got[4]["tick_price"] == 200.0
-
-
-def test_late_data_report(spark):
-    rows = [
-        message(0, {"symbol": "A", "price": 1.0, "timestamp": "2024-01-01T10:00:00"}, broker="2024-01-01T10:00:00"),
-        message(1, {"symbol": "A", "price": 1.0, "timestamp": "2024-01-01T10:05:00"}, broker="2024-01-01T10:05:00"),
-        message(2, {"symbol": "A", "price": 1.0, "timestamp": "2024-01-01T10:03:30"}, broker="2024-01-01T10:05:01"),
-        message(3, {"symbol": "A", "price": 1.0, "timestamp": "2024-01-01T10:02:00"}, broker="2024-01-01T10:06:01"),
-    ]
-    r = quality.late_data_report(messages_df(spark, rows)).collect()
-    got = {(x["analytic"], x["offset"]) for x in r}
-    # 10:03:30 is late only under one minute of lateness; 10:02:00 under both.
-    assert got == {("price_spikes", 2), ("rolling_metrics", 2), ("simple_summary", 2),
-                   ("price_spikes", 3), ("rolling_metrics", 3), ("simple_summary", 3), ("moving_averages", 3)}
-    assert not any(x["output_mode"] == "complete" for x in r)

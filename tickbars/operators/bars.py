@@ -178,9 +178,8 @@ def pane_length(size_s: int, slide_s: int) -> int | None:
     return None
 
 
-def _pane_bars(ticks, size_s, slide_s, pane_s, key, time, price, extra_means) -> DataFrame:
+def _windows_of_panes(panes, size_s, slide_s, key, extra_means) -> DataFrame:
     slide_us = slide_s * 1_000_000
-    panes = pane_summaries(ticks, pane_s, key, time, price, extra_means)
     span = size_s // slide_s
     # A pane lies in the `span` windows starting 0..span-1 slides before the
     # slide-aligned start at or before it.
@@ -221,11 +220,16 @@ def window_bars(
     state kept for open windows. ``extra_means`` adds means of other columns
     (name -> input column), e.g. the vendor's percent change; ``extra`` adds
     arbitrary aggregates and forces the direct plan.
+
+    ``ticks`` may also be pane states (see :func:`pane_summaries`) whose
+    length divides the slide; their means must have the names in ``extra_means``.
     """
     extras = dict(extra or {})
     means = dict(extra_means or {})
     size_s = _seconds(size)
     slide_s = _seconds(slide) if slide else size_s
+    if "_pane" in ticks.columns:
+        return _windows_of_panes(ticks, size_s, slide_s, key, means)
     pane_s = pane_length(size_s, slide_s) if size_s % slide_s == 0 else None
     pane_ok = (
         not ticks.isStreaming
@@ -234,6 +238,7 @@ def window_bars(
         and pane_s is not None
     )
     if pane_ok:
-        return _pane_bars(ticks, size_s, slide_s, pane_s, key, time, price, {n: F.col(c) for n, c in means.items()})
+        panes = pane_summaries(ticks, pane_s, key, time, price, {n: F.col(c) for n, c in means.items()})
+        return _windows_of_panes(panes, size_s, slide_s, key, means)
     extras.update({n: F.avg(c) for n, c in means.items()})
     return _direct_bars(ticks, size, slide, key, time, price, tiebreak, watermark, extras)

@@ -163,63 +163,6 @@ def feed_vs_vendor_check(quotes: DataFrame, ticks: DataFrame, lookback_seconds:
     )
 
 
-# Analytic, output mode and allowed lateness of each streaming analytic.
-STREAMING_ANALYTICS = [
-    ("moving_averages", "update", 120),
-    ("price_spikes", "append", 60),
-    ("rolling_metrics", "update", 60),
-    ("simple_summary", "update", 60),
-    ("top_movers", "complete", 120),
-]
-
-
-def watermark_at_arrival(ticks: DataFrame, delay_seconds: int, bucket_seconds: int | None = None) -> DataFrame:
-    """Add ``watermark``: max event time of earlier arrivals minus the allowed lateness.
-
-    Arrival order is broker time, then partition, then offset. The running
-    maximum is computed per range segment of that order and carried across
-    segments by a table with one row per segment, so no task sees the whole
-    feed.
-    """
-    order = ["broker_time", "partition", "offset"]
-    b = segmented(ticks, [], tuple(order), bucket_seconds)
-    earlier = Window.partitionBy(SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in", F.max("event_time").over(earlier))
-    per = b.groupBy(SEGMENT).agg(F.max("event_time").alias("_bmax"))
-    before = Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select(SEGMENT, F.max("_bmax").over(before).alias("_carry"))
-    seen = F.greatest(F.col("_in"), F.col("_carry"))
-    return b.join(carry, SEGMENT).withColumn(
-        "watermark", seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    ).drop(SEGMENT, "_in", "_carry")
-
-
-def late_data_report(messages: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
-    """Ticks each streaming analytic drops as too late, per output mode.
-
-    A tick is dropped when its event time is below the watermark at its
-    arrival (the watermark advancing with every message, the tightest case of
-    micro-batching). Complete mode keeps every tick, so it reports none. The
-    running maximum is computed once; each tick is then checked against every
-    analytic's allowed lateness.
-    """
-    t = decode_ticks(messages, envelope=True).where(F.col("symbol").isNotNull()).select(
-        "partition", "offset", "symbol", "event_time", "broker_time"
-    )
-    seen = watermark_at_arrival(t, 0, bucket_seconds).withColumnRenamed("watermark", "_seen")
-    rules = F.array(*[
-        F.struct(F.lit(n).alias("analytic"), F.lit(m).alias("output_mode"), F.lit(d).alias("allowed_lateness_seconds"))
-        for n, m, d in STREAMING_ANALYTICS if m != "complete"
-    ])
-    r = seen.select("*", F.explode(rules).alias("_rule")).select("*", "_rule.*").drop("_rule")
-    watermark = F.col("_seen") - F.make_dt_interval(secs=F.col("allowed_lateness_seconds"))
-    r = r.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
-    return r.select(
-        "analytic", "output_mode", "allowed_lateness_seconds", "partition", "offset", "symbol",
-        "event_time", "broker_time", "watermark",
-        seconds_between(F.col("event_time"), F.col("watermark")).alias("behind_seconds"),
-    )
-
 
 # Reference SQL (DuckDB dialect) for the exact-valued feed-quality reports.
 LATE_ARRIVALS_SQL = f"""

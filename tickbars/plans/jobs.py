@@ -75,10 +75,6 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_health(tables.tick_messages(spark, folder))
 
 
-def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_data_report(tables.tick_messages(spark, folder))
-
-
 def quote_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quote_consistency(_decoded(spark, folder))
 

@@ -139,3 +139,14 @@ def test_documents_lose_repeats_and_empty_ones_go(spark):
     rows = {x.doc_id: x for x in repeats.without_repeats(docs).collect()}
     assert {i: x.text for i, x in rows.items()} == {1: "before  after", 2: "alone", 3: None}
     assert rows[1].n_chars == 13
+
+
+def test_repeats_are_cut_whatever_the_columns_are_called(spark):
+    """Rows keep columns named like the operator's own."""
+    shared = "é" * 150  # 300 bytes; the space before it repeats as well
+    docs = documents(spark, [f"one {shared} end", f"two {shared}", shared, None, "alone"])
+    for name in ("_key", "_text", "kept", "id", "cut", "row"):
+        docs = docs.withColumn(name, docs["doc_id"] * 2)
+    rows = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    assert {i: r.text for i, r in rows.items()} == {0: "one end", 1: "two", 3: None, 4: "alone"}
+    assert all(r["kept"] == r["row"] == 2 * i for i, r in rows.items()) and rows[0].n_chars == 7

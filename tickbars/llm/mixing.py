@@ -148,11 +148,11 @@ def mix_order(rows: DataFrame, key: str, source: str, weights: dict[str, float]
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All rows of ``docs`` with their ``slot``, in mixed order.
+    """All rows of ``docs`` with their ``slot``, which replaces a column of that name, in mixed order.
 
     Part files and the rows in them follow the slots, but readers may take
     files in another order; sorting by ``slot`` restores the mix.
     """
     slots = mix_order(docs, "doc_id", "source", weights).select("doc_id", "slot")
-    return (docs.join(slots, "doc_id").repartitionByRange("slot").sortWithinPartitions("slot")
-            .select(*docs.columns, "slot"))
+    rest = docs.drop("slot")
+    return rest.join(slots, "doc_id").repartitionByRange("slot").sortWithinPartitions("slot").select(*rest.columns, "slot")

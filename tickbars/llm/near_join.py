@@ -34,7 +34,7 @@ STEP = 25
 #: Pairs are dropped when they reach the threshold with less than this probability.
 TOLERANCE = 1e-4
 #: Texts of a bucket, and n-grams and texts of a group, that are compared in one piece.
-BUCKET, GROUP, TEXTS = 4096, 2_000_000, 2048
+BUCKET, GROUP, TEXTS = 4096, 1_000_000, 1536
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 

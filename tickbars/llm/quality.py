@@ -8,6 +8,7 @@ weighted mean. One broken passage can thus decide about a long text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -178,9 +179,10 @@ def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is accepted."""
     model = fit_quality(docs, labels)
 
-    def accept(batches):
-        for batch in slices(batches, "text"):
-            scores = model.score(*passages(*text_bytes(batch["text"])))
-            yield batch.filter(pa.array(scores >= ACCEPT))
+    @F.arrow_udf("boolean")
+    def accepted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            scores = [model.score(*passages(*text_bytes(part["text"]))) for part in slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text")]
+            yield pa.array(np.concatenate([*scores, np.zeros(0)]) >= ACCEPT)
 
-    return docs.mapInArrow(accept, docs.schema)
+    return docs.where(accepted("text"))  # only texts go to Python, and only decisions come back

@@ -272,11 +272,11 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[end:]]), runs
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200, readable: bool = False) -> DataFrame:
     """Each text without every byte that lies in a repeated passage of ``width`` bytes.
 
     Returns ``key``, ``kept`` (binary UTF-8, which may be cut inside a
-    character), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed
+    character; ``readable`` leaves such a character out), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed
     runs). Passages are judged on the texts as they come, so all copies go.
     Keys are integers without repeats; a null text counts as empty.
     """
@@ -290,7 +290,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
             for i, body, found in zip(*(batch[c].to_pylist() for c in ("id", "text", "spans")), strict=True):
                 body = (body or "").encode()
                 kept, runs = cut(body, [(s["start"], s["end"]) for s in found or ()])
-                rows.append((i, kept, len(body), len(body) - len(kept), runs))
+                removed = len(body) - len(kept)
+                rows.append((i, kept.decode(errors="ignore").encode() if readable else kept, len(body), removed, runs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _CUT.types, strict=True)], _CUT.names)
 
@@ -309,12 +310,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     Bytes of a character that a cut leaves incomplete go too. A column
     ``n_chars`` is counted anew.
     """
-    readable = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode(errors="ignore")), "string")
-    cuts = (remove_repeats(docs, key, text, width).where("n_removed > 0")
-            .select(F.col(key).alias("_key"), readable("kept").alias("_text")))
-    joined = docs.join(cuts, docs[key] == cuts["_key"], "left")
-    left = joined.withColumn(text, F.when(F.col("_key").isNotNull(), F.col("_text")).otherwise(F.col(text)))
-    left = left.where("_key IS NULL OR _text != ''")
+    cuts = remove_repeats(docs, key, text, width, readable=True).where("n_removed > 0").select(F.struct(F.col(key).alias("id"), "kept").alias("cut"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of theirs can clash
+    joined = rows.join(cuts, F.col(f"row.{key}") == F.col("cut.id"), "left").where("cut IS NULL OR length(cut.kept) > 0")
+    kept = F.when(F.col("cut").isNull(), F.col(f"row.{text}")).otherwise(F.col("cut.kept").cast("string"))
+    left = joined.select(*[kept.alias(text) if c == text else F.col(f"row.{c}") for c in docs.columns])
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -155,39 +155,44 @@ def test_mix_stays_within_one_row_of_the_weights(spark):
 @pytest.mark.parametrize("weights", [
     {f"s{k:02}": (1_000_000 if k == 0 else 100_000 + 6_533 * k) ** 0.7 for k in range(16)},
     {"hot": 1 / 3, "rare": 0.0001, "rest": 2 / 3 - 0.0001},
-    {"hot": 2500.0} | {f"s{k}": 0.5 + k / 5000 for k in range(5000)}])
-def test_long_mixes_stay_near_weights_that_fit_no_cycle(weights):
-    assert mixing.exact_cycle(weights) is None
-    steps, total, length = mixing.halvings(weights), sum(weights.values()), 300_000
-    taken = np.zeros(length + 1, int)
-    for source, w in weights.items():
-        slots = np.array([mixing.slot_after(steps[source], i) for i in range(1, int(w / total * length) + 3)])
-        slots = slots[slots <= length]
-        taken[slots] += 1
-        seen = np.searchsorted(slots, np.arange(1, length + 1), side="right") if w / total > 0.0002 or source == "s0" else None
-        assert seen is None or np.abs(seen - w / total * np.arange(1, length + 1)).max() < 2
-    assert np.all(taken[1:] == 1)
-
-
-def test_rows_take_the_slots_of_weights_that_fit_no_cycle(spark):
-    weights = {"a": 2 ** 0.5, "b": 1.0, "": 0.01}
+    {"hot": 2500.0} | {f"s{k}": 0.5 + k / 5000 for k in range(5000)},
+    {"x": 1}, {"x": 1, "y": 1e-6}, {f"s{k}": k + 1 for k in range(37)}])
+def test_blocks_stay_between_release_and_deadline(weights):
+    total, length = sum(weights.values()), 50_000
+    slots = mixing.schedule({s: int(w / total * length) + 2 for s, w in weights.items()}, weights)
+    taken = sorted(slot for own in slots.values() for slot in own)
+    assert taken[:length] == list(range(length))
+    for s, own in slots.items():
+        i, share = np.arange(len(own)), weights[s] / total
+        assert np.all(own > i / share - 1 - 1e-6) and np.all(np.array(own) < (i + 1) / share + 1e-6)
+
+
+def test_large_uneven_sources_stay_within_one_block(spark):
+    """Sources of different sizes, in blocks of several rows, against their exact shares."""
+    counts = {"a": 7000, "b": 2411, "c": 907, "d": 13, None: 311}
+    rows = [(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
+    weights = {s or "": n ** 0.7 for s, n in counts.items()}
+    total, size = sum(weights.values()), -(-len(rows) // 1500)
+    out = mixing.mix_order(spark.createDataFrame(rows, "doc_id long, source string"), "doc_id", "source", blocks=1500).orderBy("slot").collect()
+    assert sorted(x.doc_id for x in out) == list(range(len(rows))) and len({x.slot for x in out}) == len(rows)
+    seen, longest, before = dict.fromkeys(weights, 0), 0, None
+    for n, x in enumerate(out, 1):
+        if x.slot != n - 1:  # the last block of a source has fewer rows
+            break
+        seen[x.source] += 1
+        assert all(abs(seen[s] - w / total * n) < size for s, w in weights.items())
+        longest, before = (longest + 1 if x.source == before else 1), x.source
+        assert longest < 12
+    assert n > 1000 and len(seen) == 5
+
+
+def test_rows_of_unweighted_sources_follow_at_the_end(spark):
     rows = [(i, ("a", "b", None, "other")[min(i % 7 // 2, 3)]) for i in range(2000)]
-    out = mixing.mix_order(spark.createDataFrame(rows, "doc_id long, source string"), "doc_id", "source", weights).orderBy("slot").collect()
-    steps, found = mixing.halvings(weights), {}
-    for x in out:
-        found.setdefault(x.source, []).append(x.slot)
-    assert len({x.slot for x in out}) == len(rows) and {x.source for x in out[-len(found["other"]) :]} == {"other"}
-    for s in weights:
-        assert found[s] == [mixing.slot_after(steps[s], i) - 1 for i in range(1, len(found[s]) + 1)]
-
-
-@pytest.mark.parametrize("weights", [{"x": 1}, {"x": 1, "y": 1e-6}, {f"s{k}": k + 1 for k in range(37)}])
-def test_cycles_keep_their_windows(weights):
-    slots = mixing.slots_of(weights)
-    order, total = mixing.pfair_cycle(slots), sum(slots.values())
-    for source, n in slots.items():
-        for i, slot in enumerate(t for t, s in enumerate(order) if s == source):
-            assert i * total // n <= slot < -(-(i + 1) * total // n)
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    for blocks in (7, 100_000):
+        out = mixing.mix_order(docs, "doc_id", "source", {"a": 2 ** 0.5, "b": 1.0, "": 0.01, "other": 0.0}, blocks=blocks).orderBy("slot").collect()
+        others = sum(s == "other" for _, s in rows)
+        assert len({x.slot for x in out}) == len(rows) and {x.source for x in out[-others:]} == {"other"}
 
 
 def test_mix_of_nothing_and_of_sources_without_weight(spark):

@@ -3,105 +3,83 @@
 Pfair scheduling: a source of weight w must have its i-th block between slot
 floor((i - 1) / w) and slot ceil(i / w). Giving each slot to the released block
 with the earliest deadline keeps every source less than one block from its
-exact share at all times.
-
-Where all weights are whole parts of a short cycle, the schedule repeats and one
-cycle is all that needs working out. Other weights are not rounded to a cycle,
-as the error would grow with the table. Instead, the two lightest sources are
-joined until one is left, and each joint source deals its slots evenly to its two
-parts. A source is then less than two rows from its exact share at all times.
-Either way, each row finds its slot from its number within its source, without
-looking at any other row.
+exact share at all times, for any weights.
+
+A block has one row, or more if the table has more rows than ``BLOCKS``, so that the
+schedule stays small. The blocks of a large table are not laid end to end: the slots
+are cut into frames, and a frame takes one row of each of its blocks in turn. Sources
+so alternate row by row. Between the ends of a frame, a source's distance from its share
+is a mean of distances below one block, so it stays below one block too.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from decimal import Decimal
+from bisect import bisect_right
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators.ranking import global_position
 
-#: Slots of the longest cycle that is worked out.
-CYCLE = 1000
-#: Sum of all weights as whole numbers for ``halvings``.
-WHOLE = 10**18
-
-
-def slots_of(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots of a cycle for each source, one at least, by largest remainder."""
-    total = Fraction(0) + sum(Fraction(w) for w in weights.values())
-    cycle = max(cycle, len(weights))
-    exact = {s: Fraction(w) / total * cycle for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (slots[s] - exact[s], s))
-    for k in range(cycle - sum(slots.values())):
-        slots[by_rest[k % len(by_rest)]] += 1
-    return slots
-
+#: Blocks that the schedule has at most, besides one for each source.
+BLOCKS = 100_000
+#: Most slots of a frame, whose blocks are taken row by row.
+FRAME = 1000
 
-def pfair_cycle(slots: dict[str, int]) -> list[str]:
-    """The source of each slot of one cycle: the released block with the earliest deadline."""
-    cycle, done, order = sum(slots.values()), dict.fromkeys(slots, 0), []
-    for now in range(cycle):
-        ready = [(-(-(done[s] + 1) * cycle // n), s) for s, n in slots.items() if done[s] * cycle // n <= now and done[s] < n]
-        source = min(ready)[1]
-        done[source] += 1
-        order.append(source)
-    return order
 
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[int]]:
+    """The slots of each source's blocks, from 0: always the released block with the earliest deadline.
 
-def exact_cycle(weights: dict[str, float], longest: int = CYCLE) -> int | None:
-    """Slots of the shortest cycle in which each source has a whole number of them, as far as ``longest``."""
-    exact = [Fraction(str(w)) for w in weights.values()]
-    total, cycle = sum(exact), 1
-    for w in exact:
-        cycle = math.lcm(cycle, (w / total).denominator)
-        if cycle > longest:
-            return None
-    return cycle
+    A source that has run out leaves its slots empty, so the others keep their proportions.
+    """
+    exact = {s: Fraction(str(weights[s])) for s in blocks}
+    total = sum(exact.values())
+    gaps = {s: total / w for s, w in exact.items()}
+    slots: dict[str, list[int]] = {s: [] for s in blocks}
+    coming, ready, now = [(0, s) for s in sorted(blocks) if blocks[s]], [], 0
+    while coming or ready:
+        if not ready:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
+            source = heapq.heappop(coming)[1]
+            gap = gaps[source]
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * gap.numerator // gap.denominator), source))
+        source = heapq.heappop(ready)[1]
+        slots[source].append(now)
+        now += 1
+        done = len(slots[source])
+        if done < blocks[source]:
+            heapq.heappush(coming, (done * gaps[source].numerator // gaps[source].denominator, source))
+    return slots
 
 
-def halvings(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
-    """The steps that lead from a row's number within its source to its slot, both from 1; see ``slot_after``.
+def row_places(slots: dict[str, list[int]], size: int) -> dict[str, list[tuple[int, int]]]:
+    """For each block of ``size`` rows, the slot of its first row and the step to the next one.
 
-    Of the first j slots of a joint source of weight a + b, the part of weight a has
-    j * a / (a + b), rounded, and the other one the rest. A step is the inverse of that.
+    A frame also ends where a source does, as shares change there.
     """
-    total = sum(Fraction(w) for w in weights.values())
-    heap = [(max(1, round(Fraction(w) / total * WHOLE)), k, (s,)) for k, (s, w) in enumerate(sorted(weights.items()))]
-    heapq.heapify(heap)
-    steps: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
-    while len(heap) > 1:
-        (a, k, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-        half = (a + b) // 2
-        for s in left:
-            steps[s].append((a + b, a - 1 - half, a))
-        for s in right:
-            steps[s].append((a + b, half - a, b))
-        heapq.heappush(heap, (a + b, k, left + right))
-    return steps
-
-
-def slot_after(steps: list[tuple[int, int, int]], number: int) -> int:
-    for whole, shift, part in steps:
-        number = (number * whole + shift) // part
-    return number
+    cuts = sorted({0} | {own[-1] + 1 for own in slots.values()})
+
+    def place(slot: int) -> tuple[int, int]:
+        k = bisect_right(cuts, slot)
+        start = max(slot // FRAME * FRAME, cuts[k - 1])
+        end = min((slot // FRAME + 1) * FRAME, *cuts[k : k + 1])
+        return start * size + slot - start, end - start
+
+    return {s: [place(slot) for slot in own] for s, own in slots.items()}
 
 
 def mix_order(rows: DataFrame, key: str, source: str, weights: dict[str, float] | None = None,
-              evenness: float = 0.3, cycle: int = CYCLE) -> DataFrame:
+              evenness: float = 0.3, blocks: int = BLOCKS) -> DataFrame:
     """``key``, ``source`` and ``slot`` of each row; read by ascending slot, the rows are mixed.
 
     ``weights`` gives the share of each source; without it, a source with n
     rows weighs n to the power 1 - ``evenness``, so that small ones come
-    earlier. As long as no source has run out, each is less than two rows
-    from its share in every prefix, and less than one if the weights are whole
-    parts of a cycle of at most ``cycle`` slots. When one runs out, its slots stay
+    earlier. Until a source comes to its last block, each is less than one block
+    from its share in every prefix; a block is one row in tables of at most ``blocks``
+    rows, and a ``blocks``-th of the table, rounded up, in larger ones. When a source runs out, its slots stay
     empty and the others keep their proportions. Rows of sources without a
     weight, or with none above 0, follow at the end. Within a source, rows come in the order of a hash of their
     key. A null source counts as an empty name. The sources are counted on the
@@ -112,39 +90,22 @@ def mix_order(rows: DataFrame, key: str, source: str, weights: dict[str, float]
     counts = {r["source"]: r["count"] for r in named.groupBy("source").count().orderBy("source").collect()}
     if weights is None:
         weights = {s: n ** (1 - evenness) for s, n in counts.items()}
-    weights = {s: w for s, w in weights.items() if w > 0}
-    if not counts or not weights:
-        return numbered.select(F.col("key").alias(key), F.col("source").alias(source), F.col("place").alias("slot"))
-    starts, before = {}, 0
+    size = max(1, -(-sum(counts.values()) // blocks))
+    slots = schedule({s: -(-n // size) for s, n in counts.items() if weights.get(s, 0) > 0}, weights)
+    places = row_places(slots, size)
+    end = size * (1 + max((own[-1] for own in slots.values()), default=-1))
+    sources, before = [], 0
     for s, n in sorted(counts.items(), key=lambda x: x[0].encode()):
-        starts[s], before = before, before + n
-    whole = exact_cycle(weights, cycle)
-    if whole is None:
-        steps = halvings(weights)
-        last = max((slot_after(steps[s], n) for s, n in counts.items() if s in steps), default=0)
-        table = rows.sparkSession.createDataFrame(
-            [(s, starts[s], [tuple(map(Decimal, x)) for x in steps[s]] if s in steps else None) for s in counts],
-            "source string, start long, steps array<struct<whole: decimal(19,0), shift: decimal(19,0), part: decimal(19,0)>>")
-        numbered = numbered.join(F.broadcast(table), "source")
-        turn = F.expr("aggregate(steps, cast(place - start as decimal(19,0)), "
-                      "(n, x) -> cast((n * x.whole + x.shift) div x.part as decimal(19,0)))") - 1
-        slot = F.when(F.col("steps").isNotNull(), turn).otherwise(F.lit(last) + F.col("place"))
-        return numbered.select(F.col("key").alias(key), F.col("source").alias(source), slot.cast("long").alias("slot"))
-    slots = slots_of(weights, whole)
-    order = pfair_cycle(slots)
-    places: dict[str, list[int]] = {s: [] for s in slots}
-    for slot, name in enumerate(order):
-        places[name].append(slot)
-    last = max(-(-n // slots[s]) for s, n in counts.items() if s in slots) if counts.keys() & slots.keys() else 0
-
-    def lookup(table: dict) -> Column:
-        return F.element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), F.col("source"))
-
-    index = F.col("place") - 1 - lookup(starts)
-    own = lookup(places)
-    turn = F.floor(index / F.size(own)) * len(order) + F.element_at(own, (index % F.size(own) + 1).cast("int"))
-    slot = F.when(own.isNotNull(), turn).otherwise(F.lit(last * len(order)) + F.col("place"))
-    return numbered.select(F.col("key").alias(key), F.col("source").alias(source), slot.cast("long").alias("slot"))
+        sources.append((s, before + 1, places.get(s)))
+        before += n
+    table = rows.sparkSession.createDataFrame(sources, "source string, start long, places array<struct<first: long, step: long>>")
+    blocks_of = table.select("source", F.posexplode("places").alias("block", "place_of")).select("source", "block", "place_of.*")
+    number = F.col("place") - F.col("start")
+    placed = (numbered.join(F.broadcast(table.select("source", "start")), "source")
+              .withColumns({"block": F.floor(number / size).cast("int"), "row": number % size})
+              .join(F.broadcast(blocks_of), ["source", "block"], "left"))
+    slot = F.coalesce(F.col("first") + F.col("row") * F.col("step"), F.lit(end) + F.col("place"))
+    return placed.select(F.col("key").alias(key), F.col("source").alias(source), slot.alias("slot"))
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

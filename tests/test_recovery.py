@@ -14,6 +14,7 @@ from tickbars.operators.analytics import minute_bars
 from tickbars.plans import ingest, jobs
 from tickbars.sources import tables
 from tickbars.sources.schemas import VENDOR_RESPONSE_SCHEMA
+from tickbars.sources.versions import VersionedTable
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -154,3 +155,25 @@ def test_posted_quotes_are_sent_once(spark, tmp_path):
         assert sorted(r.request_id for r in ingest.quote_ingest(spark, str(tmp_path), box).collect()) == [1, 2]
     at = ingest.relay(ingest.outbox(spark, box), lambda df: sent.extend(df.collect()), at)
     assert sorted(bytes(r.key) for r in sent) == [b"A", b"B"]
+
+
+def test_quarantined_messages_are_repaired_once(spark, tmp_path):
+    """Made-up faulty messages; those of the first group can be read after a repair."""
+    good = {0: '[{"symbol": "A", "current_price": 1.5}]', 1: '{"symbol": "A", "price": " 2.5e0\\t", "high": "-3"}', 2: ' [ {"symbol": "B", "price": "4"} ] ',
+            3: '{"symbol": "C", "change": "0.1", "price": null, "timestamp": "2024-01-01T09:30:00"}'}
+    bad = ['[{"symbol": "A"}, {"symbol": "B"}]', "[]", "[[{\"symbol\": \"A\"}]]", '{"price": "1"}', '{"symbol": "", "price": "1"}', '{"symbol": "A", "price": "01"}',
+           '{"symbol": "A", "price": "NaN"}', '{"symbol": "A", "price": "1"', '{"symbol": 5, "price": "1"}', "text", "", None, '[{"symbol": "A"},]', '{"symbol": "A", "price": "1 2"}']
+    rows = [message(i, v) for i, v in [*good.items(), *enumerate(bad, 10)]] + [message(99, '{"symbol": "OK", "price": 1}')]
+    messages = messages_df(spark, rows)
+    messages.write.parquet(str(tmp_path / "tick_messages.parquet"))
+    for _ in range(2):
+        got = {r.offset: r for r in ingest.quarantine_repair(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert {k for k, r in got.items() if r.repaired} == set(good) and len(got) == len(good) + len(bad)
+    assert [(got[i].symbol, got[i].price) for i in range(4)] == [("A", 1.5), ("A", 2.5), ("B", 4.0), ("C", None)]
+    assert got[3].event_time == wall("2024-01-01T09:30:00") and got[10].event_time is None
+    box = VersionedTable(spark, str(tmp_path / "out/outbox"), ingest.REPAIRED_SCHEMA).read()
+    assert sorted((r.offset, bytes(r.key)) for r in box.collect()) == [(0, b"A"), (1, b"A"), (2, b"B"), (3, b"C")]
+    again = messages.drop("key", "value").join(box, ["partition", "offset"])
+    assert decode.corrupt_messages(again).count() == 0
+    kept = VersionedTable(spark, str(tmp_path / "out/quarantine"), ingest.QUARANTINE_SCHEMA).read().collect()
+    assert {r.offset: r.raw for r in kept} == dict(enumerate(bad, 10)) and len(kept) == len(bad)

@@ -4,6 +4,7 @@ import pytest
 
 from conftest import ts, wall
 from tickbars.operators import serving
+from tickbars.plans import jobs
 from tickbars.sources.schemas import SERVING_SCHEMA
 
 
@@ -83,3 +84,19 @@ def test_compaction_keeps_the_view(log):
     a = serving.current_view(compact, with_revisions=False).collect()
     b = serving.current_view(log, with_revisions=False).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_stored_merges_change_nothing_when_repeated(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    view = jobs.serving_current_view(spark, folder).drop("revisions")
+    merged = [rows(jobs.serving_upsert(spark, folder, path=str(tmp_path / "upsert"))) for _ in range(2)]
+    assert merged[0] == merged[1] == rows(view)
+    filled = [jobs.serving_backfill(spark, folder, path=str(tmp_path / "backfill")) for _ in range(2)]
+    keys = {r[:3] for r in rows(filled[1])}
+    recomputed = {tuple(r)[:3] for r in jobs.serving_rows(spark, folder).collect()}
+    assert len(keys) == filled[1].count() == len(filled[0].collect())
+    assert keys == recomputed | {r[:3] for r in rows(view)}

@@ -141,3 +141,30 @@ def test_bars_stream_to_a_topic(spark, tmp_path):
     want = serving.bar_messages(analytics.rolling_metrics(ticks)).collect()
     assert run() == sorted((bytes(r["key"]), bytes(r["value"])) for r in want)
     assert len(run()) == len(want)  # a restart sends nothing twice
+
+
+def test_backtest_trades_at_the_first_price_after_each_crossing(walk):
+    rows, ticks = walk
+    minutes = signals.minute_prices(ticks)
+    trades = signals.crossover_trades(minutes)
+    got = {r["symbol"]: r for r in signals.crossover_backtest(trades).collect()}
+    single, crossed = trades.count(), signals.ma_crossovers(ticks).collect()
+    for symbol in "AB":
+        prices = [(wall(f"2024-01-01T{at}"), price) for at, _, price in in_order(rows, symbol) if price > 0]
+        signs = sorted((r["cross_time"], r["direction"]) for r in crossed if r["symbol"] == symbol)
+        bought, done = None, []
+        for at, direction in signs:
+            fill = next((p for t, p in prices if t >= at), None)
+            if direction == "up":
+                bought = fill
+            elif bought is not None:
+                done.append((bought, fill or prices[-1][1]))
+                bought = None
+        if bought is not None:
+            done.append((bought, prices[-1][1]))
+        r = got[symbol]
+        assert (r["trades"], r["wins"]) == (len(done), sum(b > a for a, b in done)) and done
+        assert math.isclose(r["strategy_growth"], math.prod(b / a for a, b in done))
+        assert math.isclose(r["hold_growth"], prices[-1][1] / done[0][0])
+        single -= len(done)
+    assert single == 0

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import message, messages_df
 from tickbars.sources import streams
+from tickbars.sources.versions import VersionedTable
 from tickbars.streaming import jobs, sinks
 from tickbars.operators import analytics, decode
 
@@ -241,6 +242,18 @@ def test_dedupe_keeps_late_first_copies(spark, tmp_path):
     assert sorted(r.price for r in jobs.deduped(spark, out.path).collect()) == [0.0, 1.0, 2.0, 3.0]
 
 
+def test_dedupe_forgets_digests_after_the_horizon(spark, tmp_path):
+    """One made-up quote, sent again within ten minutes of each copy, in eight batches over fourteen hours."""
+    times = [f"{h:02}:{m}:00" for h in (8, 10, 18, 22) for m in ("05", "12")]
+    write_batches(spark, str(tmp_path / "src"), [[message(i, {"symbol": "A", "price": float(i // 2)}, key="A", broker=f"2024-01-01T{t}")] for i, t in enumerate(times)])
+    out = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
+    stream = streams.file_tick_stream(spark, str(tmp_path / "src"), "batch-*.parquet", max_files_per_trigger=1)
+    jobs.start_dedupe(stream, out, available_now=True).awaitTermination()
+    assert sorted(r.price for r in jobs.deduped(spark, out.path).collect()) == [0.0, 1.0, 2.0, 3.0]
+    groups = set(VersionedTable(spark, f"{out.path}-seen", None).state()["parts"].values())
+    assert len(groups) == 1  # of the last hour only
+
+
 def test_new_checkpoint_on_old_output_is_refused(spark, replay, tmp_path):
     old = jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck"))
     jobs.start_serving(replay, old, available_now=True).awaitTermination()

@@ -52,3 +52,15 @@ def strict_numbers(text: Column, names: list[str]) -> Column:
 def bare_numbers(text: Column, names: list[str]) -> Column:
     """JSON text with NaN and infinity under these keys written as numbers, without quotes."""
     return F.regexp_replace(text, _keyed(names) + f'"{_NO_NUMBER}"', '"$1"$2$3')
+
+
+def one_object(text: Column) -> Column:
+    """JSON text without the brackets of a top-level array, so that its only element stands alone."""
+    return F.regexp_replace(text, r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*$", "$1")
+
+
+def unquoted_numbers(text: Column, names: list[str]) -> Column:
+    """JSON text in which a text under these keys that is a JSON number, white space aside, is that number."""
+    space = r"(?: |\\[tnr]|\\u00(?:20|09|0[aAdD]))*"
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    return F.regexp_replace(text, _keyed(names) + f'"{space}{number}{space}"', '"$1"$2$3')

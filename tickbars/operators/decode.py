@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import clean_price, parse_quote_time
-from tickbars.functions.json_text import is_other_than_text, parse_object, strict_numbers, text_value, the_object
+from tickbars.functions.json_text import (
+    is_other_than_text,
+    one_object,
+    parse_object,
+    strict_numbers,
+    text_value,
+    the_object,
+    unquoted_numbers,
+)
 from tickbars.sources.schemas import TICK_COLUMNS, TICK_PAYLOAD_SCHEMA
 
 _NUMBERS = [f.name for f in TICK_PAYLOAD_SCHEMA if isinstance(f.dataType, T.DoubleType)]
@@ -130,6 +138,27 @@ def corrupt_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def repaired_messages(messages: DataFrame) -> DataFrame:
+    """Quarantined messages after an attempt to repair them.
+
+    An array of one object becomes that object, and quoted numbers become numbers.
+    ``repaired`` tells whether the message is usable then: ``value`` is its new
+    JSON, and ``symbol``, ``price`` and ``event_time`` are decoded from it. Otherwise
+    these are NULL. ``raw`` and ``reason`` are as in :func:`corrupt_messages`.
+    """
+    t = decode_ticks(messages, envelope=True)
+    faulty = t.withColumn("reason", quarantine_reason(t)).where("reason IS NOT NULL").select(
+        "partition", "offset", "key", F.col("value").alias("raw"), F.col("broker_time").alias("timestamp"), "reason")
+    text = unquoted_numbers(one_object(F.col("raw").cast("string")), _NUMBERS)
+    again = _parsed(faulty.withColumn("value", text.cast("binary")), {*_NUMBERS, *_TEXTS})
+    good = F.coalesce((F.col("_d.symbol") != "") & ~F.col("_wrong_type"), F.lit(False))
+    event_time = F.coalesce(parse_quote_time(F.col("_d.timestamp")), F.col("timestamp"))
+    return again.select(
+        "partition", "offset", good.alias("repaired"), *[F.when(good, value).alias(name) for name, value in (
+            ("symbol", F.col("_d.symbol")), ("price", _price()), ("event_time", event_time), ("value", F.col("value")))],
+        F.col("key").cast("string").alias("key_text"), F.col("raw").cast("string").alias("raw"), "reason")
+
+
 def clean_ticks(messages: DataFrame) -> DataFrame:
     """The complement of :func:`corrupt_messages`: usable decoded ticks."""
     t = decode_ticks(messages, envelope=True)

@@ -7,21 +7,35 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import floor_time, percent_change
 from tickbars.operators.analytics import minute_bars
+from tickbars.operators.bars import tick_rank
 from tickbars.operators.sequences import ORDER
 
 MINUTE = 60_000_000
 
 
+def minute_prices(ticks: DataFrame) -> DataFrame:
+    """Sum and number of each symbol's prices per minute, and the first and last price above 0 with their times."""
+    us = F.unix_micros("event_time")
+    start = us - F.pmod(us, F.lit(MINUTE))
+    rank = F.when(F.col("price") > 0, tick_rank(us - start))
+    return ticks.where("price IS NOT NULL").groupBy("symbol", F.timestamp_micros(start).alias("minute")).agg(
+        F.sum("price").alias("total"), F.count("price").alias("n"),
+        F.min_by("price", rank).alias("open"), F.min_by("event_time", rank).alias("open_time"),
+        F.max_by("price", rank).alias("close"), F.max_by("event_time", rank).alias("close_time"))
+
+
 def ma_crossovers(ticks: DataFrame, fast: int = 5, slow: int = 15) -> DataFrame:
-    """Minutes at which a symbol's ``fast``-minute average crosses its ``slow``-minute average.
+    """Minutes at which a symbol's ``fast``-minute average crosses its ``slow``-minute average; see :func:`crossings`."""
+    return crossings(minute_prices(ticks), fast, slow)
+
+
+def crossings(minutes: DataFrame, fast: int = 5, slow: int = 15) -> DataFrame:
+    """Average crossovers from :func:`minute_prices`.
 
     Both averages come from one set of minute sums, each of which counts for
     the windows of the next ``slow`` minutes. Minutes without a fast average, or
     with equal averages, take no side.
     """
-    minutes = (ticks.where("price IS NOT NULL")
-               .groupBy("symbol", floor_time(F.col("event_time"), 60).alias("minute"))
-               .agg(F.sum("price").alias("total"), F.count("price").alias("n")))
     windows = minutes.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(slow))))
     recent = F.col("age") <= fast
     averages = windows.groupBy(
@@ -38,6 +52,37 @@ def ma_crossovers(ticks: DataFrame, fast: int = 5, slow: int = 15) -> DataFrame:
             .select("symbol", "cross_time", "direction", "ma_5min", "ma_15min"))
 
 
+def crossover_trades(minutes: DataFrame) -> DataFrame:
+    """Trades that follow the crossings: buy at one upwards, sell at the next one downwards.
+
+    Each takes the first price above 0 from the crossing on. Without such a price
+    there is no purchase, and a sale takes the symbol's last price. One sort per symbol of
+    minutes, not ticks, finds all of these prices.
+    """
+    priced = minutes.where("open IS NOT NULL").select(
+        "symbol", "minute", F.struct(F.col("open_time").alias("time"), F.col("open").alias("price")).alias("first"),
+        F.struct(F.col("close_time").alias("time"), F.col("close").alias("price")).alias("last"))
+    crossed = crossings(minutes).select("symbol", F.col("cross_time").alias("minute"), "direction")
+    # From the latest minute back, the last price seen is the first one from a minute on.
+    back = Window.partitionBy("symbol").orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    fills = priced.unionByName(crossed, allowMissingColumns=True).select(
+        "symbol", "minute", "direction", F.last("first", ignorenulls=True).over(back).alias("fill"),
+        F.first("last", ignorenulls=True).over(back).alias("last")).where("direction IS NOT NULL")
+    next_one = F.lead("fill").over(Window.partitionBy("symbol").orderBy("minute"))  # directions alternate
+    trades = fills.withColumn("sale", F.coalesce(next_one, "last")).where("direction = 'up' AND fill IS NOT NULL")
+    return trades.select("symbol", F.col("fill.time").alias("bought_at"), F.col("fill.price").alias("bought_for"),
+                         F.col("sale.time").alias("sold_at"), F.col("sale.price").alias("sold_for"),
+                         F.col("minute").alias("signal"), F.col("last.price").alias("last_price"))
+
+
+def crossover_backtest(trades: DataFrame) -> DataFrame:
+    """What :func:`crossover_trades` earned for each symbol, beside holding it since the first purchase. No fees."""
+    return trades.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(F.col("sold_for") > F.col("bought_for")).alias("wins"),
+        F.product(F.col("sold_for") / F.col("bought_for")).alias("strategy_growth"),
+        (F.max("last_price") / F.min_by("bought_for", "signal")).alias("hold_growth"))
+
+
 def spike_aftermath(ticks: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Each spike alert with the price's further change over the next 5 and 15 minutes.
 

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tickbars.config import fresh_dir
-from tickbars.operators.decode import analytic_ticks
-from tickbars.operators.quotes import quote_messages, validated_replies
+from tickbars.operators.decode import analytic_ticks, repaired_messages
+from tickbars.operators.quotes import message_key, quote_messages, validated_replies
 from tickbars.operators.recovery import lost_quotes
 from tickbars.sources import streams, tables
 from tickbars.sources.versions import VersionedTable
@@ -36,8 +36,8 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def unpublished(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Messages whose request_id the ledger does not hold."""
-    return messages.join(ledger, "request_id", "left_anti")
+    """Messages whose id, which is all columns of the ledger, the ledger does not hold."""
+    return messages.join(ledger, ledger.columns, "left_anti")
 
 
 def publish_new_quotes(
@@ -78,9 +78,9 @@ def outbox(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, OUTBOX_SCHEMA)
 
 
-def post(messages: DataFrame, box: VersionedTable) -> None:
-    """Post the messages whose request_id the outbox does not hold yet."""
-    box.append(unpublished(messages, box.read().select("request_id")))
+def post(messages: DataFrame, box: VersionedTable, ids: tuple[str, ...] = ("request_id",)) -> None:
+    """Post the messages whose ``ids`` the outbox does not hold yet."""
+    box.append(unpublished(messages, box.read().select(*ids)))
 
 
 def relay(box: VersionedTable, send: Callable[[DataFrame], None], after: int = 0) -> int:
@@ -110,3 +110,23 @@ def lost_quote_recovery(spark: SparkSession, folder: str, path: str | None = Non
     lost = spark.read.parquet(f"{root}/lost")
     post(quote_messages(replies).join(lost.select("request_id"), "request_id", "left_semi"), outbox(spark, path or f"{root}/outbox"))
     return lost
+
+
+REPAIRED_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                                T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+QUARANTINE_SCHEMA = T.StructType([*REPAIRED_SCHEMA.fields[:2], *(T.StructField(n, T.StringType()) for n in ("key_text", "raw", "reason"))])
+
+
+def quarantine_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Repair faulty tick messages where possible, and say which could be.
+
+    Repaired ones are posted to ``outbox`` under ``path`` for the tick topic, keyed by symbol;
+    the others are kept as they came in ``quarantine`` beside it. A rerun adds neither again.
+    """
+    tried, path = fresh_dir(spark, "quarantine_repair"), path or fresh_dir(spark, "repaired")
+    repaired_messages(tables.tick_messages(spark, folder)).write.parquet(tried)
+    rows = spark.read.parquet(tried)
+    post(rows.where("repaired").withColumn("key", message_key(F.col("symbol"))),
+         VersionedTable(spark, f"{path}/outbox", REPAIRED_SCHEMA), ("partition", "offset"))
+    post(rows.where("NOT repaired"), VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA), ("partition", "offset"))
+    return rows.select("partition", "offset", "repaired", "symbol", "price", "event_time")

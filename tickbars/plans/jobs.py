@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.config import fresh_dir
 from tickbars.operators import (
     analytics,
     decode,
@@ -26,6 +27,8 @@ from tickbars.operators import (
     watchlist,
 )
 from tickbars.sources import tables
+from tickbars.sources.schemas import SERVING_COLUMNS
+from tickbars.streaming.stored import merge_bars, stored_view
 
 
 QUOTE_SOURCE = "quotes_api"
@@ -151,6 +154,14 @@ def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- signals -------------------------------------------------------------------
 
+def crossover_backtest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Result of trading by average crossovers; the single trades are stored in ``trades`` under ``path``."""
+    path = path or fresh_dir(spark, "crossover_backtest")
+    signals.minute_prices(_ticks(spark, folder)).write.parquet(f"{path}/minutes")
+    signals.crossover_trades(spark.read.parquet(f"{path}/minutes")).write.parquet(f"{path}/trades")
+    return signals.crossover_backtest(spark.read.parquet(f"{path}/trades"))
+
+
 def ma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return signals.ma_crossovers(_ticks(spark, folder))
 
@@ -279,14 +290,20 @@ def serving_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return serving.compact_log(tables.stock_aggregates(spark, folder))
 
 
-def serving_upsert(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+def serving_upsert(spark: SparkSession, folder: str, batch_id: int | None = None, path: str | None = None) -> DataFrame:
+    """Merge the log's batches after ``batch_id`` into the table of current bars at ``path``, and return the table.
+
+    A new table begins with the bars up to ``batch_id``. Merging again changes nothing.
+    """
     log = tables.stock_aggregates(spark, folder)
     if batch_id is None:
         # Lower median of the distinct batch ids; one scalar reaches the driver.
         distinct = log.select("batch_id").distinct()
         batch_id = distinct.agg(F.percentile_approx("batch_id", 0.5, 1_000_000)).first()[0]
     target = serving.current_view(log.where(F.col("batch_id") <= batch_id), with_revisions=False)
-    return serving.upsert(target, log.where(F.col("batch_id") > batch_id))
+    view = stored_view(spark, path or fresh_dir(spark, "serving_upsert"), target)
+    merge_bars(view, log.where(F.col("batch_id") > batch_id), serving.upsert)
+    return view.read()
 
 
 def latest_bars(spark: SparkSession, folder: str, n: int = 50, since=None) -> DataFrame:
@@ -309,9 +326,15 @@ def serving_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     return serving.replay_audit(tables.stock_aggregates(spark, folder))
 
 
-def serving_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    view = serving.current_view(tables.stock_aggregates(spark, folder), False)
-    return serving.backfill(view, serving.recomputed_serving_rows(_ticks(spark, folder)))
+def serving_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Replace bars of the table at ``path`` by those recomputed from ticks, and return the table.
+
+    A new table begins with the current bars of the serving log. A rerun changes nothing.
+    """
+    current = serving.current_view(tables.stock_aggregates(spark, folder), False).select(*SERVING_COLUMNS)
+    view = stored_view(spark, path or fresh_dir(spark, "serving_backfill"), current)
+    merge_bars(view, serving.recomputed_serving_rows(_ticks(spark, folder)), serving.backfill)
+    return view.read()
 
 
 def serving_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,5 +354,3 @@ def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.symbol_clusters(_ticks(spark, folder))
-
-

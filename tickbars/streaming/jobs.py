@@ -116,12 +116,12 @@ def start_watchlist_ticks(messages: DataFrame, watchlist: DataFrame, out: Output
     return sinks.start_append_table(t, out.path, out.checkpoint, None, "watchlist_ticks", available_now)
 
 
-def start_dedupe(messages: DataFrame, out: Outputs, horizon: str = "10 minutes",
+def start_dedupe(messages: DataFrame, out: Outputs, horizon_minutes: int = 10,
                  available_now: bool = False) -> StreamingQuery:
-    """Drop retried deliveries (same key and value bytes) within ``horizon`` of broker time.
+    """Drop retried deliveries (same key and value bytes) within ``horizon_minutes`` of broker time.
 
-    A message that arrives late but was never seen is kept. Digests of the
-    messages of the last ``horizon`` are read for each batch.
+    A message that arrives late but was never seen is kept. Digests are
+    stored for a little longer than the horizon, then dropped.
     """
     m = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
     t = decode.decode_ticks(m, envelope=True).select(
@@ -129,7 +129,8 @@ def start_dedupe(messages: DataFrame, out: Outputs, horizon: str = "10 minutes",
         F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("raw"),
         "symbol", "event_time", "price",
     )
-    return sinks.start_first_copies(t, out.path, out.checkpoint, "digest", "broker_time", horizon, "dedupe", available_now)
+    return sinks.start_first_copies(t, out.path, out.checkpoint, "digest", "broker_time", horizon_minutes,
+                                    name="dedupe", available_now=available_now)
 
 
 def deduped(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickbars.sources.versions import VersionedTable
+
 
 def _exists(spark: SparkSession, pattern: str) -> bool:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -88,28 +91,36 @@ def start_append_table(df: DataFrame, path: str, checkpoint: str, partition_by:
     return w.start(path)
 
 
-def start_first_copies(df: DataFrame, path: str, checkpoint: str, digest: str, time: str, horizon: str,
-                       name: str | None = None, available_now: bool = False) -> StreamingQuery:
+def start_first_copies(df: DataFrame, path: str, checkpoint: str, digest: str, time: str, horizon_minutes: int,
+                       disorder_minutes: int = 60, name: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Log only the first row of each ``digest``; rows seen first however late are kept.
 
-    The digests of each batch are stored beside the log. A row is dropped if
-    its digest was logged with a ``time`` of at most ``horizon`` before
-    that of the earliest row of its batch, or later; older ones are not read.
+    The digests of each batch are stored beside the log, in groups of one horizon
+    of ``time`` each. A batch reads the groups from one horizon before its earliest row on. Groups older than
+    the newest row by more than the horizon and ``disorder_minutes`` are dropped, so the
+    state stays small; only copies that come more out of order than that are kept twice.
     """
     _refuse_new_checkpoint(df.sparkSession, path, checkpoint)
-    seen_path = f"{path.rstrip('/')}-seen"
+    length = horizon_minutes * 60
+    kept = 2 + -(-disorder_minutes // horizon_minutes)
+    schema = T.StructType([df.schema[digest], df.schema[time]])
+    seen = VersionedTable(df.sparkSession, f"{path.rstrip('/')}-seen", schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.dropDuplicates([digest])
-        if _exists(spark, f"{seen_path}/batch_id=*"):
-            start = batch.agg(F.unix_micros(F.min(time))).first()[0]
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
-            if start is not None:
-                seen = seen.where(F.col(time) >= F.timestamp_micros(F.lit(start)) - F.expr(f"INTERVAL {horizon}"))
-            first = first.join(seen.select(digest), digest, "left_anti")
+        state = seen.state()
+        if state["marks"].get("batches", -1) >= batch_id:
+            return  # broke off after its last step
+        group = F.floor(F.unix_seconds(time) / length)
+        oldest, newest = batch.agg(F.min(group), F.max(group)).first()
+        if newest is None:
+            return
+        groups = set(state["parts"].values())
+        newest = max([newest, *map(int, groups)])
+        earlier = seen.read([g for g in groups if int(g) >= oldest - 1]).select(digest)
+        first = batch.dropDuplicates([digest]).join(earlier, digest, "left_anti")
         _write_batch(first, path, batch_id)
-        _write_batch(spark.read.parquet(f"{path}/batch_id={batch_id}").select(digest, time), seen_path, batch_id)
+        logged = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}").select(digest, time, group.alias("_group"))
+        seen.append(logged.where(F.col("_group") > newest - kept), "batches", batch_id, "_group", lambda g: int(g) <= newest - kept)
 
     return start_batches(df, checkpoint, write, "append", name, available_now)
 

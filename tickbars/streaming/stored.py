@@ -74,6 +74,21 @@ def start_compacted_log(revisions: DataFrame, log: VersionedTable, checkpoint: s
     return sinks.start_batches(revisions, checkpoint, write, "append", "serving_log", available_now)
 
 
+def merge_bars(view: VersionedTable, bars: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the days of ``view`` that ``bars`` touch by ``merge(stored rows, bars)``, in one step. Other days stay untouched."""
+    path = fresh_dir(view.spark, "bars")
+    bars.write.parquet(path)
+    bars = view.spark.read.parquet(path)
+    view.rewrite(lambda stored: _with_day(merge(stored, bars), "window_start"), by=DAY, groups=_days(bars, "window_start"))
+
+
+def stored_view(spark: SparkSession, path: str, bars: DataFrame) -> VersionedTable:
+    """The table of current bars at ``path``, which begins with ``bars`` if there is none yet."""
+    view = VersionedTable(spark, path, T.StructType([f for f in SERVING_SCHEMA if f.name in bars.columns]))
+    view.append(_with_day(bars, "window_start"), "first", 0, DAY)
+    return view
+
+
 # --- stored ten-second bars ------------------------------------------------------------
 
 class StoredBars:

@@ -297,6 +297,28 @@ def test_urls_follow_rules_and_templates(spark):
     assert urls.judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    for deep in ("2024/05/12", "a/b/c/d/e/2024/f"):
+        pages = [f"https://{host}/{deep}/{part}/x{i}" for host in ("h.com", "www.h.com") for part in ("ads", "news") for i in range(30)]
+        rules = {f"h.com/{deep}/ads/x1": "block", f"h.com/{deep}/ads/x2": "block", f"h.com/{deep}/news/x": "allow"}
+        table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+        rows = urls.judge_urls(table, rules).collect()
+        assert {x.verdict for x in rows if "/ads/" in x.path} == {"block"} and {x.verdict for x in rows if "/news/" in x.path} == {"allow"}
+
+
+def test_system_texts_are_kept_and_other_left_out_texts_reported(spark):
+    """Made-up records with more fields than their plain layouts."""
+    chats = [{"system": "s", "instruction": "a", "output": "b"}, {"system": "s", "prompt": "a", "response": "b"},
+             {"system": "s", "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}]
+    turns = [("system", "s"), ("user", "a"), ("assistant", "b")]
+    assert [chat.record_turns(x) for x in chats] == [turns] * 3
+    assert chat.record_turns({"prompt": "a", "response": "b", "answer": "c"}) is None
+    rows = [(1, "s", [("human", "a"), ("gpt", "b")]), (2, None, [("human", "a")]), (3, "s", None)]
+    table = spark.createDataFrame(rows, "id long, system string, conversations array<struct<from: string, value: string>>")
+    found = [(x.id, x.turn, x.role, x.text) for x in chat.turns_of_table(table, "id").orderBy("id", "turn").collect()]
+    assert found == [*((1, k, *x) for k, x in enumerate(turns)), (2, 0, "user", "a"), (3, 0, "system", "s")]
+
+
 CONTROL = "<|turn|>user<|text|>\\ </s>[INST] ok [/INST]<|end|>\\\\<s>"  # made up to test escaping
 
 

@@ -15,7 +15,7 @@ import hashlib
 import json
 import re
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,17 +32,18 @@ _CONTROL = "|".join(rf"(?:{re.escape(c[0])})(?={re.escape(c[1:])})" for c in CON
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a record keeps its turns: a list with a role and a text, or a field for each role."""
+    """Where a record keeps its turns: a list with a role and a text, or a field for each role; and a system text before them."""
 
     turns: str = ""
     role: str = ""
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()  # role and field, in order; a repeated role continues its turn
+    system: str = ""
 
     def paths(self) -> frozenset[str]:
         if self.turns:
-            return frozenset({self.turns, f"{self.turns}.{self.role}", f"{self.turns}.{self.text}"})
-        return frozenset({self.role, self.text, *(f for _, f in self.fields)} - {""})
+            return frozenset({self.turns, f"{self.turns}.{self.role}", f"{self.turns}.{self.text}", self.system} - {""})
+        return frozenset({self.role, self.text, self.system, *(f for _, f in self.fields)} - {""})
 
 
 LAYOUTS = [
@@ -56,13 +57,16 @@ LAYOUTS = [
     Layout(fields=(("user", "question"), ("assistant", "answer"))),
     Layout(fields=(("user", "instruction"), ("assistant", "output"))),
     Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
 ]
+#: Layouts of whole chats; each also occurs with a system text.
+WHOLE = [x for x in LAYOUTS if x.turns or x.fields]
+LAYOUTS += [replace(x, system="system") for x in WHOLE]
 
 #: Other names for the three roles.
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _KNOWN = frozenset().union(*(x.paths() for x in LAYOUTS))
+_OF_WHOLE = frozenset({"system"}).union(*(x.paths() for x in WHOLE))
 
 
 def fingerprint(paths: set[str] | frozenset[str]) -> int:
@@ -74,9 +78,14 @@ _BY_FINGERPRINT = {fingerprint(x.paths()): x for x in LAYOUTS}
 
 
 def layout_of(paths: set[str]) -> Layout | None:
-    """The layout with the fingerprint of these paths; else the one that finds most of its paths, if any finds all."""
+    """The layout with the fingerprint of these paths; else the one that finds most of its paths, if any finds all.
+
+    There is none for a whole chat if another field that could hold one of its turns would be left out.
+    """
     exact = _BY_FINGERPRINT.get(fingerprint(paths))
-    return exact or max((x for x in LAYOUTS if x.paths() <= paths), key=lambda x: len(x.paths()), default=None)
+    found = exact or max((x for x in LAYOUTS if x.paths() <= paths), key=lambda x: len(x.paths()), default=None)
+    left_out = found and (found.turns or found.fields) and (paths & _OF_WHOLE) - found.paths()
+    return None if left_out else found
 
 
 def schema_paths(kind: T.DataType, prefix: str = "") -> set[str]:
@@ -117,6 +126,8 @@ def record_turns(record: object) -> list[tuple[str, str]] | None:
                 found[-1] = (role, "\n\n".join(x for x in (found[-1][1], record[field]) if x))
             else:
                 found.append((role, record[field]))
+    if layout.system:
+        found.insert(0, ("system", record[layout.system]))
     as_text = lambda x: x if isinstance(x, str) else "" if x is None else json.dumps(x, ensure_ascii=False)
     return [(ROLES.get(as_text(role), as_text(role)), as_text(text)) for role, text in found]
 
@@ -147,7 +158,10 @@ def turns_of_json(records: DataFrame, key: str, payload: str) -> DataFrame:
 
 
 def turns_of_table(records: DataFrame, key: str, order: str | None = None) -> DataFrame:
-    """``key, turn, role, text`` of a table with one record a row, or with one turn a row numbered by ``order``."""
+    """``key, turn, role, text`` of a table with one record a row, or with one turn a row numbered by ``order``.
+
+    A null text counts as empty; a null system text gives no turn. Rows with the same turn number are all kept.
+    """
     layout = layout_of(schema_paths(records.schema))
     if layout is None:
         raise ValueError(f"no layout for the fields {sorted(schema_paths(records.schema))}")
@@ -156,16 +170,19 @@ def turns_of_table(records: DataFrame, key: str, order: str | None = None) -> Da
         place = records[order].cast("long") if order else F.lit(0).cast("long")
         return _canonical(records.select(records[key].alias(key), place.alias("turn"),
                                          clean(records[layout.role]).alias("role"), clean(records[layout.text]).alias("text")))
+    pair = lambda role, text: F.struct(role.alias("role"), text.alias("text"))
     if layout.turns:
-        rows = records.select(records[key].alias(key), F.posexplode(layout.turns).alias("turn", "_t"))
-        return _canonical(rows.select(key, F.col("turn").cast("long"), clean(F.col("_t")[layout.role]).alias("role"),
-                                      clean(F.col("_t")[layout.text]).alias("text")))
-    merged: dict[str, list[Column]] = {}
-    for role, field in layout.fields:
-        merged.setdefault(role, []).append(F.when(records[field] != "", records[field]))
-    turns = F.array(*(F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *parts).alias("text")) for role, parts in merged.items()))
-    return records.select(records[key].alias(key), F.posexplode(turns).alias("turn", "_t")).select(
-        key, F.col("turn").cast("long"), "_t.role", "_t.text")
+        turns = F.transform(records[layout.turns], lambda x: pair(clean(x[layout.role]), clean(x[layout.text])))
+    else:
+        merged: dict[str, list[Column]] = {}
+        for role, field in layout.fields:
+            merged.setdefault(role, []).append(F.when(records[field] != "", records[field]))
+        turns = F.array(*(pair(F.lit(role), F.concat_ws("\n\n", *parts)) for role, parts in merged.items()))
+    if layout.system:
+        first = F.array(pair(F.lit("system"), records[layout.system].cast("string")))
+        turns = F.concat(F.filter(first, lambda x: x["text"].isNotNull()), F.coalesce(turns, F.slice(first, 1, 0)))
+    return _canonical(records.select(records[key].alias(key), F.posexplode(turns).alias("turn", "_t")).select(
+        key, F.col("turn").cast("long"), "_t.role", "_t.text"))
 
 
 def _canonical(turns: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Levels of the tree; deeper segments belong to the last one.
-DEPTH = 4
+#: Levels of the tree. The last one holds all deeper segments of a path, each with its own wildcard.
+DEPTH = 6
 #: Labels that the prior counts as, and the share of good ones that a template needs.
 PRIOR, PURITY = 5.0, 0.5
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -46,10 +46,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def segments(path: Column) -> Column:
-    """The first ``DEPTH`` levels of a path, generated segments as ``*``; missing levels are empty."""
-    parts = F.split(F.regexp_replace(path, "^/+", ""), "/+", DEPTH)
-    return F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda k: F.when(
-        F.get(parts, k).rlike(r"[0-9]|.{40}"), "*").otherwise(F.coalesce(F.get(parts, k), F.lit(""))))
+    """The ``DEPTH`` levels of a path, generated segments as ``*``; missing levels are empty."""
+    parts = F.transform(F.split(F.regexp_replace(path, "^/+", ""), "/+"),
+                        lambda part: F.when(part.rlike(r"[0-9]|.{40}"), "*").otherwise(part))
+    upper = [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(DEPTH - 1)]
+    return F.array(*upper, F.array_join(F.slice(parts, DEPTH, 2**31 - 1), "/"))
 
 
 def templates(labelled: DataFrame) -> DataFrame:

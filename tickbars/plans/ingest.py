@@ -126,7 +126,8 @@ def quarantine_repair(spark: SparkSession, folder: str, path: str | None = None)
     tried, path = fresh_dir(spark, "quarantine_repair"), path or fresh_dir(spark, "repaired")
     repaired_messages(tables.tick_messages(spark, folder)).write.parquet(tried)
     rows = spark.read.parquet(tried)
-    post(rows.where("repaired").withColumn("key", message_key(F.col("symbol"))),
+    single = rows.dropDuplicates(["partition", "offset"])
+    post(single.where("repaired").withColumn("key", message_key(F.col("symbol"))),
          VersionedTable(spark, f"{path}/outbox", REPAIRED_SCHEMA), ("partition", "offset"))
-    post(rows.where("NOT repaired"), VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA), ("partition", "offset"))
+    post(single.where("NOT repaired"), VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA), ("partition", "offset"))
     return rows.select("partition", "offset", "repaired", "symbol", "price", "event_time")

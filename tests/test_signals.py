@@ -1,5 +1,6 @@
 """Signals, sketches and rankings on small feeds with answers worked out by hand or by brute force."""
 
+import json
 import math
 import random
 from statistics import correlation, mean, stdev
@@ -8,6 +9,7 @@ import pytest
 
 from conftest import message, messages_df, tick_rows, wall
 from tickbars.operators import analytics, serving, signals, sketches, summaries, watchlist
+from tickbars.plans import jobs
 from tickbars.streaming import jobs as stream_jobs
 
 
@@ -133,7 +135,8 @@ def test_bars_stream_to_a_topic(spark, tmp_path):
 
     def run():
         query = stream_jobs.start_bar_messages(
-            stream, str(tmp_path / "checkpoint"), lambda df: df.write.mode("append").parquet(sent), available_now=True)
+            stream, stream_jobs.Outputs(str(tmp_path / "log"), str(tmp_path / "checkpoint")),
+            lambda df: df.write.mode("append").parquet(sent), available_now=True)
         query.awaitTermination()
         return sorted((bytes(r["key"]), bytes(r["value"])) for r in spark.read.parquet(sent).collect())
 
@@ -143,6 +146,20 @@ def test_bars_stream_to_a_topic(spark, tmp_path):
     assert len(run()) == len(want)  # a restart sends nothing twice
 
 
+def test_last_message_of_each_bar(spark, data_dir):
+    """The stream sums prices in another order than the batch, so means differ in their last digits."""
+    def read(run):
+        return {(r["symbol"], r["period_start"]): (r["key"], json.loads(r["value"])) for r in run(spark, f"{data_dir}/sf0.001").collect()}
+
+    got, want = read(stream_jobs.run_bar_messages), read(jobs.bar_messages)
+    assert got.keys() == want.keys() and len(got) > 0
+    for bar, (key, value) in want.items():
+        assert got[bar][0] == key and got[bar][1].keys() == value.keys()
+        for name, expected in value.items():
+            found = got[bar][1][name]
+            assert math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-6) if isinstance(expected, float) else found == expected
+
+
 def test_backtest_trades_at_the_first_price_after_each_crossing(walk):
     rows, ticks = walk
     minutes = signals.minute_prices(ticks)

@@ -70,16 +70,23 @@ def start_serving(messages: DataFrame, out: Outputs, lateness: str = "1 minute",
                                     "rolling_metrics_serving", available_now)
 
 
-def start_bar_messages(messages: DataFrame, checkpoint: str, send: Callable[[DataFrame], None],
+def start_bar_messages(messages: DataFrame, out: Outputs, send: Callable[[DataFrame], None] | None = None,
                        lateness: str = "1 minute", available_now: bool = False) -> StreamingQuery:
     """Send the 30-second bars that each batch changes to a result topic, keyed by symbol.
 
-    ``send`` writes ``key``/``value`` rows, for instance with ``streams.publish_batch``.
+    Each batch's messages are logged under its batch_id first. ``send`` then writes their
+    ``key``/``value`` rows, for instance with ``streams.publish_batch``; without it, others read the log.
     A batch that is retried after a failure is sent again; the last message of a bar counts.
     """
     bars = analytics.rolling_metrics(_stream_ticks(messages), watermark=lateness)
-    return sinks.start_batches(serving.bar_messages(bars), checkpoint, lambda rows, _: send(rows.select("key", "value")),
-                               "update", "bar_messages", available_now)
+    log = sinks.revision_log_writer(out.path)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        log(rows, batch_id)
+        if send is not None:
+            send(rows.sparkSession.read.parquet(f"{out.path}/batch_id={batch_id}").select("key", "value"))
+
+    return sinks.start_batches(serving.bar_messages(bars), out.checkpoint, write, "update", "bar_messages", available_now)
 
 
 def start_update(bars: DataFrame, out: Outputs, name: str, available_now: bool = False) -> StreamingQuery:
@@ -212,6 +219,13 @@ def run_simple_aggregation(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.latest_revisions(log, ["symbol", "window_start"]).drop("batch_id")
 
 
+def run_bar_messages(spark: SparkSession, folder: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The last message of each 30-second bar that the stream sent."""
+    out = Outputs.fresh(spark, "bar_messages")
+    _finish(start_bar_messages(landed_topic(spark, folder), out, send, available_now=True))
+    return sinks.latest_revisions(sinks.read_log(spark, out.path), ["symbol", "period_start"]).drop("batch_id")
+
+
 def run_stream_spikes_append(spark: SparkSession, folder: str) -> DataFrame:
     out = Outputs.fresh(spark, "stream_spikes_append")
     _finish(start_spikes_append(landed_topic(spark, folder), out, available_now=True))
@@ -300,5 +314,3 @@ def run_streaming_analytics(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-

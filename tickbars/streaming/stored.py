@@ -58,11 +58,15 @@ def serving_log(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SERVING_SCHEMA)
 
 
-def compact_days(log: VersionedTable, parts: int = COMPACT_AT) -> None:
-    """Reduce each day that has at least ``parts`` parts to the current revision of its bars. Other days stay untouched."""
+def compact_days(log: VersionedTable, parts: int = COMPACT_AT, change: Callable[[DataFrame], DataFrame] = compact_log,
+                 time: str = "window_start") -> None:
+    """Reduce each day that has at least ``parts`` parts to one, by default with only the current revision of its bars.
+
+    Other days stay untouched.
+    """
     counts = Counter(log.state()["parts"].values())
     if days := [day for day, n in counts.items() if n >= parts]:
-        log.rewrite(lambda rows: _with_day(compact_log(rows), "window_start"), by=DAY, groups=days)
+        log.rewrite(lambda rows: _with_day(change(rows), time), by=DAY, groups=days)
 
 
 def start_compacted_log(revisions: DataFrame, log: VersionedTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:

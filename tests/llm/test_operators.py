@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents, model_file, odd_texts, prose, words
 from pyspark.sql import functions as F
@@ -202,6 +203,17 @@ def test_mix_of_nothing_and_of_sources_without_weight(spark):
     assert sorted(x.doc_id for x in mixing.mixed(docs).collect()) == [0, 1]
 
 
+@pytest.mark.parametrize("letters", [(0x4E00, 0x4FFF), (0x3041, 0x3096), (0x430, 0x44F), (0x61, 0x7A), (0x1F600, 0x1F640)])
+def test_long_texts_without_spaces(model_file, letters):
+    """Made-up texts of random letters of one script."""
+    import sentencepiece
+
+    text = "".join(map(chr, np.random.default_rng(2).integers(*letters, 2000)))
+    ids, _ = pieces.Encoder(pieces.Vocabulary.load(model_file)).encode([pa.array([text, "a b", text[:99]])])[0]
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    assert ids.tolist() == library.encode(text) + library.encode("a b") + library.encode(text[:99])
+
+
 def test_pieces_keep_the_mix_over_several_files(spark, model_file, tmp_path, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(model_file))
     r = random.Random(2)

@@ -1,7 +1,8 @@
 """Encode texts into the pieces of a SentencePiece model, and decode them back.
 
 Encoding is a Viterbi search over the pieces that spell a text. Pieces never
-run from one word into the next, so each different word is solved once: words
+run from one word into the next, so each different word is solved once; long
+words are cut further where no piece holds both neighbouring characters. Words
 of equal length advance together, byte by byte. Hashes of their substrings
 probe the sorted hashes of all pieces, and the last piece of the best path to
 each prefix is kept as a back pointer.
@@ -32,6 +33,8 @@ TOGETHER = 8
 REMEMBER, PAIRS = 1_000_000, 1 << 20
 #: Rows decoded together.
 DECODE_ROWS = 256
+#: Bytes from which a word is cut where no piece can cross.
+LONG = 64
 _SIEVE = np.uint64((1 << 20) - 1)
 _NEVER = np.iinfo(np.int64).max
 
@@ -62,6 +65,7 @@ class Vocabulary:
     byte_ids: np.ndarray  # id of the piece of each byte
     spelling: np.ndarray  # bytes of all pieces, one after the other
     bounds: np.ndarray
+    inside: np.ndarray  # sorted hashes of two characters that stand side by side in some piece
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -98,8 +102,10 @@ class Vocabulary:
         by_key = np.argsort(keys)
         sieve = np.zeros(int(_SIEVE) + 1, bool)
         sieve[(keys & _SIEVE).astype(np.int64)] = True
+        neighbours = sorted({(a + b).encode() for piece in normal for a, b in zip(piece, piece[1:], strict=False)})
+        letters, ends = text_bytes(pa.array(neighbours, pa.binary()))
         return cls(keys[by_key], ids[by_key], sieve, int(np.diff(bounds)[ids].max()), rank, left, right, byte_ids,
-                   data.copy(), bounds)
+                   data.copy(), bounds, np.sort(SpanHashes(letters)(ends[:-1], ends[1:])))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes, -1 for none."""
@@ -188,15 +194,30 @@ class Encoder:
         first = space.copy()  # a word starts at a space after another character, and with each text
         first[1:] &= ~space[:-1]
         first[bounds[:-1]] = True
+        spans = SpanHashes(data)
+        self._cut(data, first, spans)
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))
-        hashes = SpanHashes(data)(starts, ends)
+        hashes = spans(starts, ends)
         new, index = np.unique(hashes, return_index=True)
         index = index[~np.isin(new, self.words, assume_unique=True)]
         lengths = ends[index] - starts[index]
         letters = data[np.repeat(starts[index] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
         return hashes, np.append(np.searchsorted(starts, bounds[:-1]), len(starts)), hashes[index], lengths, letters
 
+    def _cut(self, data: np.ndarray, first: np.ndarray, spans: SpanHashes) -> None:
+        """Mark more starts in long words, such as texts without spaces: between characters that no piece holds side by side."""
+        sizes = np.diff(np.append(np.flatnonzero(first), len(data)))
+        if not (sizes > LONG).any():
+            return
+        letters = np.flatnonzero(np.repeat(sizes > LONG, sizes) & (data & 0xC0 != 0x80))
+        before, after = letters[:-1], letters[1:]
+        before, after = before[~first[after]], after[~first[after]]
+        lead = data[after]
+        found = spans(before, after + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0))
+        known = self.vocabulary.inside
+        first[after[known[np.minimum(np.searchsorted(known, found), len(known) - 1)] != found]] = True
+
     def _may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """``Vocabulary.apart``, remembered for the pairs met last; anything may follow a byte or the start (-1)."""
         pair = first * len(self.vocabulary.rank) + second

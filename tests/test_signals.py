@@ -107,6 +107,12 @@ def test_outliers_lie_far_from_their_window(spark):
     assert math.isclose(got[0]["z"], (30 - mean(prices)) / stdev(prices))
 
 
+def test_outliers_send_no_table_to_every_task(spark):
+    ticks = tick_rows(spark, [(i, "A", "10:00:00", 10 + i % 2, None) for i in range(20)])
+    plan = sketches.price_outliers(ticks)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Broadcast" not in plan
+
+
 def test_volatility_ranking_orders_by_mean_deviation(spark):
     rows = [(i, s, "10:00:00" if i % 2 else "10:00:30", p, None)
             for i, (s, p) in enumerate([("CALM", 10), ("CALM", 11), ("WILD", 10), ("WILD", 30), ("ONE", 5)])]

@@ -51,19 +51,17 @@ def heavy_hitter_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
 def price_outliers(ticks: DataFrame, size_seconds: int = 300, z_threshold: float = 4.0, min_ticks: int = 10) -> DataFrame:
     """Ticks more than ``z_threshold`` sample deviations from their window mean.
 
-    Window statistics are an aggregate joined back on (symbol, window), not a
-    window function, so a hot symbol's window is reduced map-side first.
+    Each window's rows meet in one group, so the ticks are decoded once and no
+    table of windows is sent to every task. A group holds one symbol's ticks of
+    one window and spills to disk if it must.
     """
-    t = ticks.where(F.col("price").isNotNull()).withColumn(
-        "window_start", floor_time(F.col("event_time"), size_seconds)
-    )
-    stats = t.groupBy("symbol", "window_start").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg("price").alias("window_mean"),
-        F.stddev_samp("price").alias("window_stddev"),
-    ).where((F.col("_n") >= min_ticks) & (F.col("window_stddev") > 0))
-    j = t.join(stats, ["symbol", "window_start"])
-    z = (F.col("price") - F.col("window_mean")) / F.col("window_stddev")
-    return j.where(F.abs(z) > z_threshold).select(
-        "partition", "offset", "symbol", "event_time", "price", "window_mean", "window_stddev", z.alias("z")
-    )
+    t = ticks.where(F.col("price").isNotNull())
+    window = Window.partitionBy("symbol", floor_time(F.col("event_time"), size_seconds))
+    t = t.select(
+        "partition", "offset", "symbol", "event_time", "price",
+        F.avg("price").over(window).alias("window_mean"),
+        F.stddev_samp("price").over(window).alias("window_stddev"),
+        F.count(F.lit(1)).over(window).alias("_n"),
+    ).where(F.col("_n") >= min_ticks)
+    z = F.try_divide(F.col("price") - F.col("window_mean"), F.col("window_stddev"))  # null if all prices are equal
+    return t.withColumn("z", z).where(F.abs("z") > z_threshold).drop("_n")

@@ -96,3 +96,16 @@ def test_newest_bars_are_scored_and_rare_spikes_are_found(spark):
     found = sum(r.predicted_spike for r in known if r.label)
     assert found >= 0.4 * sum(r.label for r in known) > 0
     assert sum(r.predicted_spike == r.label for r in known) / len(known) > 0.8
+
+
+def with_worthless_symbol(spark):
+    """Made-up ticks of three symbols, one of which is quoted at zero throughout."""
+    moving = synthetic(spark, ["A", "B"], 30, lambda s, m: 0.01)
+    zeros = [(10_000 + i, "ZERO", f"10:{i // 2:02d}:{i % 2 * 30:02d}", 0.0, None) for i in range(60)]
+    return moving.unionByName(tick_rows(spark, zeros))
+
+
+def test_spike_forecast_takes_prices_of_zero(spark):
+    rows = models.spike_forecast(with_worthless_symbol(spark)).collect()
+    assert {r.symbol for r in rows} == {"A", "B", "ZERO"}
+    assert all(0.0 <= r.spike_probability <= 1.0 for r in rows)

@@ -41,6 +41,11 @@ def _at(column: Column, steps: int, seconds: int) -> Column:
     return F.max(column).over(Window.partitionBy("symbol").orderBy(number).rangeBetween(steps, steps))
 
 
+def _relative_deviation() -> Column:
+    """A bar's price deviation as a share of its mean price; null where that mean is zero."""
+    return F.try_divide(F.col("price_stddev"), F.col("mean_price"))
+
+
 def spike_features(ticks: DataFrame, threshold: float = 2.0, lags: int = 3) -> DataFrame:
     """Per symbol and minute: recent bar features, and whether the next minute's bar spikes (null if unknown)."""
     bars = minute_bars(ticks, watermark=None)
@@ -48,7 +53,7 @@ def spike_features(ticks: DataFrame, threshold: float = 2.0, lags: int = 3) -> D
     return bars.select(
         "symbol", "window_start",
         *[F.coalesce(_at(change, -i, 60), F.lit(0.0)).alias(f"abs_change_{i}") for i in range(lags)],
-        F.coalesce(F.col("price_stddev") / F.col("mean_price"), F.lit(0.0)).alias("rel_spread"),
+        F.coalesce(_relative_deviation(), F.lit(0.0)).alias("rel_spread"),
         F.log1p("tick_count").alias("log_ticks"),
         (_at(change, 1, 60) > threshold).cast("double").alias("label"),
     )

@@ -109,3 +109,10 @@ def test_spike_forecast_takes_prices_of_zero(spark):
     rows = models.spike_forecast(with_worthless_symbol(spark)).collect()
     assert {r.symbol for r in rows} == {"A", "B", "ZERO"}
     assert all(0.0 <= r.spike_probability <= 1.0 for r in rows)
+
+
+def test_volatility_forecast_takes_prices_of_zero(spark):
+    rows = models.volatility_forecast(with_worthless_symbol(spark)).collect()
+    assert {r.symbol for r in rows} == {"A", "B", "ZERO"}
+    assert all(r.next_volatility is None for r in rows if r.symbol == "ZERO")
+    assert all(math.isfinite(r.forecast_volatility) for r in rows)

@@ -93,7 +93,7 @@ def spike_forecast(ticks: DataFrame, threshold: float = 2.0, train_share: float
 
 def volatility_features(ticks: DataFrame, minutes: int = 5, lags: int = 3) -> DataFrame:
     """Per symbol and five-minute bar: recent volatility, return and activity; next volatility (null if unknown)."""
-    bars = window_bars(ticks, f"{minutes} minutes").withColumn("rel_vol", F.col("price_stddev") / F.col("mean_price"))
+    bars = window_bars(ticks, f"{minutes} minutes").withColumn("rel_vol", _relative_deviation())
     volatility = F.col("rel_vol")
     return bars.select(
         "symbol", "window_start",

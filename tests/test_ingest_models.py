@@ -116,3 +116,8 @@ def test_volatility_forecast_takes_prices_of_zero(spark):
     assert {r.symbol for r in rows} == {"A", "B", "ZERO"}
     assert all(r.next_volatility is None for r in rows if r.symbol == "ZERO")
     assert all(math.isfinite(r.forecast_volatility) for r in rows)
+
+
+def test_symbol_clusters_take_prices_of_zero(spark):
+    rows = {r.symbol: r for r in models.symbol_clusters(with_worthless_symbol(spark), k=2).collect()}
+    assert set(rows) == {"A", "B"}  # a change from zero has no percentage, so the third has no profile

@@ -130,7 +130,7 @@ def symbol_profiles(ticks: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(
         F.avg(F.abs("change_pct")).alias("mean_abs_change"),
         F.coalesce(F.stddev_samp("change_pct"), F.lit(0.0)).alias("change_dispersion"),
-        F.coalesce(F.avg(F.col("price_stddev") / F.col("mean_price")), F.lit(0.0)).alias("mean_rel_spread"),
+        F.coalesce(F.avg(_relative_deviation()), F.lit(0.0)).alias("mean_rel_spread"),
         F.avg(F.log1p("tick_count")).alias("mean_log_ticks"),
         F.count(F.lit(1)).alias("minutes"),
     ).where(F.col("mean_abs_change").isNotNull())

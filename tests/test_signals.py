@@ -107,6 +107,11 @@ def test_outliers_lie_far_from_their_window(spark):
     assert math.isclose(got[0]["z"], (30 - mean(prices)) / stdev(prices))
 
 
+def test_equal_prices_hold_no_outliers(spark):
+    ticks = tick_rows(spark, [(i, "A", "10:00:00", 114.08, None) for i in range(39)]).repartition(4)
+    assert sketches.price_outliers(ticks).count() == 0
+
+
 def test_outliers_send_no_table_to_every_task(spark):
     ticks = tick_rows(spark, [(i, "A", "10:00:00", 10 + i % 2, None) for i in range(20)])
     plan = sketches.price_outliers(ticks)._jdf.queryExecution().executedPlan().toString()

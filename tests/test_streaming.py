@@ -274,3 +274,10 @@ def test_pipeline_ignores_failures_of_other_queries(spark, replay, tmp_path):
     own = replay.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ok")).trigger(availableNow=True).start()
     jobs.Pipeline(spark, {"own": own}).await_all()
     assert own.exception() is None
+
+
+def test_ranking_updates_the_state_once(spark, replay, tmp_path):
+    q = jobs.start_movers_complete(replay, jobs.Outputs(str(tmp_path / "out"), str(tmp_path / "ck")), available_now=True)
+    q.awaitTermination()
+    # Every batch touches one five-minute window.
+    assert [p.stateOperators[0].numRowsUpdated for p in q.recentProgress if p.numInputRows] == [1] * 5

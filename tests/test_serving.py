@@ -100,3 +100,8 @@ def test_stored_merges_change_nothing_when_repeated(spark, data_dir, tmp_path):
     recomputed = {tuple(r)[:3] for r in jobs.serving_rows(spark, folder).collect()}
     assert len(keys) == filled[1].count() == len(filled[0].collect())
     assert keys == recomputed | {r[:3] for r in rows(view)}
+
+
+def test_current_view_deals_the_log_out_once(log):
+    plan = serving.current_view(log, with_revisions=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan

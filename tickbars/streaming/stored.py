@@ -193,7 +193,10 @@ class Dashboard:
         starts = F.explode(F.array(*[floor_time(F.col("event_time"), BAR_SECONDS) - F.expr(f"INTERVAL {s} SECONDS") for s in (0, 10, 20)]))
         touched = new.select("symbol", starts.alias("window_start")).distinct()
         around = new.select(F.explode(F.array(*[F.col("event_time") + F.expr(f"INTERVAL {s} SECONDS") for s in (-30, 0, 30)])).alias("time"))
-        bars = recomputed_serving_rows(self.stored.states(_days(around, "time"))).join(touched, ["symbol", "window_start"], "left_semi")
+        # Those windows need the ten-second bars from 20 seconds before to 20 seconds after.
+        near = touched.select("symbol", F.explode(F.array(*[F.unix_micros("window_start") + s * 1_000_000 for s in (0, 10, 20)])).alias("_pane")).distinct()
+        states = self.stored.states(_days(around, "time")).join(near, ["symbol", "_pane"], "left_semi")
+        bars = recomputed_serving_rows(states).join(touched, ["symbol", "window_start"], "left_semi")
         rows = bars.withColumn("batch_id", F.lit(version).cast("long"))
         if self.sink is not None:
             self.sink(rows, version)
